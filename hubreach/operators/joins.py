@@ -1,0 +1,38 @@
+"""Joins against dimension tables whose size is checked before broadcasting.
+
+A side is broadcast only when counting it (capped at ``max_rows + 1`` rows, so
+the check itself stays cheap) proves it small; otherwise the join is left to
+a shuffle join, where adaptive execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS_CONF = "hubreach.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """Row bound for broadcast sides, from the session setting or the default."""
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (counted, capped)."""
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven under the bound."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int | None = None
+) -> DataFrame:
+    """Join a large table to a dimension table, broadcasting the dimension if small."""
+    return fact.join(maybe_broadcast(dim, max_rows), on, how)
