@@ -32,11 +32,12 @@ def service_seconds(text: Column | str) -> Column:
     """
     t = _col(text)
     ok = t.rlike(SERVICE_TIME_PATTERN)
+    parts = F.split(t, ":")
 
     def field(i: int) -> Column:
-        return F.regexp_extract(t, SERVICE_TIME_PATTERN, i).try_cast("bigint")
+        return F.trim(parts[i]).try_cast("bigint")
 
-    total = field(1) * 3600 + field(2) * 60 + field(3)
+    total = field(0) * 3600 + field(1) * 60 + field(2)
     return F.when(ok, total.try_cast("int")).cast("int")
 
 

@@ -26,13 +26,20 @@ def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven under the bound."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def maybe_broadcast(df: DataFrame, max_rows: int | None = None, bounded_by: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven under the bound.
+
+    ``bounded_by`` is a cheaper table known to have at least as many rows as
+    ``df`` (a stored source table whose count comes from file metadata); when
+    given, it is counted instead of ``df``.
+    """
+    probe = df if bounded_by is None else bounded_by
+    return F.broadcast(df) if is_small(probe, max_rows) else df
 
 
 def join_dimension(
-    fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int | None = None
+    fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int | None = None,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to a dimension table, broadcasting the dimension if small."""
-    return fact.join(maybe_broadcast(dim, max_rows), on, how)
+    return fact.join(maybe_broadcast(dim, max_rows, bounded_by), on, how)

@@ -37,27 +37,24 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def od_pairs(pairs: DataFrame, stop_loc: DataFrame) -> DataFrame:
+def od_pairs(pairs: DataFrame, stop_loc: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     """Stop pairs with the locality code and name of both ends (left joins).
 
     A stop in two localities multiplies the pair; an unknown or unlocated
-    stop gives null code and name.
+    stop gives null code and name.  Each end is joined to one row per stop
+    (its localities as an array, exploded afterwards), so the joined table is
+    never larger than ``stops``, whose count decides the broadcast.
     """
-    frm = stop_loc.select(
-        F.col("stop_id").alias("from_stop_id"),
-        F.col("loc_code").alias("from_loc_code"),
-        F.col("locality").alias("from_locality"),
-    )
-    to = stop_loc.select(
-        F.col("stop_id").alias("to_stop_id"),
-        F.col("loc_code").alias("to_loc_code"),
-        F.col("locality").alias("to_locality"),
-    )
-    frm, to = maybe_broadcast(frm), maybe_broadcast(to)
-    return pairs.join(frm, "from_stop_id", "left").join(to, "to_stop_id", "left").select(
+    sets = stop_locality_sets(stop_loc)
+    frm = maybe_broadcast(sets.select(F.col("stop_id").alias("from_stop_id"), F.col("locs").alias("fl")), bounded_by=stops)
+    to = maybe_broadcast(sets.select(F.col("stop_id").alias("to_stop_id"), F.col("locs").alias("tl")), bounded_by=stops)
+    j = pairs.join(frm, "from_stop_id", "left").join(to, "to_stop_id", "left")
+    j = j.select("*", F.explode_outer("fl").alias("f")).select("*", F.explode_outer("tl").alias("t"))
+    return j.select(
         "from_stop_id", "to_stop_id", "trip_id", "route_short_name", "route_type", "travel_time",
         *DAYS, "weekday", "weekend", "pickup_from", "drop_off_to",
-        "from_loc_code", "from_locality", "to_loc_code", "to_locality",
+        F.col("f.code").alias("from_loc_code"), F.col("f.name").alias("from_locality"),
+        F.col("t.code").alias("to_loc_code"), F.col("t.name").alias("to_locality"),
     )
 
 
@@ -72,7 +69,9 @@ def pattern_stats_from_pairs(od: DataFrame, keys: list[str] | None = None) -> Da
     )
 
 
-def trip_locality_sums(timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True) -> DataFrame:
+def trip_locality_sums(
+    timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True, stops: DataFrame | None = None
+) -> DataFrame:
     """Per trip and locality pair: the summed pair travel time and pair count.
 
     Calls are tagged with their stops' localities before pairing (an
@@ -84,7 +83,8 @@ def trip_locality_sums(timetable: DataFrame, stop_loc: DataFrame, keep_same_loca
     call arrays, so it adds no shuffle.
     """
     locs = stop_locality_sets(stop_loc)
-    calls = join_dimension(timed_calls(timetable), locs, "stop_id")
+    # One row per located stop, so the stops table bounds its size.
+    calls = join_dimension(timed_calls(timetable), locs, "stop_id", bounded_by=stops)
     trip_keys = ["trip_id", *TRIP_ATTRIBUTES]
     per_trip = trip_call_arrays(calls, trip_keys, extra=[F.col("locs").alias("locs")])
     pairs = explode_pairs(per_trip).select(
@@ -120,9 +120,11 @@ def pattern_level(sums: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def pattern_stats(timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True) -> DataFrame:
+def pattern_stats(
+    timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True, stops: DataFrame | None = None
+) -> DataFrame:
     """Level 1 straight from the timetable, without materialising stop pairs."""
-    return pattern_level(trip_locality_sums(timetable, stop_loc, keep_same_locality))
+    return pattern_level(trip_locality_sums(timetable, stop_loc, keep_same_locality, stops))
 
 
 def route_stats(level1: DataFrame, keys: list[str] | None = None) -> DataFrame:

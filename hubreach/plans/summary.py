@@ -17,7 +17,9 @@ from hubreach.operators import rollup as R
 from hubreach.operators import service as S
 from hubreach.operators.joins import maybe_broadcast
 from hubreach.plans.spatial import stop_locality
-from hubreach.plans.timetable import typed_calendar, typed_routes, typed_stop_times, typed_trips, weekly_timetable
+from hubreach.plans.timetable import (
+    typed_calendar, typed_routes, typed_stop_times, typed_stops, typed_trips, weekly_timetable,
+)
 from hubreach.plans.workspace import run_folder
 from hubreach.sources import summary_files as SF
 
@@ -26,6 +28,10 @@ def _stop_loc(spark, feed_dir):
     return stop_locality(spark, feed_dir)
 
 
+def _stops(spark, feed_dir):
+    return typed_stops(spark, feed_dir)
+
+
 def stop_pairs(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All ordered call pairs of the week's active trips (lazy)."""
     return P.stop_pairs(weekly_timetable(spark, feed_dir, as_of))
@@ -40,12 +46,12 @@ def stop_pairs_by_route(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
 
 def od_pairs(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stop pairs with both ends' locality code and name."""
-    return R.od_pairs(stop_pairs(spark, feed_dir, as_of), _stop_loc(spark, feed_dir))
+    return R.od_pairs(stop_pairs(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), _stops(spark, feed_dir))
 
 
 def od_pattern_stats(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Level 1 of the rollup, same-locality rows included."""
-    return R.pattern_stats(weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir))
+    return R.pattern_stats(weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), stops=_stops(spark, feed_dir))
 
 
 def od_route_stats(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -64,7 +70,10 @@ def summary_frame(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Da
     Same-locality pairs are dropped before any aggregation: the locality codes
     are group keys at every level, so this changes no other row.
     """
-    level1 = R.pattern_stats(weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False)
+    level1 = R.pattern_stats(
+        weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False,
+        stops=_stops(spark, feed_dir),
+    )
     return R.transit_summary(R.mode_stats(R.route_stats(level1)))
 
 
@@ -90,7 +99,10 @@ def approx_od_mode_medians(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_
     For very large summaries the exact median needs every route time of a
     group; the approximate form keeps a bounded sketch per group instead.
     """
-    level1 = R.pattern_stats(weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False)
+    level1 = R.pattern_stats(
+        weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False,
+        stops=_stops(spark, feed_dir),
+    )
     level2 = R.route_stats(level1)
     level3 = level2.groupBy(*R.SUMMARY_KEY).agg(
         F.count_distinct("route_short_name").alias("number_of_routes"),
@@ -134,7 +146,7 @@ def weekly_summary_all_weeks(
     trips = S.active_trips(typed_trips(spark, feed_dir), service_flags)
     flags = S.trip_day_flags(S.route_trips(typed_routes(spark, feed_dir), trips))
     timetable = S.weekly_timetable(typed_stop_times(spark, feed_dir), flags)
-    sums = R.trip_locality_sums(timetable, _stop_loc(spark, feed_dir), keep_same_locality=False)
+    sums = R.trip_locality_sums(timetable, _stop_loc(spark, feed_dir), keep_same_locality=False, stops=_stops(spark, feed_dir))
     trip_weeks = trips.select("trip_id", "service_id").join(maybe_broadcast(service_weeks), "service_id").drop("service_id")
     keys = ["week_start"]
     level1 = R.pattern_level(sums.join(trip_weeks, "trip_id"), keys)
