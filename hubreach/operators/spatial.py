@@ -140,3 +140,16 @@ def attach_geometry(rows: DataFrame, localities: DataFrame, code_col: str = "loc
     """Rows with the geometry of the record whose ``loc_code`` equals ``code_col``."""
     g = localities.select(F.col("loc_code").alias("_code"), "geometry")
     return rows.join(g, rows[code_col] == g["_code"], "left").drop("_code")
+
+
+def reproject_to_wgs84(boundaries: DataFrame, crs: str | int, column: str = "geometry") -> DataFrame:
+    """Boundaries with every vertex converted from ``crs`` to longitude/latitude degrees.
+
+    Nesting and vertex order are kept.  Geographic layers pass unchanged; an
+    unsupported coordinate system raises ``ValueError``.
+    """
+    from hubreach.functions.projection import to_wgs84_point
+
+    point = to_wgs84_point(crs)
+    g = F.transform(column, lambda p: F.transform(p, lambda r: F.transform(r, point)))
+    return boundaries.withColumn(column, g.cast(G.GEOMETRY_TYPE))

@@ -113,3 +113,15 @@ def route_status_join(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -
 def weekly_timetable(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every call of every active trip with seconds, route and day flags."""
     return S.weekly_timetable(typed_stop_times(spark, feed_dir), trip_day_flags(spark, feed_dir, as_of))
+
+
+def feed_row_validation(spark: SparkSession, feed_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Quarantine failing or repeated call rows with a reason and return the quarantine table."""
+    from hubreach.operators.validation import validate_calls
+    from hubreach.plans.workspace import run_folder
+
+    feed = Feed(spark, feed_dir)
+    _, bad = validate_calls(feed.raw("stop_times"), feed.raw("trips"), feed.raw("stops"))
+    out = quarantine or run_folder(spark, "call-quarantine")
+    bad.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -82,9 +82,9 @@ def conform(df: DataFrame, columns: list[tuple[str, str]], text_only: bool = Fal
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV as text columns, bound by header name.
 
-    Quotes may be doubled inside quoted fields; an empty field reads as null;
-    values are not trimmed; a leading byte-order mark is dropped from the
-    first header.
+    Quotes may be doubled inside quoted fields; an empty field (quoted or
+    not) reads as null; values are not trimmed; a leading byte-order mark is
+    dropped from the first header.
     """
     df = (
         spark.read.option("header", True)
@@ -97,7 +97,16 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     renamed = [c.lstrip("\ufeff").strip() for c in df.columns]
-    return df.toDF(*renamed)
+    df = df.toDF(*renamed)
+    return df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in renamed])
+
+
+def scan_feed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A feed table from a header CSV: declared columns as verbatim text, bound by name.
+
+    Missing optional columns are added as null; an empty field reads as null.
+    """
+    return conform(read_csv_text(spark, path), FEED_COLUMNS[table], text_only=True)
 
 
 def table_path(feed_dir: str, name: str) -> tuple[str, str]:
