@@ -28,7 +28,8 @@ def half_even(x: Column | str, decimals: int = 0) -> Column:
 
 def whole_minutes(x: Column | str) -> Column:
     """Minutes rounded half-to-even and raised to at least 1, as an integer."""
-    return F.greatest(half_even(x), F.lit(1.0)).cast("int")
+    r = half_even(x)
+    return F.when(r.isNotNull(), F.greatest(r, F.lit(1.0))).cast("int")
 
 
 def clip_negative(x: Column | str) -> Column:
