@@ -52,8 +52,17 @@ def _call_struct(extra: list[Column]) -> Column:
 
 
 def trip_call_arrays(calls: DataFrame, keys: list[str], extra: list[Column] | None = None) -> DataFrame:
-    """One row per trip (``keys``) with its calls as an ordered ``calls`` array."""
-    return calls.groupBy(*keys).agg(F.sort_array(F.collect_list(_call_struct(extra or []))).alias("calls"))
+    """One row per trip (``keys``, led by ``trip_id``) with its calls as an ordered ``calls`` array.
+
+    The calls are hash-partitioned on ``trip_id`` into the session's shuffle
+    partition count.  The pair expansion that follows multiplies the rows many
+    times over, so the partition count is fixed here rather than left to
+    adaptive coalescing, which only sees the small shuffle of calls and would
+    pack the whole expansion into a few tasks.
+    """
+    n = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = calls.repartition(n, "trip_id")
+    return spread.groupBy(*keys).agg(F.sort_array(F.collect_list(_call_struct(extra or []))).alias("calls"))
 
 
 def explode_pairs(trips: DataFrame) -> DataFrame:
