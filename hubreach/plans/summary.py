@@ -20,7 +20,7 @@ from hubreach.plans.spatial import stop_locality
 from hubreach.plans.timetable import (
     typed_calendar, typed_routes, typed_stop_times, typed_stops, typed_trips, weekly_timetable,
 )
-from hubreach.plans.workspace import run_folder
+from hubreach.plans.workspace import cut_lineage, run_folder
 from hubreach.sources import summary_files as SF
 
 
@@ -84,7 +84,9 @@ def weekly_transit_summary(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_
     the same files.
     """
     out = output or run_folder(spark, "transit-summary")
-    SF.write_summary_csv(summary_frame(spark, feed_dir, as_of), out)
+    # The ordered write samples its input to pick sort ranges; storing the
+    # summary first keeps that sample from recomputing the whole plan.
+    SF.write_summary_csv(cut_lineage(summary_frame(spark, feed_dir, as_of)), out)
     return SF.read_summary_csv(spark, out)
 
 
