@@ -373,10 +373,12 @@ def quadrant_by_mode_combo(rows: DataFrame, quadrants: DataFrame) -> DataFrame:
 def hub_leg_reach(summary: DataFrame, hub: str, max_legs: int = 3) -> DataFrame:
     """Fewest direct weekday legs from each locality code into the hub, up to ``max_legs``.
 
-    Breadth-first over the code graph of weekday summary rows: each round is
-    a join of the edge list to the previous frontier and an anti join against
-    codes already reached, so the loop runs ``max_legs`` times regardless of
-    the data.
+    Breadth-first over the code graph of weekday summary rows, written as a
+    chain of semi joins: the codes with an edge into the targets are at one
+    leg, the codes with an edge into those at two legs at most, and so on; the
+    fewest legs of a code is the minimum over the rounds it appears in.  The
+    loop runs ``max_legs`` times regardless of the data and each round only
+    reads the previous one.
     """
     wd = summary.filter(F.col("weekday") == 1)
     edges = wd.select(F.col("from_loc_code").alias("src"), F.col("to_loc_code").alias("dst")).distinct()
@@ -385,11 +387,15 @@ def hub_leg_reach(summary: DataFrame, hub: str, max_legs: int = 3) -> DataFrame:
         .union(summary.filter(F.col("to_locality") == F.lit(hub)).select(F.col("to_loc_code").alias("code")))
         .distinct()
     )
-    reached = targets.select("code", F.lit(0).alias("legs"))
     frontier = targets
+    rounds = []
     for k in range(1, max_legs + 1):
-        step = edges.join(frontier, edges["dst"] == frontier["code"], "left_semi").select(F.col("src").alias("code")).distinct()
-        step = step.join(reached, "code", "left_anti")
-        reached = reached.unionByName(step.select("code", F.lit(k).alias("legs")))
-        frontier = step
-    return reached.filter(F.col("legs") > 0).select(F.col("code").alias("loc_code"), F.col("legs").cast("int"))
+        frontier = (
+            edges.join(frontier, edges["dst"] == frontier["code"], "left_semi").select(F.col("src").alias("code")).distinct()
+        )
+        rounds.append(frontier.select("code", F.lit(k).alias("legs")))
+    reached = rounds[0]
+    for r in rounds[1:]:
+        reached = reached.unionByName(r)
+    best = reached.groupBy("code").agg(F.min("legs").alias("legs"))
+    return best.join(targets, "code", "left_anti").select(F.col("code").alias("loc_code"), F.col("legs").cast("int"))

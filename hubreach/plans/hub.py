@@ -16,7 +16,7 @@ from hubreach.operators import hub as H
 from hubreach.operators import spatial as SP
 from hubreach.plans.spatial import localities
 from hubreach.plans.summary import summary_frame
-from hubreach.plans.workspace import run_folder
+from hubreach.plans.workspace import cut_lineage, run_folder
 from hubreach.sources.summary_files import write_text_lines
 
 
@@ -166,7 +166,9 @@ def quadrant_by_mode_combo(spark: SparkSession, feed_dir: str, hub: str = DEFAUL
 
 def hub_leg_reach(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF, max_legs: int = 3) -> DataFrame:
     """Fewest weekday direct legs from each code into the hub."""
-    return H.hub_leg_reach(summary_frame(spark, feed_dir, as_of), hub, max_legs)
+    # The edge list is read once per breadth-first round, so the summary is
+    # stored first rather than recomputed from the feed in every round.
+    return H.hub_leg_reach(cut_lineage(summary_frame(spark, feed_dir, as_of)), hub, max_legs)
 
 
 def attach_geometry(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF) -> DataFrame:
