@@ -162,3 +162,99 @@ OD_PATTERN_STATS = with_summary("SELECT * FROM level1")
 OD_ROUTE_STATS = with_summary("SELECT * FROM level2")
 OD_MODE_STATS = with_summary("SELECT * FROM level3")
 STOP_PAIRS = f"WITH {WEEKLY_TIMETABLE_SQL},{STOP_PAIRS_SQL}\nSELECT * FROM pairs"
+
+HUB = "Harbourgate"
+
+# Summary rows touching the hub, labelled with mode, day type and other end.
+HUB_ROWS_SQL = f"""
+hub_rows AS (
+  SELECT from_loc_code, to_loc_code, from_locality, to_locality, weekday, weekend, number_of_routes,
+         number_of_trips_per_day, travel_time_min, travel_time_max, travel_time_median,
+         CASE route_type WHEN 0 THEN 'Tram' WHEN 2 THEN 'Rail' WHEN 3 THEN 'Bus' WHEN 4 THEN 'Ferry' END AS mode,
+         CASE WHEN weekday = 1 THEN 'Weekday' ELSE 'Weekend' END AS day_type,
+         CASE WHEN from_locality = '{HUB}' THEN to_locality ELSE from_locality END AS locality,
+         CASE WHEN from_locality = '{HUB}' THEN to_loc_code ELSE from_loc_code END AS locality_code
+  FROM summary WHERE from_locality = '{HUB}' OR to_locality = '{HUB}'
+),
+inbound AS (SELECT * FROM hub_rows WHERE to_locality = '{HUB}'),
+inbound_weekday AS (SELECT * FROM inbound WHERE day_type = 'Weekday')"""
+
+
+def with_hub_rows(select: str) -> str:
+    return f"WITH {SUMMARY_CTES},{HUB_ROWS_SQL}\n{select}"
+
+
+HUB_CONNECTION_ROWS = with_hub_rows("SELECT * FROM hub_rows")
+
+DIRECT_ROUTES_BY_LOCALITY = with_hub_rows(
+    "SELECT locality_code, locality, sum(number_of_routes)::BIGINT AS number_of_routes "
+    "FROM inbound_weekday GROUP BY locality_code, locality"
+)
+
+CONNECTED_LOCALITY_COUNTS = with_hub_rows("""
+SELECT 'all' AS grouping, NULL::VARCHAR AS mode, NULL::VARCHAR AS day_type, count(DISTINCT locality)::BIGINT AS localities FROM inbound
+UNION ALL SELECT 'mode', mode, NULL, count(DISTINCT locality) FROM inbound WHERE mode IS NOT NULL GROUP BY mode
+UNION ALL SELECT 'day', NULL, day_type, count(DISTINCT locality) FROM inbound GROUP BY day_type
+UNION ALL SELECT 'mode_day', mode, day_type, count(DISTINCT locality) FROM inbound WHERE mode IS NOT NULL GROUP BY mode, day_type""")
+
+SERVICE_DROP_BY_MODE = with_hub_rows("""
+SELECT locality, locality_code, mode, wd::BIGINT AS mode_weekday_trips, we::BIGINT AS mode_weekend_trips,
+       (wd - we)::BIGINT AS mode_drop,
+       CASE WHEN wd = 0 THEN NULL ELSE greatest(round_even(round((wd - we) * 100.0 / wd * 10, 9), 0) / 10, 0) END AS mode_pct_drop
+FROM (SELECT locality, locality_code, mode,
+             coalesce(sum(CASE WHEN day_type = 'Weekday' THEN number_of_trips_per_day END), 0) AS wd,
+             coalesce(sum(CASE WHEN day_type = 'Weekend' THEN number_of_trips_per_day END), 0) AS we
+      FROM inbound WHERE mode IS NOT NULL GROUP BY locality, locality_code, mode)""")
+
+ACCESSIBILITY_METRICS = with_hub_rows("""
+SELECT locality, min(locality_code) AS locality_code, sum(trips)::BIGINT AS total_weekday_trips,
+       min(t) AS fastest_travel_time
+FROM (SELECT locality, locality_code, mode, sum(number_of_trips_per_day) AS trips,
+             quantile_cont(travel_time_median, 0.5) AS t
+      FROM inbound_weekday WHERE mode IS NOT NULL GROUP BY locality, locality_code, mode)
+GROUP BY locality""")
+
+REACH_SHARE = with_hub_rows("""
+SELECT 30 AS minutes, count(DISTINCT CASE WHEN travel_time_median <= 30 THEN locality_code END)::BIGINT AS reachable_codes,
+       count(DISTINCT locality_code)::BIGINT AS total_codes,
+       count(DISTINCT CASE WHEN travel_time_median <= 30 THEN locality_code END) / nullif(count(DISTINCT locality_code), 0) AS share
+FROM inbound_weekday""")
+
+ALL_HUBS_CONNECTED_COUNTS = with_summary("""
+SELECT to_locality AS hub, count(DISTINCT from_locality)::BIGINT AS connected,
+       count(DISTINCT CASE WHEN weekday = 1 THEN from_locality END)::BIGINT AS weekday_connected,
+       count(DISTINCT CASE WHEN weekday = 0 THEN from_locality END)::BIGINT AS weekend_connected
+FROM summary GROUP BY to_locality""")
+
+ALL_HUBS_REACH_SHARE = with_summary("""
+SELECT to_locality AS hub, count(DISTINCT CASE WHEN travel_time_median <= 30 THEN from_loc_code END)::BIGINT AS reachable_codes,
+       count(DISTINCT from_loc_code)::BIGINT AS total_codes,
+       count(DISTINCT CASE WHEN travel_time_median <= 30 THEN from_loc_code END) / count(DISTINCT from_loc_code) AS share
+FROM summary WHERE weekday = 1 GROUP BY to_locality""")
+
+TRIP_DAY_FLAGS = f"WITH {WEEKLY_TIMETABLE_SQL}\nSELECT * FROM flags"
+
+ACTIVE_SERVICES = f"WITH {WEEKLY_TIMETABLE_SQL}\nSELECT * FROM services"
+
+STOP_PAIRS_BY_ROUTE = STOP_PAIRS
+
+# Query name -> statement, for every query whose result the SQL states.
+BY_QUERY = {
+    "weekly_transit_summary": WEEKLY_TRANSIT_SUMMARY,
+    "summary_csv_roundtrip": WEEKLY_TRANSIT_SUMMARY,
+    "stop_locality_join": STOP_LOCALITY_JOIN,
+    "stop_pairs_by_route": STOP_PAIRS_BY_ROUTE,
+    "od_pattern_stats": OD_PATTERN_STATS,
+    "od_route_stats": OD_ROUTE_STATS,
+    "od_mode_stats": OD_MODE_STATS,
+    "active_services": ACTIVE_SERVICES,
+    "trip_day_flags": TRIP_DAY_FLAGS,
+    "hub_connection_rows": HUB_CONNECTION_ROWS,
+    "direct_routes_by_locality": DIRECT_ROUTES_BY_LOCALITY,
+    "connected_locality_counts": CONNECTED_LOCALITY_COUNTS,
+    "service_drop_by_mode": SERVICE_DROP_BY_MODE,
+    "accessibility_metrics": ACCESSIBILITY_METRICS,
+    "reach_share": REACH_SHARE,
+    "all_hubs_connected_counts": ALL_HUBS_CONNECTED_COUNTS,
+    "all_hubs_reach_share": ALL_HUBS_REACH_SHARE,
+}

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from hubreach.plans import reference_sql as RS
-from hubreach.plans import spatial, summary
+from hubreach.plans import hub, spatial, summary, timetable
 
 TABLES = ["stops", "routes", "trips", "stop_times", "calendar", "calendar_dates", "shapes", "localities"]
 
@@ -25,8 +25,8 @@ def same_rows(spark_df, duck_df, float_places=6):
     def norm(df):
         df = df.copy()
         for c in df.columns:
-            if df[c].dtype.kind == "f":
-                df[c] = df[c].round(float_places)
+            if df[c].dtype.kind in "fiu" or str(df[c].dtype) in ("Int64", "Int32"):
+                df[c] = df[c].astype("float64").round(float_places)
             df[c] = df[c].astype(object).where(df[c].notna(), None).astype(str)
         return df.sort_values(list(df.columns)).reset_index(drop=True)
 
@@ -71,3 +71,21 @@ def test_stop_pairs(spark, sf001, duck):
                         " SELECT count(*), sum(travel_time) FROM pairs").fetchone()
     assert got["count(1)"] == want[0]
     assert got["sum(travel_time)"] == pytest.approx(want[1], rel=1e-12)
+
+
+JOBS = {
+    "stop_pairs_by_route": lambda s, d: summary.stop_pairs(s, d),
+    "active_services": timetable.active_services,
+    "trip_day_flags": timetable.trip_day_flags,
+}
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hub_connection_rows", "direct_routes_by_locality", "connected_locality_counts", "service_drop_by_mode",
+     "accessibility_metrics", "reach_share", "all_hubs_connected_counts", "all_hubs_reach_share",
+     "active_services", "trip_day_flags", "stop_pairs_by_route"],
+)
+def test_query_against_sql(spark, sf001, duck, name):
+    job = JOBS.get(name) or getattr(hub, name)
+    same_rows(job(spark, sf001), duck.execute(RS.BY_QUERY[name]).df())
