@@ -31,14 +31,12 @@ def service_seconds(text: Column | str) -> Column:
     ``1200`` give null.
     """
     t = _col(text)
-    ok = t.rlike(SERVICE_TIME_PATTERN)
+    ok = F.when(t.rlike(SERVICE_TIME_PATTERN), F.lit(1))
     parts = F.split(t, ":")
-
-    def field(i: int) -> Column:
-        return F.trim(parts[i]).try_cast("bigint")
-
-    total = field(0) * 3600 + field(1) * 60 + field(2)
-    return F.when(ok, total.try_cast("int")).cast("int")
+    # Evaluated unconditionally (multiplying by 1 or null instead of a CASE),
+    # so the split is shared by the three fields rather than repeated.
+    h, m, s = [F.trim(F.get(parts, i)).try_cast("bigint") for i in range(3)]
+    return ((h * 3600 + m * 60 + s) * ok).try_cast("int")
 
 
 def feed_date(text: Column | str) -> Column:

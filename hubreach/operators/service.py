@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.functions.timetext import week_start
-from hubreach.operators.joins import join_dimension
+from hubreach.operators.joins import is_small, join_dimension
 from hubreach.sources.feed import DAYS, WEEKDAYS, WEEKEND_DAYS
 
 
@@ -146,17 +146,23 @@ def route_status_join(route_trips_df: DataFrame, status: DataFrame) -> DataFrame
     )
 
 
-def weekly_timetable(stop_times: DataFrame, trip_flags: DataFrame) -> DataFrame:
+def weekly_timetable(stop_times: DataFrame, trip_flags: DataFrame, trips: DataFrame | None = None) -> DataFrame:
     """Every call of an active trip with its seconds, route and day flags.
 
-    Both sides are large in a real feed, so this is a shuffle join on
-    ``trip_id``; the result stays partitioned by trip for the pair expansion.
+    The trip side (one row per active trip, so never more rows than
+    ``trips``) is broadcast when that count proves it small; otherwise both
+    sides are shuffled on ``trip_id`` in a sort-merge join.  The call table is
+    never the broadcast side, whatever its file-size estimate says.
     """
     calls = stop_times.select(
         "trip_id", "stop_id", "stop_sequence", "arrival_time_secs", "departure_time_secs",
         "pickup_type", "drop_off_type",
     )
-    return calls.join(trip_flags, "trip_id").select(
+    if is_small(trips if trips is not None else trip_flags):
+        joined = calls.join(F.broadcast(trip_flags), "trip_id")
+    else:
+        joined = calls.hint("merge").join(trip_flags, "trip_id")
+    return joined.select(
         "trip_id", "stop_id", "stop_sequence", "arrival_time_secs", "departure_time_secs",
         "pickup_type", "drop_off_type", "route_short_name", "route_type", *DAYS, "weekday", "weekend",
     )

@@ -70,7 +70,11 @@ def stop_locality(stops: DataFrame, boundaries: DataFrame, cell: float = DEFAULT
     be normalised (``loc_code, locality, geometry``).
     """
     size = F.lit(float(cell))
-    s = stops.select(
+    # The exact test is the costly part and runs per stop, so stops are spread
+    # over the shuffle partitions first; a stop table arriving in a few large
+    # file splits would otherwise be tested in a few tasks.
+    n = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = stops.repartition(n, "stop_id").select(
         "stop_id",
         F.col("stop_lon").alias("px"),
         F.col("stop_lat").alias("py"),

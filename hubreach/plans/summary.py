@@ -147,7 +147,7 @@ def weekly_summary_all_weeks(
     service_flags = services.drop("week_start").distinct()
     trips = S.active_trips(typed_trips(spark, feed_dir), service_flags)
     flags = S.trip_day_flags(S.route_trips(typed_routes(spark, feed_dir), trips))
-    timetable = S.weekly_timetable(typed_stop_times(spark, feed_dir), flags)
+    timetable = S.weekly_timetable(typed_stop_times(spark, feed_dir), flags, typed_trips(spark, feed_dir))
     sums = R.trip_locality_sums(timetable, _stop_loc(spark, feed_dir), keep_same_locality=False, stops=_stops(spark, feed_dir))
     trip_weeks = trips.select("trip_id", "service_id").join(maybe_broadcast(service_weeks), "service_id").drop("service_id")
     keys = ["week_start"]

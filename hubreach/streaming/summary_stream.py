@@ -31,7 +31,7 @@ from hubreach.operators import rollup as R
 from hubreach.operators import service as S
 from hubreach.operators import typing as TY
 from hubreach.plans.spatial import stop_locality
-from hubreach.plans.timetable import trip_day_flags, typed_stops
+from hubreach.plans.timetable import trip_day_flags, typed_stops, typed_trips
 from hubreach.plans.workspace import run_folder
 from hubreach.sources.feed import FEED_COLUMNS
 
@@ -74,7 +74,8 @@ class SummaryStream:
 
     def static_inputs(self):
         flags = trip_day_flags(self.spark, self.feed_dir, self.as_of)
-        return flags, stop_locality(self.spark, self.feed_dir), typed_stops(self.spark, self.feed_dir)
+        trips = typed_trips(self.spark, self.feed_dir)
+        return flags, trips, stop_locality(self.spark, self.feed_dir), typed_stops(self.spark, self.feed_dir)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -86,8 +87,8 @@ class SummaryStream:
             (F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)
         )
         trip_calls = stored.join(touched.select("trip_id"), "trip_id", "left_semi").drop("bucket", "batch")
-        flags, stop_loc, stops = self.static_inputs()
-        timetable = S.weekly_timetable(TY.typed_stop_times(trip_calls), flags)
+        flags, trips, stop_loc, stops = self.static_inputs()
+        timetable = S.weekly_timetable(TY.typed_stop_times(trip_calls), flags, trips)
         fresh = R.trip_locality_sums(timetable, stop_loc, keep_same_locality=False, stops=stops)
         earlier = [v for v in _versions(spark, self.sums_path) if v < batch_id]
         if earlier:
