@@ -232,6 +232,62 @@ SELECT to_locality AS hub, count(DISTINCT CASE WHEN travel_time_median <= 30 THE
        count(DISTINCT CASE WHEN travel_time_median <= 30 THEN from_loc_code END) / count(DISTINCT from_loc_code) AS share
 FROM summary WHERE weekday = 1 GROUP BY to_locality""")
 
+LOCALITY_MODE_COMBO_SQL = """
+combos AS (
+  SELECT locality,
+         CASE WHEN count(DISTINCT mode) = 1 THEN min(mode) || ' Only'
+              ELSE array_to_string(list_sort(list_distinct(list(mode))), ' + ') END AS mode_combo
+  FROM inbound WHERE mode IS NOT NULL GROUP BY locality
+)"""
+
+LOCALITY_MODE_COMBO = with_hub_rows("SELECT * FROM combos").replace(
+    "inbound_weekday AS", LOCALITY_MODE_COMBO_SQL.strip() + ",\ninbound_weekday AS", 1
+)
+
+MODE_COMBO_COUNTS = with_hub_rows("""
+SELECT mode_combo, count(*)::BIGINT AS locality_count, count(*) * 100.0 / sum(count(*)) OVER () AS percent
+FROM combos GROUP BY mode_combo""").replace("inbound_weekday AS", LOCALITY_MODE_COMBO_SQL.strip() + ",\ninbound_weekday AS", 1)
+
+TRAVEL_TIME_HISTOGRAM = with_hub_rows("""
+SELECT mode, (floor(travel_time_median / 5) * 5)::INTEGER AS bin_start, count(*)::BIGINT AS rows
+FROM inbound_weekday WHERE mode IS NOT NULL GROUP BY ALL""")
+
+TRAVEL_TIME_ECDF = with_hub_rows("""
+SELECT mode, locality, locality_code, travel_time_median,
+       cume_dist() OVER (PARTITION BY mode ORDER BY travel_time_median) AS cume
+FROM inbound_weekday WHERE mode IS NOT NULL""")
+
+REACH_SPLIT = with_hub_rows("""
+SELECT mode, locality, locality_code, travel_time_median, travel_time_median <= 30 AS reachable
+FROM inbound_weekday WHERE mode IN ('Bus', 'Rail')""")
+
+SHARED_MODE_LOCALITIES = with_hub_rows("""
+SELECT locality, locality_code, mode, number_of_trips_per_day, travel_time_median
+FROM inbound_weekday
+WHERE mode IN ('Bus', 'Rail') AND locality IN (
+  SELECT locality FROM inbound_weekday WHERE mode IN ('Bus', 'Rail')
+  GROUP BY locality HAVING count(DISTINCT mode) = 2)""")
+
+MODE_TIME_GAP = with_hub_rows("""
+SELECT locality, locality_code, 'Weekday' AS day_type, bus, rail, bus - rail AS bus_minus_rail
+FROM (SELECT locality, locality_code,
+             quantile_cont(travel_time_median, 0.5) FILTER (WHERE mode = 'Bus') AS bus,
+             quantile_cont(travel_time_median, 0.5) FILTER (WHERE mode = 'Rail') AS rail
+      FROM inbound_weekday
+      WHERE mode IN ('Bus', 'Rail') AND locality IN (
+        SELECT locality FROM inbound_weekday WHERE mode IN ('Bus', 'Rail')
+        GROUP BY locality HAVING count(DISTINCT mode) = 2)
+      GROUP BY locality, locality_code)
+WHERE bus IS NOT NULL AND rail IS NOT NULL""")
+
+REACH_CURVE = with_hub_rows("""
+SELECT b.mode, m.minutes::INTEGER AS minutes, count(*) FILTER (WHERE b.t <= m.minutes)::BIGINT AS within,
+       count(*)::BIGINT AS total, count(*) FILTER (WHERE b.t <= m.minutes) * 100.0 / count(*) AS percent
+FROM (SELECT mode, locality, min(travel_time_median) AS t FROM inbound_weekday
+      WHERE mode IS NOT NULL GROUP BY mode, locality) b
+CROSS JOIN (SELECT unnest(range(0, 61, 5)) AS minutes) m
+GROUP BY b.mode, m.minutes""")
+
 TRIP_DAY_FLAGS = f"WITH {WEEKLY_TIMETABLE_SQL}\nSELECT * FROM flags"
 
 ACTIVE_SERVICES = f"WITH {WEEKLY_TIMETABLE_SQL}\nSELECT * FROM services"
@@ -257,4 +313,12 @@ BY_QUERY = {
     "reach_share": REACH_SHARE,
     "all_hubs_connected_counts": ALL_HUBS_CONNECTED_COUNTS,
     "all_hubs_reach_share": ALL_HUBS_REACH_SHARE,
+    "locality_mode_combo": LOCALITY_MODE_COMBO,
+    "mode_combo_counts": MODE_COMBO_COUNTS,
+    "travel_time_histogram": TRAVEL_TIME_HISTOGRAM,
+    "travel_time_ecdf": TRAVEL_TIME_ECDF,
+    "reach_split": REACH_SPLIT,
+    "shared_mode_localities": SHARED_MODE_LOCALITIES,
+    "mode_time_gap": MODE_TIME_GAP,
+    "reach_curve": REACH_CURVE,
 }

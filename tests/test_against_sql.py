@@ -84,7 +84,9 @@ JOBS = {
     "name",
     ["hub_connection_rows", "direct_routes_by_locality", "connected_locality_counts", "service_drop_by_mode",
      "accessibility_metrics", "reach_share", "all_hubs_connected_counts", "all_hubs_reach_share",
-     "active_services", "trip_day_flags", "stop_pairs_by_route"],
+     "active_services", "trip_day_flags", "stop_pairs_by_route", "locality_mode_combo", "mode_combo_counts",
+     "travel_time_histogram", "travel_time_ecdf", "reach_split", "shared_mode_localities", "mode_time_gap",
+     "reach_curve"],
 )
 def test_query_against_sql(spark, sf001, duck, name):
     job = JOBS.get(name) or getattr(hub, name)
