@@ -11,9 +11,10 @@ after a failure rewrites exactly what it wrote before:
    appended to);
 2. recomputes the per-trip locality sums of the trips the batch touched from
    *all* their stored calls - reading only the buckets those trips hash to -
-   so late calls revise the trip's earlier pairs; the sums of untouched trips
-   are carried over from the previous version;
-3. writes the new sums version and the summary rolled up from it.
+   so late calls revise the trip's earlier pairs;
+3. replaces those trips' sums in a sums table partitioned by the same
+   buckets, rewriting only the touched buckets, and writes the summary rolled
+   up from the sums as a new version.
 
 Progress (which files were consumed, which batch committed) lives in the
 stream's checkpoint folder; the state folders are versioned by batch id, and
@@ -44,6 +45,13 @@ def _bucket(col: str = "trip_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers under ``path`` (folders ``v=<n>`` with a success marker)."""
     jvm = spark.sparkContext._jvm
@@ -69,6 +77,7 @@ class SummaryStream:
         self.as_of = as_of
         self.calls_path = f"{self.state_dir}/calls"
         self.sums_path = f"{self.state_dir}/sums"
+        self.staging_path = f"{self.state_dir}/staging"
         self.summary_path = f"{self.state_dir}/summary"
         self.checkpoint = f"{self.state_dir}/checkpoint"
 
@@ -89,17 +98,29 @@ class SummaryStream:
         trip_calls = stored.join(touched.select("trip_id"), "trip_id", "left_semi").drop("bucket", "batch")
         flags, trips, stop_loc, stops = self.static_inputs()
         timetable = S.weekly_timetable(TY.typed_stop_times(trip_calls), flags, trips)
-        fresh = R.trip_locality_sums(timetable, stop_loc, keep_same_locality=False, stops=stops)
-        earlier = [v for v in _versions(spark, self.sums_path) if v < batch_id]
-        if earlier:
-            previous = spark.read.parquet(f"{self.sums_path}/v={earlier[-1]}")
+        fresh = R.trip_locality_sums(timetable, stop_loc, keep_same_locality=False, stops=stops).withColumn(
+            "bucket", _bucket()
+        )
+        if _exists(spark, self.sums_path):
+            previous = spark.read.parquet(self.sums_path).filter(F.col("bucket").isin(buckets))
             kept = previous.join(touched.select("trip_id"), "trip_id", "left_anti")
-            sums = kept.unionByName(fresh)
+            staged = kept.unionByName(fresh)
         else:
-            sums = fresh
-        sums.write.mode("overwrite").parquet(f"{self.sums_path}/v={batch_id}")
-        stored_sums = spark.read.parquet(f"{self.sums_path}/v={batch_id}")
-        summary = R.transit_summary(R.mode_stats(R.route_stats(R.pattern_level(stored_sums))))
+            staged = fresh
+        # Only the touched buckets are rewritten: the new rows of those buckets
+        # are staged under the batch id, then swapped into the sums table by
+        # dynamic partition overwrite (the table cannot be read and overwritten
+        # in one job).  A replayed batch stages and swaps the same rows again.
+        stage = f"{self.staging_path}/v={batch_id}"
+        staged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+        (
+            spark.read.parquet(stage).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.sums_path)
+        )
+        sums = spark.read.parquet(self.sums_path).drop("bucket")
+        summary = R.transit_summary(R.mode_stats(R.route_stats(R.pattern_level(sums))))
         summary.write.mode("overwrite").parquet(f"{self.summary_path}/v={batch_id}")
 
     def latest_summary(self) -> DataFrame:
