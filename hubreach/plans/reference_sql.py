@@ -294,6 +294,68 @@ ACTIVE_SERVICES = f"WITH {WEEKLY_TIMETABLE_SQL}\nSELECT * FROM services"
 
 STOP_PAIRS_BY_ROUTE = STOP_PAIRS
 
+TYPED_CALENDAR = f"""
+SELECT service_id, monday, tuesday, wednesday, thursday, friday, saturday, sunday,
+       {_d('start_date')} AS start_date, {_d('end_date')} AS end_date
+FROM calendar"""
+
+TYPED_STOP_TIMES = f"""
+SELECT *, {_t('arrival_time')} AS arrival_time_secs, {_t('departure_time')} AS departure_time_secs
+FROM stop_times"""
+
+SERVICE_WEEK = f"""
+SELECT as_of, as_of + ((7 - isodow(as_of) + 1) % 7)::INTEGER AS week_start,
+       as_of + ((7 - isodow(as_of) + 1) % 7)::INTEGER + 6 AS week_end
+FROM (SELECT DISTINCT {_d('start_date')} AS as_of FROM calendar) WHERE as_of IS NOT NULL"""
+
+ROUTE_WEEKLY_STATUS = f"""WITH {WEEKLY_TIMETABLE_SQL},
+per_name AS (
+  SELECT route_short_name, max(monday) AS mo, max(tuesday) AS tu, max(wednesday) AS we, max(thursday) AS th,
+         max(friday) AS fr, max(saturday) AS sa, max(sunday) AS su
+  FROM flags WHERE route_short_name IS NOT NULL GROUP BY route_short_name
+)
+SELECT route_short_name,
+       CASE WHEN mo = 1 AND tu = 1 AND we = 1 AND th = 1 AND fr = 1 THEN 1 ELSE 0 END AS weekday,
+       CASE WHEN sa = 1 AND su = 1 THEN 1 ELSE 0 END AS weekend
+FROM per_name WHERE (mo = 1 AND tu = 1 AND we = 1 AND th = 1 AND fr = 1) OR (sa = 1 AND su = 1)"""
+
+ACCESSIBILITY_METRICS_SQL = """
+metrics AS (
+  SELECT locality, min(locality_code) AS locality_code, sum(trips)::BIGINT AS total_weekday_trips,
+         min(t) AS fastest_travel_time
+  FROM (SELECT locality, locality_code, mode, sum(number_of_trips_per_day) AS trips,
+               quantile_cont(travel_time_median, 0.5) AS t
+        FROM inbound_weekday WHERE mode IS NOT NULL GROUP BY locality, locality_code, mode)
+  GROUP BY locality
+),
+thresholds AS (
+  SELECT quantile_cont(fastest_travel_time, 0.5) AS time_threshold,
+         quantile_cont(total_weekday_trips, 0.5) AS trips_threshold,
+         min(fastest_travel_time) AS time_min, max(fastest_travel_time) AS time_max,
+         min(total_weekday_trips)::BIGINT AS trips_min, max(total_weekday_trips)::BIGINT AS trips_max
+  FROM metrics
+),
+quadrants AS (
+  SELECT m.*, q AS quadrant, (dense_rank() OVER (ORDER BY q) - 1)::INTEGER AS quadrant_code
+  FROM (SELECT m.*, CASE WHEN fastest_travel_time <= time_threshold THEN 'Fast' ELSE 'Slow' END || ' + ' ||
+                    CASE WHEN total_weekday_trips >= trips_threshold THEN 'Frequent' ELSE 'Infrequent' END AS q
+        FROM metrics m, thresholds) m
+)"""
+
+
+def with_quadrants(select: str) -> str:
+    return f"WITH {SUMMARY_CTES},{HUB_ROWS_SQL},{ACCESSIBILITY_METRICS_SQL}\n{select}"
+
+
+ACCESSIBILITY_THRESHOLDS = with_quadrants("SELECT * FROM thresholds")
+ACCESSIBILITY_QUADRANTS = with_quadrants(
+    "SELECT locality, locality_code, total_weekday_trips, fastest_travel_time, quadrant, quadrant_code FROM quadrants"
+)
+QUADRANT_COUNTS = with_quadrants(
+    "SELECT quadrant, count(DISTINCT locality)::BIGINT AS localities, "
+    "count(DISTINCT locality) * 100.0 / sum(count(*)) OVER () AS percent FROM quadrants GROUP BY quadrant"
+)
+
 # Query name -> statement, for every query whose result the SQL states.
 BY_QUERY = {
     "weekly_transit_summary": WEEKLY_TRANSIT_SUMMARY,
@@ -321,4 +383,11 @@ BY_QUERY = {
     "shared_mode_localities": SHARED_MODE_LOCALITIES,
     "mode_time_gap": MODE_TIME_GAP,
     "reach_curve": REACH_CURVE,
+    "typed_calendar": TYPED_CALENDAR,
+    "typed_stop_times": TYPED_STOP_TIMES,
+    "service_week": SERVICE_WEEK,
+    "route_weekly_status": ROUTE_WEEKLY_STATUS,
+    "accessibility_thresholds": ACCESSIBILITY_THRESHOLDS,
+    "accessibility_quadrants": ACCESSIBILITY_QUADRANTS,
+    "quadrant_counts": QUADRANT_COUNTS,
 }

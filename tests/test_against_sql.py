@@ -25,7 +25,9 @@ def same_rows(spark_df, duck_df, float_places=6):
     def norm(df):
         df = df.copy()
         for c in df.columns:
-            if df[c].dtype.kind in "fiu" or str(df[c].dtype) in ("Int64", "Int32"):
+            if df[c].dtype.kind == "M":
+                df[c] = df[c].dt.date
+            elif df[c].dtype.kind in "fiu" or str(df[c].dtype) in ("Int64", "Int32"):
                 df[c] = df[c].astype("float64").round(float_places)
             df[c] = df[c].astype(object).where(df[c].notna(), None).astype(str)
         return df.sort_values(list(df.columns)).reset_index(drop=True)
@@ -77,6 +79,10 @@ JOBS = {
     "stop_pairs_by_route": lambda s, d: summary.stop_pairs(s, d),
     "active_services": timetable.active_services,
     "trip_day_flags": timetable.trip_day_flags,
+    "typed_calendar": timetable.typed_calendar,
+    "typed_stop_times": timetable.typed_stop_times,
+    "service_week": timetable.service_week,
+    "route_weekly_status": timetable.route_weekly_status,
 }
 
 
@@ -86,7 +92,8 @@ JOBS = {
      "accessibility_metrics", "reach_share", "all_hubs_connected_counts", "all_hubs_reach_share",
      "active_services", "trip_day_flags", "stop_pairs_by_route", "locality_mode_combo", "mode_combo_counts",
      "travel_time_histogram", "travel_time_ecdf", "reach_split", "shared_mode_localities", "mode_time_gap",
-     "reach_curve"],
+     "reach_curve", "typed_calendar", "typed_stop_times", "service_week", "route_weekly_status",
+     "accessibility_thresholds", "accessibility_quadrants", "quadrant_counts"],
 )
 def test_query_against_sql(spark, sf001, duck, name):
     job = JOBS.get(name) or getattr(hub, name)
