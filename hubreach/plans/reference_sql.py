@@ -356,6 +356,62 @@ QUADRANT_COUNTS = with_quadrants(
     "count(DISTINCT locality) * 100.0 / sum(count(*)) OVER () AS percent FROM quadrants GROUP BY quadrant"
 )
 
+GAPS_SQL = """
+gaps AS (
+  SELECT locality, locality_code, 'Weekday' AS day_type, bus, rail, bus - rail AS bus_minus_rail
+  FROM (SELECT locality, locality_code,
+               quantile_cont(travel_time_median, 0.5) FILTER (WHERE mode = 'Bus') AS bus,
+               quantile_cont(travel_time_median, 0.5) FILTER (WHERE mode = 'Rail') AS rail
+        FROM inbound_weekday
+        WHERE mode IN ('Bus', 'Rail') AND locality IN (
+          SELECT locality FROM inbound_weekday WHERE mode IN ('Bus', 'Rail')
+          GROUP BY locality HAVING count(DISTINCT mode) = 2)
+        GROUP BY locality, locality_code)
+  WHERE bus IS NOT NULL AND rail IS NOT NULL
+)"""
+
+
+def with_gaps(select: str) -> str:
+    return f"WITH {SUMMARY_CTES},{HUB_ROWS_SQL},{GAPS_SQL}\n{select}"
+
+
+MODE_GAP_CUMULATIVE = with_gaps("""
+SELECT day_type, locality, locality_code, bus_minus_rail,
+       row_number() OVER (ORDER BY bus_minus_rail, locality, locality_code)::BIGINT AS cum_count,
+       row_number() OVER (ORDER BY bus_minus_rail, locality, locality_code) * 100.0 / count(*) OVER () AS cum_percent
+FROM gaps""")
+
+MODE_GAP_SCALED = with_gaps("""
+SELECT locality, locality_code, bus_minus_rail,
+       CASE WHEN max(bus_minus_rail) OVER () = min(bus_minus_rail) OVER () THEN 0.5
+            ELSE (bus_minus_rail - min(bus_minus_rail) OVER ())
+                 / (max(bus_minus_rail) OVER () - min(bus_minus_rail) OVER ()) END AS scaled
+FROM gaps""")
+
+FASTER_MODE_LABEL = with_gaps("""
+SELECT locality, locality_code, bus_minus_rail,
+       CASE WHEN bus_minus_rail < 0 THEN 'Bus is faster by ' || round_even(abs(bus_minus_rail), 0)::BIGINT || ' min'
+            WHEN bus_minus_rail > 0 THEN 'Train is faster by ' || round_even(abs(bus_minus_rail), 0)::BIGINT || ' min'
+            ELSE 'Bus and Train have same time' END AS faster_text
+FROM gaps""")
+
+MODE_WEEKEND_DROP = with_hub_rows("""
+SELECT mode, wd AS weekday_localities, we AS weekend_localities, (wd - we) * 100.0 / wd AS pct_drop
+FROM (SELECT mode,
+             max(CASE WHEN day_type = 'Weekday' THEN n END)::BIGINT AS wd,
+             max(CASE WHEN day_type = 'Weekend' THEN n END)::BIGINT AS we
+      FROM (SELECT mode, day_type, count(DISTINCT locality) AS n FROM inbound
+            WHERE mode IS NOT NULL GROUP BY mode, day_type)
+      GROUP BY mode)""")
+
+SERVICE_DROP_BY_LOCALITY = with_hub_rows("""
+SELECT locality, wd::BIGINT AS weekday_trips, we::BIGINT AS weekend_trips, (wd - we)::BIGINT AS drop,
+       CASE WHEN wd = 0 THEN NULL ELSE greatest(round_even(round((wd - we) * 100.0 / wd * 10, 9), 0) / 10, 0) END AS pct_drop
+FROM (SELECT locality,
+             coalesce(sum(CASE WHEN day_type = 'Weekday' THEN number_of_trips_per_day END), 0) AS wd,
+             coalesce(sum(CASE WHEN day_type = 'Weekend' THEN number_of_trips_per_day END), 0) AS we
+      FROM inbound WHERE mode IS NOT NULL GROUP BY locality)""")
+
 # Query name -> statement, for every query whose result the SQL states.
 BY_QUERY = {
     "weekly_transit_summary": WEEKLY_TRANSIT_SUMMARY,
@@ -390,4 +446,9 @@ BY_QUERY = {
     "accessibility_thresholds": ACCESSIBILITY_THRESHOLDS,
     "accessibility_quadrants": ACCESSIBILITY_QUADRANTS,
     "quadrant_counts": QUADRANT_COUNTS,
+    "mode_gap_cumulative": MODE_GAP_CUMULATIVE,
+    "mode_gap_scaled": MODE_GAP_SCALED,
+    "faster_mode_label": FASTER_MODE_LABEL,
+    "mode_weekend_drop": MODE_WEEKEND_DROP,
+    "service_drop_by_locality": SERVICE_DROP_BY_LOCALITY,
 }

@@ -93,7 +93,8 @@ JOBS = {
      "active_services", "trip_day_flags", "stop_pairs_by_route", "locality_mode_combo", "mode_combo_counts",
      "travel_time_histogram", "travel_time_ecdf", "reach_split", "shared_mode_localities", "mode_time_gap",
      "reach_curve", "typed_calendar", "typed_stop_times", "service_week", "route_weekly_status",
-     "accessibility_thresholds", "accessibility_quadrants", "quadrant_counts"],
+     "accessibility_thresholds", "accessibility_quadrants", "quadrant_counts", "mode_gap_cumulative",
+     "mode_gap_scaled", "faster_mode_label", "mode_weekend_drop", "service_drop_by_locality"],
 )
 def test_query_against_sql(spark, sf001, duck, name):
     job = JOBS.get(name) or getattr(hub, name)
