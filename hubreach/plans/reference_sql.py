@@ -412,6 +412,58 @@ FROM (SELECT locality,
              coalesce(sum(CASE WHEN day_type = 'Weekend' THEN number_of_trips_per_day END), 0) AS we
       FROM inbound WHERE mode IS NOT NULL GROUP BY locality)""")
 
+TYPED_STOPS = "SELECT * FROM stops"
+TYPED_TRIPS = "SELECT * FROM trips"
+TYPED_ROUTES = "SELECT * FROM routes"
+TYPED_SHAPES = "SELECT * FROM shapes"
+TYPED_CALENDAR_DATES = f"SELECT service_id, {_d('date')} AS date, exception_type FROM calendar_dates"
+
+FEED_TABLE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}"
+    for t in ["stops", "routes", "trips", "stop_times", "calendar", "calendar_dates", "shapes"]
+)
+
+ACTIVE_TRIPS = f"""WITH {WEEKLY_TIMETABLE_SQL}
+SELECT t.trip_id, t.route_id, t.service_id, t.direction_id, s.monday, s.tuesday, s.wednesday, s.thursday,
+       s.friday, s.saturday, s.sunday
+FROM trips t JOIN services s ON t.service_id = s.service_id"""
+
+ROUTE_TRIPS = f"""WITH {WEEKLY_TIMETABLE_SQL}
+SELECT t.trip_id, t.route_id, r.agency_id, r.route_short_name, r.route_type, t.service_id, t.direction_id,
+       s.monday, s.tuesday, s.wednesday, s.thursday, s.friday, s.saturday, s.sunday
+FROM trips t JOIN services s ON t.service_id = s.service_id JOIN routes r ON r.route_id = t.route_id"""
+
+WEEKLY_TIMETABLE = f"WITH {WEEKLY_TIMETABLE_SQL}\nSELECT * FROM timetable"
+
+BOUNDARY_NORMALIZE = "SELECT loc_code, coalesce(locality, 'not found') AS locality, geometry FROM localities"
+
+HUB_GEOMETRY = f"""SELECT loc_code, locality, record_no, geometry FROM localities
+WHERE locality = '{HUB}' ORDER BY record_no LIMIT 1"""
+
+MODE_COMBO_WEEKEND_DROP = with_hub_rows("""
+SELECT mode_combo, wd AS weekday_localities, we AS weekend_localities,
+       round_even(round((wd - we) * 1000.0 / wd, 9), 0) / 10 AS pct_diff
+FROM (SELECT c.mode_combo,
+             nullif(count(DISTINCT CASE WHEN i.day_type = 'Weekday' THEN i.locality END), 0)::BIGINT AS wd,
+             nullif(count(DISTINCT CASE WHEN i.day_type = 'Weekend' THEN i.locality END), 0)::BIGINT AS we
+      FROM inbound i JOIN combos c ON i.locality = c.locality GROUP BY c.mode_combo)""").replace(
+    "inbound_weekday AS", LOCALITY_MODE_COMBO_SQL.strip() + ",\ninbound_weekday AS", 1
+)
+
+HUB_LEG_REACH = f"""WITH RECURSIVE {SUMMARY_CTES},
+edges AS (SELECT DISTINCT from_loc_code AS src, to_loc_code AS dst FROM summary WHERE weekday = 1),
+targets AS (
+  SELECT from_loc_code AS code FROM summary WHERE from_locality = '{HUB}'
+  UNION SELECT to_loc_code FROM summary WHERE to_locality = '{HUB}'
+),
+walk(code, legs) AS (
+  SELECT code, 0 FROM targets
+  UNION
+  SELECT e.src, w.legs + 1 FROM walk w JOIN edges e ON e.dst = w.code WHERE w.legs < 3
+)
+SELECT code AS loc_code, min(legs)::INTEGER AS legs FROM walk
+WHERE code NOT IN (SELECT code FROM targets) GROUP BY code"""
+
 # Query name -> statement, for every query whose result the SQL states.
 BY_QUERY = {
     "weekly_transit_summary": WEEKLY_TRANSIT_SUMMARY,
@@ -451,4 +503,17 @@ BY_QUERY = {
     "faster_mode_label": FASTER_MODE_LABEL,
     "mode_weekend_drop": MODE_WEEKEND_DROP,
     "service_drop_by_locality": SERVICE_DROP_BY_LOCALITY,
+    "typed_stops": TYPED_STOPS,
+    "typed_trips": TYPED_TRIPS,
+    "typed_routes": TYPED_ROUTES,
+    "typed_shapes": TYPED_SHAPES,
+    "typed_calendar_dates": TYPED_CALENDAR_DATES,
+    "feed_table_counts": FEED_TABLE_COUNTS,
+    "active_trips": ACTIVE_TRIPS,
+    "route_trips": ROUTE_TRIPS,
+    "weekly_timetable": WEEKLY_TIMETABLE,
+    "boundary_normalize": BOUNDARY_NORMALIZE,
+    "hub_geometry": HUB_GEOMETRY,
+    "mode_combo_weekend_drop": MODE_COMBO_WEEKEND_DROP,
+    "hub_leg_reach": HUB_LEG_REACH,
 }
