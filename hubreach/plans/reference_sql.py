@@ -464,6 +464,42 @@ walk(code, legs) AS (
 SELECT code AS loc_code, min(legs)::INTEGER AS legs FROM walk
 WHERE code NOT IN (SELECT code FROM targets) GROUP BY code"""
 
+ROUTE_STATUS_JOIN = f"""WITH {WEEKLY_TIMETABLE_SQL},
+rt AS (
+  SELECT t.trip_id, t.route_id, r.agency_id, r.route_short_name, r.route_type, t.service_id, t.direction_id,
+         s.monday, s.tuesday, s.wednesday, s.thursday, s.friday, s.saturday, s.sunday
+  FROM trips t JOIN services s ON t.service_id = s.service_id JOIN routes r ON r.route_id = t.route_id
+),
+per_name AS (
+  SELECT route_short_name,
+         CASE WHEN max(monday) = 1 AND max(tuesday) = 1 AND max(wednesday) = 1 AND max(thursday) = 1
+                   AND max(friday) = 1 THEN 1 ELSE 0 END AS wd,
+         CASE WHEN max(saturday) = 1 AND max(sunday) = 1 THEN 1 ELSE 0 END AS we
+  FROM rt WHERE route_short_name IS NOT NULL GROUP BY route_short_name
+)
+SELECT rt.*, p.wd AS route_weekday, p.we AS route_weekend
+FROM rt LEFT JOIN (SELECT * FROM per_name WHERE wd = 1 OR we = 1) p ON rt.route_short_name = p.route_short_name"""
+
+OD_PAIRS = f"WITH {STOP_LOCALITY_SQL},{WEEKLY_TIMETABLE_SQL},{STOP_PAIRS_SQL},{OD_PAIRS_SQL}\nSELECT * FROM od"
+
+QUADRANT_BY_MODE_COMBO = with_quadrants("""
+SELECT c.mode_combo, q.quadrant, count(DISTINCT q.locality_code)::BIGINT AS localities
+FROM quadrants q LEFT JOIN (
+  SELECT locality_code,
+         CASE WHEN count(DISTINCT mode) = 1 THEN min(mode) || ' Only'
+              ELSE array_to_string(list_sort(list_distinct(list(mode))), ' + ') END AS mode_combo
+  FROM inbound_weekday WHERE mode IS NOT NULL GROUP BY locality, locality_code
+) c ON q.locality_code = c.locality_code
+GROUP BY c.mode_combo, q.quadrant""")
+
+ALL_HUBS_SERVICE_DROP = with_summary("""
+SELECT hub, locality, wd::BIGINT AS weekday_trips, we::BIGINT AS weekend_trips, (wd - we)::BIGINT AS drop,
+       CASE WHEN wd = 0 THEN NULL ELSE greatest(round_even(round((wd - we) * 100.0 / wd * 10, 9), 0) / 10, 0) END AS pct_drop
+FROM (SELECT to_locality AS hub, from_locality AS locality,
+             coalesce(sum(CASE WHEN weekday = 1 THEN number_of_trips_per_day END), 0) AS wd,
+             coalesce(sum(CASE WHEN weekday = 0 THEN number_of_trips_per_day END), 0) AS we
+      FROM summary WHERE route_type IN (0, 2, 3, 4) GROUP BY to_locality, from_locality)""")
+
 # Query name -> statement, for every query whose result the SQL states.
 BY_QUERY = {
     "weekly_transit_summary": WEEKLY_TRANSIT_SUMMARY,
@@ -516,4 +552,8 @@ BY_QUERY = {
     "hub_geometry": HUB_GEOMETRY,
     "mode_combo_weekend_drop": MODE_COMBO_WEEKEND_DROP,
     "hub_leg_reach": HUB_LEG_REACH,
+    "route_status_join": ROUTE_STATUS_JOIN,
+    "od_pairs": OD_PAIRS,
+    "quadrant_by_mode_combo": QUADRANT_BY_MODE_COMBO,
+    "all_hubs_service_drop": ALL_HUBS_SERVICE_DROP,
 }

@@ -94,6 +94,8 @@ JOBS = {
     "weekly_timetable": timetable.weekly_timetable,
     "boundary_normalize": spatial.boundary_normalize,
     "hub_geometry": spatial.hub_geometry,
+    "route_status_join": timetable.route_status_join,
+    "od_pairs": summary.od_pairs,
 }
 
 
@@ -108,7 +110,7 @@ JOBS = {
      "mode_gap_scaled", "faster_mode_label", "mode_weekend_drop", "service_drop_by_locality", "typed_stops",
      "typed_trips", "typed_routes", "typed_shapes", "typed_calendar_dates", "feed_table_counts", "active_trips",
      "route_trips", "weekly_timetable", "boundary_normalize", "hub_geometry", "mode_combo_weekend_drop",
-     "hub_leg_reach"],
+     "hub_leg_reach", "route_status_join", "od_pairs", "quadrant_by_mode_combo", "all_hubs_service_drop"],
 )
 def test_query_against_sql(spark, sf001, duck, name):
     job = JOBS.get(name) or getattr(hub, name)
