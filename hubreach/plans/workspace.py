@@ -1,9 +1,8 @@
 """Shared storage locations for job outputs and lineage cuts.
 
 Jobs write to the folder the cluster names in ``spark.checkpoint.dir`` (a
-shared, fault-tolerant file system on a cluster).  Only when a session has no
-checkpoint folder at all, as in a local test session, is a fresh local one
-created and set.
+shared, fault-tolerant file system on a cluster).  Only a session with a local
+master may do without that setting; it gets a fresh local folder.
 """
 
 from __future__ import annotations
@@ -15,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one only when unset."""
+    """The session's checkpoint folder; a local session without one gets a fresh folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="hubreach-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -40,3 +41,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Unlike ``cut_lineage`` it computes the last stage only once, and later
+    reads take just the columns they need.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
