@@ -84,10 +84,11 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     stays are kept.  An empty table gives an empty result; other columns are ignored.
     """
     digests = text_digests(docs, key, text)
+    # Merged, never broadcast: the suspects grow with the corpus.
     suspects = store_table(repeated_digests(digests), "suspects")
     plain = F.translate(F.coalesce(F.col(f"docs.{text}"), F.lit("")), SPACES, "")
     texts = docs.select(key, text).alias("docs").join(
-        suspects.select("doc_id").distinct().alias("suspects"), F.col(f"docs.{key}").eqNullSafe(F.col("suspects.doc_id")), "left_semi"
+        suspects.select("doc_id").distinct().hint("merge").alias("suspects"), F.col(f"docs.{key}").eqNullSafe(F.col("suspects.doc_id")), "left_semi"
     )
     # Grouping by the text itself is the comparison; copies meet already in each task.
     texts = texts.select(F.sha2(plain, 256).alias("digest"), plain.alias("plain")).groupBy("digest", "plain").count()
