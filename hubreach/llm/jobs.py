@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from hubreach.llm.exact_copies import exact_copies
 from hubreach.llm.mixing import mix_sources, word_count
 from hubreach.llm.near_copies import near_copies
+from hubreach.llm.near_vectors import near_vectors
 from hubreach.llm.packing import pack_documents
+from hubreach.llm.page_text import extract_pages
 from hubreach.llm.toxicity import score_toxicity
+from hubreach.llm.warc import archived_pages
 from hubreach.plans.workspace import store_table
 
 
@@ -57,6 +60,21 @@ def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return pack_documents(corpus_table(spark, corpus_dir, "documents"), default_tokenizer())
 
 
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, footers and markup."""
+    return extract_pages(corpus_table(spark, corpus_dir, "pages"))
+
+
+def page_archives(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every page written to WARC archives, repeated payloads as revisits, and read back."""
+    return archived_pages(corpus_table(spark, corpus_dir, "pages"))
+
+
+def near_vector_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Groups of vectors whose cosine is at least 0.95."""
+    return near_vectors(corpus_table(spark, corpus_dir, "embeddings"))
+
+
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

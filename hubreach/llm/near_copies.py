@@ -3,9 +3,10 @@
 Documents are sets of word shingles.  Documents that agree in a whole band of
 their minima are candidates.  A band's group may hold a third of a corpus, so
 its pairs are never listed: rounds tie each open document to one leader of its
-groups, join what the full sets confirm, and go on with groups that still hold
-several components.  Pairs that no leader settled are compared at the end in
-blocks of minima, so no link that could join two components is passed over.
+groups and join what the full sets confirm, as long as that settles many.  In
+groups that still hold several components, the documents outside the largest one
+are then compared with all others in blocks of minima, so no link that could join
+two components is passed over.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from hubreach.llm.components import connected_components
 from hubreach.llm.text import WindowHasher, mix, space_table, text_slices, word_spans
 from hubreach.plans.workspace import store_table
 
-MINIMA, BAND = 100, 4
+MINIMA, BAND = 100, 5
 """Hash minima of a document, and how many of them make a band.  At a similarity
-of 0.8 all 25 bands miss a pair two times in a million."""
+of 0.8 the 20 bands miss one pair in 2,800, at 0.85 one in 120,000."""
 
 BLOCK = 512
 """Documents of a group that are compared with as many others in one step."""
@@ -131,33 +132,40 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
-def settle_by_blocks(open_rows: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of different roots in the groups of ``open_rows`` (bucket, node, root, minima).
+def settle_by_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of different roots in the groups of ``rows`` (bucket, node, root, size, minima).
 
-    Members of a group are dealt into blocks, and each pair of blocks meets in a
-    task of its own; only pairs whose minima allow the similarity come out.
+    Sets of very different size can't be similar enough, so a group is first split
+    by size.  Its members are dealt into blocks; those outside the group's largest
+    component visit every block, and only pairs whose minima allow the similarity
+    come out.
     """
     share = percent / 100
     needed = int(MINIMA * share - 5 * (MINIMA * share * (1 - share)) ** 0.5)
-    sizes = open_rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = open_rows.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    rows = rows.select("bucket", "block", "node", "root", "minima", other)
-    rows = rows.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root", "minima")
+    step = F.floor(F.log(F.col("size")) / float(-np.log(share - 0.001))) if share < 1 else F.col("size")
+    rows = rows.withColumn("step", F.explode(F.array(step, step + 1)))
+    roots = rows.groupBy("bucket", "step", "root").agg(F.count("*").alias("members"))
+    groups = roots.groupBy("bucket", "step").agg(
+        F.max_by("root", "members").alias("largest"), F.ceil(F.sum("members") / BLOCK).alias("blocks"), F.count("*").alias("roots")
+    )
+    rows = rows.join(groups.filter("roots > 1"), ["bucket", "step"])
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    columns = ["bucket", "step", "node", "root", "minima"]
+    at_home = rows.select(*columns, own.alias("block"), F.lit(False).alias("visits"))
+    visitors = rows.filter("root <> largest").select(*columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        high = group["block"].to_numpy() == group["high"].iloc[0]
-        low = group["block"].to_numpy() == group["low"].iloc[0]
+        visits = group["visits"].to_numpy()
         node, root = group["node"].to_numpy(), group["root"].to_numpy()
         minima = np.frombuffer(b"".join(group["minima"]), np.uint32).reshape(-1, MINIMA)
+        others, theirs, their_root = minima[~visits], node[~visits], root[~visits]
         found = []
-        others, theirs, their_root = minima[high], node[high], root[high]
-        for i in np.flatnonzero(low):
+        for i in np.flatnonzero(visits):
             near = (np.count_nonzero(others == minima[i], axis=1) >= needed) & (their_root != root[i])
             found += [(node[i], x) for x in theirs[near]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    pairs = rows.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+    pairs = at_home.union(visitors).groupBy("bucket", "step", "block").applyInPandas(compare, "a long, b long")
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -193,28 +201,30 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
 
     # A document in many large groups is the likely origin of their copies, so it leads first.
     weight = placed.groupBy("node").agg(F.sum("members").alias("weight"))
-    wanted = nodes.select("node", "doc_id").join(weight, "node", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
+    wanted = nodes.select("node", "doc_id").join(weight, "node", "left_semi").select(F.col("doc_id").alias("_id")).distinct().hint("merge")
     texts = docs.join(wanted, F.col(key).eqNullSafe(F.col("_id")), "left_semi")
     sets = store_table(shingle_sets(texts, text, words).join(weight, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
 
     roots = store_table(weight.select("node", "weight", F.col("node").alias("root")), "roots")
-    turn = 0
-    while True:
+    turn, settled = 0, 1.0
+    while settled > 0.1:
         rows = placed.select("bucket", "node").join(roots, "node")
         lead = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
         groups = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("node", lead).alias("leader"))
         leaders = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root"), lead.alias("lead"))
         groups = groups.filter("low <> high").join(leaders, "leader").select("bucket", "leader", "leader_root", "lead")
-        pairs = rows.join(groups, "bucket").filter("root <> leader_root")
-        pairs = pairs.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", "lead").alias("b"))
+        pairs = rows.join(groups, "bucket").groupBy(F.col("node").alias("a")).agg(
+            F.max_by("leader", F.when(F.col("root") != F.col("leader_root"), F.col("lead"))).alias("b")
+        )
+        pairs = store_table(pairs.filter("b is not null"), "pairs")
         found = store_table(confirmed(pairs, sets, percent), "links")
-        if found.isEmpty():
-            break
-        roots = joined_roots(roots, found)
+        tried = pairs.count()
+        settled = found.count() / tried if tried else 0.0
+        roots = joined_roots(roots, found) if settled else roots
         turn += 1
     rows = placed.select("bucket", "node").join(roots, "node")
     several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    rows = rows.join(several, "bucket", "left_semi").join(nodes.select("node", "minima"), "node")
+    rows = rows.join(several, "bucket", "left_semi").join(nodes.select("node", F.col("n_shingles").alias("size"), "minima"), "node")
     found = store_table(confirmed(settle_by_blocks(rows, percent), sets, percent), "links")
     return joined_roots(roots, found).select("node", "root")
 
