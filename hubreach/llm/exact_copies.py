@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubreach.llm.golomb import decode_sorted, encode_sorted
+from hubreach.llm.exchange import Fingerprints, answer_messages
 from hubreach.llm.text import SPACES
 from hubreach.plans.workspace import store_table
 
@@ -27,7 +27,7 @@ def text_digests(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.col(key).alias("doc_id"),
         F.coalesce(F.length(text), F.lit(0)).cast("long").alias("n_chars"),
         F.sha2(plain, 256).alias("digest"),
-        F.spark_partition_id().alias("part"),
+        F.spark_partition_id().cast("long").alias("part"),
     )
     digests = store_table(digests, "text-digests")
     return digests.withColumn("mark", F.conv(F.substring("digest", 1, MARK_BITS // 4), 16, 10).cast("long"))
@@ -36,42 +36,19 @@ def text_digests(docs: DataFrame, key: str, text: str) -> DataFrame:
 def repeated_digests(digests: DataFrame) -> DataFrame:
     """The digests whose fingerprints occur more than once, found by the exchange."""
     owners = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = (1 << MARK_BITS) // owners + 1
 
     def send(rows: pd.DataFrame) -> pd.DataFrame:
-        marks, times = np.unique(rows["mark"].to_numpy().astype(np.uint64), return_counts=True)
-        cuts = np.searchsorted(marks, np.arange(owners + 1, dtype=np.uint64) * np.uint64(width))
-        sent = [
-            (int(rows["part"].iloc[0]), owner, encode_sorted(marks[a:b] - np.uint64(owner * width)), np.packbits(times[a:b] > 1).tobytes())
-            for owner, (a, b) in enumerate(zip(cuts, cuts[1:]))
-            if b > a
-        ]
-        return pd.DataFrame(sent, columns=["part", "owner", "code", "bits"])
-
-    def answer(sent: pd.DataFrame) -> pd.DataFrame:
-        marks = [decode_sorted(code) for code in sent["code"]]
-        values, times = np.unique(np.concatenate(marks), return_counts=True)
-        repeated = values[times > 1]
-        known = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(m)) for bits, m in zip(sent["bits"], marks)]
-        sent["bits"] = [np.packbits(np.isin(m, repeated) | (k > 0)).tobytes() for m, k in zip(marks, known)]
-        return sent[["part", "owner", "bits"]]
+        marks = Fingerprints(rows["mark"].to_numpy().astype(np.uint64), MARK_BITS, owners)
+        return pd.DataFrame([(rows["part"].iloc[0], *m) for m in marks.messages()], columns=["sender", "owner", "code", "bits"])
 
     def suspects(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        value = rows["mark"].to_numpy().astype(np.uint64)
-        marks = np.unique(value)
-        cuts = np.searchsorted(marks, np.arange(owners + 1, dtype=np.uint64) * np.uint64(width))
-        found = np.zeros(len(marks), bool)
-        for owner, bits in zip(answers["owner"], answers["bits"]):
-            a, b = cuts[owner], cuts[owner + 1]
-            found[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        return rows.loc[found[np.searchsorted(marks, value)], ["doc_id", "digest"]]
-
-    marks = digests.select("part", "mark")
-    sent = marks.groupBy("part").applyInPandas(send, "part int, owner int, code binary, bits binary")
-    answers = sent.groupBy("owner").applyInPandas(answer, "part int, owner int, bits binary")
+        marks = Fingerprints(rows["mark"].to_numpy().astype(np.uint64), MARK_BITS, owners)
+        return rows.loc[marks.repeated(zip(answers["owner"], answers["bits"])), ["doc_id", "digest"]]
+
+    sent = digests.select("part", "mark").groupBy("part").applyInPandas(send, "sender long, owner int, code binary, bits binary")
     rows = digests.select("part", "mark", "doc_id", "digest").groupBy("part")
     kind = digests.schema["doc_id"].dataType.simpleString()
-    return rows.cogroup(answers.groupBy("part")).applyInPandas(suspects, f"doc_id {kind}, digest string")
+    return rows.cogroup(answer_messages(sent).groupBy("sender")).applyInPandas(suspects, f"doc_id {kind}, digest string")
 
 
 def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -18,6 +18,7 @@ from hubreach.llm.near_copies import near_copies
 from hubreach.llm.near_vectors import near_vectors
 from hubreach.llm.packing import pack_documents
 from hubreach.llm.page_text import extract_pages
+from hubreach.llm.repeated_passages import passage_digests
 from hubreach.llm.toxicity import score_toxicity
 from hubreach.llm.warc import archived_pages
 from hubreach.plans.workspace import store_table
@@ -60,6 +61,11 @@ def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return pack_documents(corpus_table(spark, corpus_dir, "documents"), default_tokenizer())
 
 
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What each document loses when passages of 200 bytes that occur more than once go."""
+    return passage_digests(corpus_table(spark, corpus_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, footers and markup."""
     return extract_pages(corpus_table(spark, corpus_dir, "pages"))
