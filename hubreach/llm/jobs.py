@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubreach.llm.exact_copies import exact_copies
+from hubreach.llm.language_model import score_quality
 from hubreach.llm.mixing import mix_sources, word_count
 from hubreach.llm.near_copies import near_copies
 from hubreach.llm.near_vectors import near_vectors
@@ -84,3 +85,9 @@ def near_vector_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def text_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the texts labelled good, and whether it is kept."""
+    trusted = corpus_table(spark, corpus_dir, "labels").filter("quality = 1").select("doc_id")
+    return score_quality(corpus_table(spark, corpus_dir, "documents"), trusted)

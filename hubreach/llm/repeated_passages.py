@@ -52,7 +52,7 @@ def text_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(1)
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column(1), 4 << 20):
+            for first, end, data, offsets in text_slices(batch.column(1)):
                 ids = pa.array([batch.column(0).slice(first, end - first)], pa.list_(batch.schema.field(0).type))
                 row = [pa.array([made], pa.int64()), ids, pa.array([np.diff(offsets).tobytes()]), pa.array([packer.compress(data.tobytes())])]
                 yield pa.RecordBatch.from_arrays(row, ["block", "ids", "sizes", "data"])

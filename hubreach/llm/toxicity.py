@@ -20,6 +20,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from hubreach.llm.text import WindowHasher, letter_break_table, text_slices, word_spans
 
 FOLDS = 5
+STEMS = (4, 5, 6, 7)
+"""Bytes of a word's beginning that count as a word of their own."""
 MOST_WORDS = 400
 """Words that a model may use: those that tell the category apart most clearly."""
 
@@ -50,9 +52,9 @@ def fit_linear(row: np.ndarray, word: np.ndarray, target: np.ndarray, earlier: n
     hit = np.bincount(index, positive[row], len(words))
     expected = total * positive.mean()
     spread = np.sqrt(np.maximum(expected * (1 - positive.mean()), 1e-9))
-    # A word must be common enough, and its deviation beyond what chance gives the best of all words.
+    # A word must show in enough positive rows, and more often than chance gives the best of all words.
     score = np.abs(hit - expected) / spread
-    score[(total < 5) | (score < 6)] = 0
+    score[(hit < max(5, 0.01 * positive.sum())) | (score < 6)] = 0
     chosen = np.argsort(-score, kind="stable")[:MOST_WORDS]
     chosen = np.sort(chosen[score[chosen] > 0])
     place = np.full(len(words), -1)
@@ -95,11 +97,20 @@ def fit_chain(row: np.ndarray, word: np.ndarray, targets: np.ndarray) -> list[Li
 
 
 def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """By the slice: first row, number of rows, and for each word its row there and its hash."""
+    """By the slice: first row, number of rows, and for each word its row there and its hash.
+
+    The beginnings of longer words count as words too, so a stem is known by any ending.
+    """
     hasher, breaks = WindowHasher(fold_case=True), letter_break_table()
     for first, end, data, offsets in text_slices(column):
         starts, ends, index = word_spans(data, offsets, breaks)
-        yield first, end - first, np.repeat(np.arange(end - first), np.diff(index)), hasher.windows(hasher.prefixes(data), starts, ends)
+        row, sums = np.repeat(np.arange(end - first), np.diff(index)), hasher.prefixes(data)
+        rows, hashes = [row], [hasher.windows(sums, starts, ends)]
+        for stem in STEMS:
+            longer = np.flatnonzero(ends - starts > stem)
+            rows.append(row[longer])
+            hashes.append(hasher.windows(sums, starts[longer], starts[longer] + stem) ^ np.uint64(stem))
+        yield first, end - first, np.concatenate(rows), np.concatenate(hashes)
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], key: str, text: str, most_rows: int) -> list[LinearModel]:
@@ -112,14 +123,18 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
         for batch in batches:
             found: list[bytes] = []
             for _, rows, row, word in hashed_words(batch.column(0)):
+                order = np.argsort(row, kind="stable")
+                row, word = row[order], word[order]
                 cuts = np.searchsorted(row, np.arange(rows + 1))
                 found += [np.unique(word[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), *batch.columns[1:]], ["words", *batch.schema.names[1:]])
 
     names = [f"_{i}" for i in range(len(categories))]
     fields = ", ".join(["words binary", *(f"{n} double" for n in names)])
-    # Bounded by most_rows; sorted, so that the order of arrival doesn't matter.
+    # Bounded by most_rows; sorted, so that the order of arrival doesn't matter.  Near copies
+    # mostly share their smallest hashes: one of them stays, else a copied text's words would count as signs.
     rows = sorted(map(tuple, sample.select(text, *names).mapInArrow(words, fields).toLocalIterator()))
+    rows = list({bytes(r[0][:24]): r for r in rows}.values())
     word = [np.frombuffer(r[0], np.uint64) for r in rows]
     row = np.repeat(np.arange(len(rows)), [len(w) for w in word])
     targets = np.array([r[1:] for r in rows], float).reshape(len(rows), len(names))
