@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
     roots = links.withColumnsRenamed({"a": "node", "b": "root"})
     return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+
+
+def spanning_roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For nodes 0 to count - 1 with links (a, b): the smallest node that each one reaches."""
+    root = np.arange(count)
+    while True:
+        before = root.copy()
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        root = root[root]
+        if (root == before).all():
+            return root

@@ -5,7 +5,8 @@ their minima are candidates.  A band's group may hold a third of a corpus, so
 its pairs are never listed: rounds tie each open document to one leader of its
 groups and join what the full sets confirm, as long as that settles many.  In
 groups that still hold several components, the documents outside the largest one
-are then compared with all others in blocks of minima, so no link that could join
+are then compared with all others, in blocks: by their minima, which gives clusters
+of possible copies, and within these by their full sets.  So no link that could join
 two components is passed over.
 """
 
@@ -110,21 +111,22 @@ def shingle_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
     return docs.select(text).mapInArrow(pack, "node long, shingles binary")
 
 
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` hundredths of their union."""
+    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+        return False
+    both = np.sort(np.concatenate((one, other)), kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets share at least ``percent`` hundredths of their union."""
+    """The pairs (a, b) that are similar by their full sets."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for one, other in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-                short = min(len(x), len(y))
-                if 100 * short < percent * max(len(x), len(y)):
-                    linked.append(False)
-                    continue
-                both = np.sort(np.concatenate((x, y)), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * shared >= percent * (len(both) - shared))
+            both = zip(batch.column(2), batch.column(3))
+            linked = [similar(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair), percent) for pair in both]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
@@ -132,17 +134,18 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
-def settle_by_blocks(rows: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of different roots in the groups of ``rows`` (bucket, node, root, size, minima).
+def links_between_roots(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all that is linked within each group of ``rows``.
 
-    Sets of very different size can't be similar enough, so a group is first split
-    by size.  Its members are dealt into blocks; those outside the group's largest
-    component visit every block, and only pairs whose minima allow the similarity
-    come out.
+    ``rows`` has bucket, node, root, size, minima and shingles.  Pairs of one root
+    count as connected.  Where shingles are null, the minima alone decide, and with a
+    margin.  Sets of very different size can't be similar, so a group is first split
+    by size.  Its members are dealt into blocks, and those outside the group's largest
+    component visit every block.  What comes out is no longer than what went in.
     """
     share = percent / 100
-    needed = int(MINIMA * share - 5 * (MINIMA * share * (1 - share)) ** 0.5)
-    step = F.floor(F.log(F.col("size")) / float(-np.log(share - 0.001))) if share < 1 else F.col("size")
+    needed = int(MINIMA * share - 3.5 * (MINIMA * share * (1 - share)) ** 0.5)
+    step = (F.floor(F.log(F.col("size")) / float(-np.log(share - 0.001))) if share < 1 else F.col("size")).cast("long")
     rows = rows.withColumn("step", F.explode(F.array(step, step + 1)))
     roots = rows.groupBy("bucket", "step", "root").agg(F.count("*").alias("members"))
     groups = roots.groupBy("bucket", "step").agg(
@@ -150,23 +153,33 @@ def settle_by_blocks(rows: DataFrame, percent: int) -> DataFrame:
     )
     rows = rows.join(groups.filter("roots > 1"), ["bucket", "step"])
     own = F.pmod(F.xxhash64("node"), "blocks")
-    columns = ["bucket", "step", "node", "root", "minima"]
+    columns = ["bucket", "step", "node", "root", "minima", "shingles"]
     at_home = rows.select(*columns, own.alias("block"), F.lit(False).alias("visits"))
     visitors = rows.filter("root <> largest").select(*columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits"))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        visits = group["visits"].to_numpy()
-        node, root = group["node"].to_numpy(), group["root"].to_numpy()
-        minima = np.frombuffer(b"".join(group["minima"]), np.uint32).reshape(-1, MINIMA)
-        others, theirs, their_root = minima[~visits], node[~visits], root[~visits]
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["bucket", "step", "block", "visits"], kind="stable")
+        place = rows[["bucket", "step", "block"]].to_numpy()
+        cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
+        visits, node, root = (rows[c].to_numpy() for c in ("visits", "node", "root"))
+        minima = np.frombuffer(b"".join(rows["minima"]), np.uint32).reshape(-1, MINIMA)
+        sets = [np.frombuffer(s, np.uint64) if s is not None else None for s in rows["shingles"]]
         found = []
-        for i in np.flatnonzero(visits):
-            near = (np.count_nonzero(others == minima[i], axis=1) >= needed) & (their_root != root[i])
-            found += [(node[i], x) for x in theirs[near]]
+        for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+            home = a + int(np.count_nonzero(~visits[a:b]))
+            own = root[a:b].copy()
+            for i in range(home, b):
+                alike = np.count_nonzero(minima[a:home] == minima[i], axis=1) >= needed
+                for j in np.flatnonzero(alike & (own[: home - a] != own[i - a])):
+                    if own[j] != own[i - a] and (sets[i] is None or similar(sets[i], sets[a + j], percent)):
+                        found.append((node[i], node[a + j]))
+                        own[own == own[j]] = own[i - a]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    pairs = at_home.union(visitors).groupBy("bucket", "step", "block").applyInPandas(compare, "a long, b long")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Most blocks hold a few rows, so many of them share a call.
+    dealt = at_home.union(visitors)
+    packs = F.lit(rows.count() // 4000 + 1)
+    return dealt.groupBy(F.pmod(F.xxhash64("bucket", "step", "block"), packs)).applyInPandas(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -207,7 +220,7 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
 
     roots = store_table(weight.select("node", "weight", F.col("node").alias("root")), "roots")
     turn, settled = 0, 1.0
-    while settled > 0.1:
+    while settled > 0.02:
         rows = placed.select("bucket", "node").join(roots, "node")
         lead = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
         groups = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("node", lead).alias("leader"))
@@ -224,8 +237,14 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
         turn += 1
     rows = placed.select("bucket", "node").join(roots, "node")
     several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    rows = rows.join(several, "bucket", "left_semi").join(nodes.select("node", F.col("n_shingles").alias("size"), "minima"), "node")
-    found = store_table(confirmed(settle_by_blocks(rows, percent), sets, percent), "links")
+    signs = nodes.select("node", F.col("n_shingles").alias("size"), "minima")
+    rows = rows.join(several, "bucket", "left_semi").join(signs, "node").withColumn("shingles", F.lit(None).cast("binary"))
+    clusters = connected_components(store_table(links_between_roots(rows, percent), "possible-links"))
+    # A component comes along whole: any of its members may have the link.
+    clusters = clusters.toDF("node", "bucket").join(roots, "node").select("bucket", "root").distinct()
+    clusters = connected_components(clusters.toDF("a", "b")).toDF("root", "bucket")
+    rows = roots.join(clusters, "root").join(signs, "node").join(sets, "node")
+    found = store_table(links_between_roots(rows, percent), "links")
     return joined_roots(roots, found).select("node", "root")
 
 

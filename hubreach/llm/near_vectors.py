@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubreach.llm.components import connected_components
+from hubreach.llm.components import connected_components, spanning_roots
 from hubreach.llm.text import mix
 from hubreach.plans.workspace import store_table
 
@@ -91,19 +91,6 @@ class ProductIndex:
         return home, row, at
 
 
-def spanning_roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """For nodes 0 to count - 1 with links (a, b): the smallest node that each one reaches."""
-    root = np.arange(count)
-    while True:
-        before = root.copy()
-        least = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, least)
-        np.minimum.at(root, b, least)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """Per row: vec_id, node (a hash of the direction's values) and the vector scaled to length 1.
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from hubreach.llm import near_vectors as module
+from hubreach.llm.components import spanning_roots
 from hubreach.llm.near_vectors import near_vectors
 
 FIELDS = "vec_id long, embedding array<float>, label int"
@@ -17,7 +17,7 @@ def expected(rows, cosine=0.95):
     keys, x = list(usable), np.array(list(usable.values()))
     near = x @ x.T >= cosine
     np.fill_diagonal(near, False)
-    root = module.spanning_roots(*np.nonzero(near), len(keys))
+    root = spanning_roots(*np.nonzero(near), len(keys))
     links = dict(zip(keys, near.sum(1)))
     least = {}
     for k, r in zip(keys, root):
