@@ -1,13 +1,14 @@
 """Near-duplicate embeddings by product quantisation.
 
 Vectors fall into coarse inverted lists; the rest after subtracting a list's
-centre is coded subspace by subspace.  Each vector searches every list that can
-hold a neighbour: table lookups give approximate distances to the coded members,
-and what may be close enough is ranked again by its exact cosine.
-
-Both steps leave a margin that geometry proves sufficient (the distance to the
-border between two lists, and the error of each member's code), so no pair above
-the threshold is missed.
+centre is coded subspace by subspace.  Each vector searches the lists whose border
+it lies near: table lookups give approximate distances to the coded members, and
+what may be close enough is ranked again by its exact cosine.
+
+The lookups leave out no neighbour, as each member's coding error is known.  The
+lists are enough for neighbours in any but a few directions: a step of the largest
+distance in a random direction crosses a border that is further away than
+``SPREADS`` standard deviations once in 700 times, and most steps are shorter.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SAMPLE = 20_000
 """Vectors that the index is fitted on; every vector is indexed."""
 LIST_SIZE, MOST_LISTS = 200, 1024
 CODES = 64
+SPREADS = 3.0
+"""Standard deviations, across a border between lists, of the largest distance searched."""
 BLOCK = 1024
 """Members and searching vectors of a list that meet in one task at a time."""
 
@@ -165,13 +168,14 @@ def search_lists(distinct: DataFrame, width: int, cosine: float) -> DataFrame:
     index = ProductIndex.fit(sample, max(1, min(MOST_LISTS, count // LIST_SIZE, len(sample) // 10)))
     shared = distinct.sparkSession.sparkContext.broadcast(index)
     radius = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
+    reach = radius * min(1.0, SPREADS / width**0.5)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 x = np.frombuffer(b"".join(part.column(2).to_pylist())).reshape(-1, width)
-                home, row, where = shared.value.lists_to_search(x, radius)
+                home, row, where = shared.value.lists_to_search(x, reach)
                 row = np.concatenate((np.arange(len(x)), row))
                 where = np.concatenate((home, where))
                 member = np.arange(len(row)) < len(x)
