@@ -36,7 +36,8 @@ def service_seconds(text: Column | str) -> Column:
     # Evaluated unconditionally (multiplying by 1 or null instead of a CASE),
     # so the split is shared by the three fields rather than repeated.
     h, m, s = [F.trim(F.get(parts, i)).try_cast("bigint") for i in range(3)]
-    return ((h * 3600 + m * 60 + s) * ok).try_cast("int")
+    total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
+    return (total * ok).try_cast("int")
 
 
 def feed_date(text: Column | str) -> Column:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.functions.rounding import whole_minutes
-from hubreach.operators.joins import join_dimension, maybe_broadcast
 from hubreach.operators.spatial import stop_locality_sets
 from hubreach.operators.pairs import TRIP_ATTRIBUTES, explode_pairs, pair_travel_hundredths, timed_calls, trip_call_arrays
 from hubreach.sources.feed import DAYS
@@ -37,17 +36,15 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def od_pairs(pairs: DataFrame, stop_loc: DataFrame, stops: DataFrame | None = None) -> DataFrame:
+def od_pairs(pairs: DataFrame, stop_loc: DataFrame) -> DataFrame:
     """Stop pairs with the locality code and name of both ends (left joins).
 
     A stop in two localities multiplies the pair; an unknown or unlocated
-    stop gives null code and name.  Each end is joined to one row per stop
-    (its localities as an array, exploded afterwards), so the joined table is
-    never larger than ``stops``, whose count decides the broadcast.
+    stop gives null code and name.
     """
     sets = stop_locality_sets(stop_loc)
-    frm = maybe_broadcast(sets.select(F.col("stop_id").alias("from_stop_id"), F.col("locs").alias("fl")), bounded_by=stops)
-    to = maybe_broadcast(sets.select(F.col("stop_id").alias("to_stop_id"), F.col("locs").alias("tl")), bounded_by=stops)
+    frm = sets.select(F.col("stop_id").alias("from_stop_id"), F.col("locs").alias("fl"))
+    to = sets.select(F.col("stop_id").alias("to_stop_id"), F.col("locs").alias("tl"))
     j = pairs.join(frm, "from_stop_id", "left").join(to, "to_stop_id", "left")
     j = j.select("*", F.explode_outer("fl").alias("f")).select("*", F.explode_outer("tl").alias("t"))
     return j.select(
@@ -58,20 +55,7 @@ def od_pairs(pairs: DataFrame, stop_loc: DataFrame, stops: DataFrame | None = No
     )
 
 
-def pattern_stats_from_pairs(od: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Level 1 from explicit locality-tagged pairs (the straightforward form)."""
-    keys = keys or []
-    group = [*keys, *PATTERN_KEY]
-    valid = od.dropna(subset=group)
-    return valid.groupBy(*group).agg(
-        F.count_distinct("trip_id").alias("number_of_trips"),
-        F.avg("travel_time").alias("travel_time"),
-    )
-
-
-def trip_locality_sums(
-    timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True, stops: DataFrame | None = None
-) -> DataFrame:
+def trip_locality_sums(timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True) -> DataFrame:
     """Per trip and locality pair: the summed pair travel time and pair count.
 
     Calls are tagged with their stops' localities before pairing (an
@@ -83,8 +67,8 @@ def trip_locality_sums(
     call arrays, so it adds no shuffle.
     """
     locs = stop_locality_sets(stop_loc)
-    # One row per located stop, so the stops table bounds its size.
-    calls = join_dimension(timed_calls(timetable), locs, "stop_id", bounded_by=stops)
+    # Calls without a mode or day flags reach no group.
+    calls = timed_calls(timetable).dropna(subset=TRIP_ATTRIBUTES).join(locs, "stop_id")
     trip_keys = ["trip_id", *TRIP_ATTRIBUTES]
     per_trip = trip_call_arrays(calls, trip_keys, extra=[F.col("locs").alias("locs")])
     pairs = explode_pairs(per_trip).select(
@@ -120,11 +104,9 @@ def pattern_level(sums: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def pattern_stats(
-    timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True, stops: DataFrame | None = None
-) -> DataFrame:
+def pattern_stats(timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True) -> DataFrame:
     """Level 1 straight from the timetable, without materialising stop pairs."""
-    return pattern_level(trip_locality_sums(timetable, stop_loc, keep_same_locality, stops))
+    return pattern_level(trip_locality_sums(timetable, stop_loc, keep_same_locality))
 
 
 def route_stats(level1: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -141,7 +123,7 @@ def mode_stats(level2: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Level 3: route count, summed median trips and route travel-time spread."""
     keys = keys or []
     return level2.groupBy(*keys, *SUMMARY_KEY).agg(
-        F.count_distinct("route_short_name").alias("number_of_routes"),
+        F.count("*").alias("number_of_routes"),  # level 2 has each route name once
         F.sum("number_of_trips").alias("trips_sum"),
         F.min("travel_time").alias("time_min"),
         F.max("travel_time").alias("time_max"),

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.functions.timetext import week_start
-from hubreach.operators.joins import is_small, join_dimension
 from hubreach.sources.feed import DAYS, WEEKDAYS, WEEKEND_DAYS
 
 
@@ -58,20 +57,20 @@ def active_services(calendar: DataFrame, as_of) -> DataFrame:
 def active_services_by_week(calendar: DataFrame, weeks: DataFrame) -> DataFrame:
     """Active services for many weeks at once: ``week_start`` plus service and flags.
 
-    ``weeks`` holds ``week_start`` dates; the range join is an equi-join on
-    nothing but a small week list, so it is broadcast.
+    ``weeks`` holds the ``week_start`` Mondays wanted.  Each service lists the
+    Mondays of its own range, and those are joined to the wanted ones.
     """
-    w = F.broadcast(weeks.select("week_start").distinct())
-    return calendar.join(
-        w,
-        (F.col("start_date") <= F.date_add(F.col("week_start"), 6)) & (F.col("end_date") >= F.col("week_start")),
-    ).select("week_start", "service_id", *DAYS)
+    first = F.date_sub(F.next_day("start_date", "Mon"), 7)
+    own = calendar.filter("start_date <= end_date").select(
+        "service_id", *DAYS, F.explode(F.sequence(first, "end_date", F.expr("interval 7 days"))).alias("week_start")
+    )
+    return own.join(weeks.select("week_start").distinct(), "week_start").select("week_start", "service_id", *DAYS)
 
 
 def active_trips(trips: DataFrame, services: DataFrame) -> DataFrame:
     """Trips on an active service, with the service's day flags."""
     t = trips.select("trip_id", "route_id", "service_id", "direction_id")
-    return join_dimension(t, services, "service_id").select(
+    return t.join(services, "service_id").select(
         "trip_id", "route_id", "service_id", "direction_id", *DAYS, *[c for c in services.columns if c not in ("service_id", *DAYS)]
     )
 
@@ -80,7 +79,7 @@ def route_trips(routes: DataFrame, trips: DataFrame) -> DataFrame:
     """Active trips joined to their route's agency, short name and type."""
     r = routes.select("route_id", "agency_id", "route_short_name", "route_type")
     extra = [c for c in trips.columns if c not in ("trip_id", "route_id", "service_id", "direction_id", *DAYS)]
-    return join_dimension(trips, r, "route_id").select(
+    return trips.join(r, "route_id").select(
         "trip_id", "route_id", "agency_id", "route_short_name", "route_type",
         "service_id", "direction_id", *DAYS, *extra,
     )
@@ -141,28 +140,18 @@ def route_status_join(route_trips_df: DataFrame, status: DataFrame) -> DataFrame
         F.col("weekday").alias("route_weekday"),
         F.col("weekend").alias("route_weekend"),
     )
-    return join_dimension(route_trips_df, s, "route_short_name", "left").select(
+    return route_trips_df.join(s, "route_short_name", "left").select(
         *route_trips_df.columns, "route_weekday", "route_weekend"
     )
 
 
-def weekly_timetable(stop_times: DataFrame, trip_flags: DataFrame, trips: DataFrame | None = None) -> DataFrame:
-    """Every call of an active trip with its seconds, route and day flags.
-
-    The trip side (one row per active trip, so never more rows than
-    ``trips``) is broadcast when that count proves it small; otherwise both
-    sides are shuffled on ``trip_id`` in a sort-merge join.  The call table is
-    never the broadcast side, whatever its file-size estimate says.
-    """
+def weekly_timetable(stop_times: DataFrame, trip_flags: DataFrame) -> DataFrame:
+    """Every call of an active trip with its seconds, route and day flags."""
     calls = stop_times.select(
         "trip_id", "stop_id", "stop_sequence", "arrival_time_secs", "departure_time_secs",
         "pickup_type", "drop_off_type",
     )
-    if is_small(trips if trips is not None else trip_flags):
-        joined = calls.join(F.broadcast(trip_flags), "trip_id")
-    else:
-        joined = calls.hint("merge").join(trip_flags, "trip_id")
-    return joined.select(
+    return calls.join(trip_flags, "trip_id").select(
         "trip_id", "stop_id", "stop_sequence", "arrival_time_secs", "departure_time_secs",
         "pickup_type", "drop_off_type", "route_short_name", "route_type", *DAYS, "weekday", "weekend",
     )

@@ -2,9 +2,8 @@
 
 The point-in-polygon join is an equi-join on grid cells.  Each locality's
 bounding box is cut into square cells; each stop falls in exactly one cell;
-stops and cells meet on ``(cx, cy)`` and the exact test runs only against the
-few localities whose box covers that cell.  There is no nested-loop or
-Cartesian join, and every stop gives its rows without a further shuffle.
+stops and cells meet on ``(cx, cy)``, and only the localities whose box holds the
+stop are joined with their polygon for the exact test.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.functions import geometry as G
-from hubreach.operators.joins import broadcast_limit
 
 DEFAULT_CELL_DEGREES = 0.02
 """Grid cell side in degrees; a typical suburb spans a few cells."""
@@ -21,9 +19,6 @@ DEFAULT_CELL_DEGREES = 0.02
 NOT_FOUND = "not found"
 """Name given to a boundary record without a name."""
 
-BROADCAST_VERTICES = 4_000_000
-"""Cell tables with more vertices than this are shuffle-joined, not broadcast."""
-
 
 def boundary_normalize(boundaries: DataFrame) -> DataFrame:
     """Code, name and geometry with lower-case column names; a null name becomes 'not found'."""
@@ -35,30 +30,23 @@ def boundary_normalize(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def locality_cells(boundaries: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """One row per grid cell touched by a locality's bounding box.
+def locality_cells(records: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """One row per grid cell and locality record whose bounding box covers it.
 
-    ``candidates`` lists the localities (code, name, box, geometry) whose box
-    covers the cell; its length is the overlap depth of boxes, not the size
-    of the layer.
+    A cell carries the record's number and box only, so a wide locality costs many
+    small rows and its polygon is stored once.
     """
-    b = boundaries.select("loc_code", "locality", "geometry", G.bounds("geometry").alias("box"))
     size = F.lit(float(cell))
-    cells = b.filter(F.col("box.xmin").isNotNull()).select(
+    return records.filter(F.col("box.xmin").isNotNull()).select(
+        "record",
+        "box",
         F.explode(F.sequence(F.floor(F.col("box.xmin") / size), F.floor(F.col("box.xmax") / size))).alias("cx"),
+    ).select(
+        "record",
+        "box",
+        "cx",
         F.explode(F.sequence(F.floor(F.col("box.ymin") / size), F.floor(F.col("box.ymax") / size))).alias("cy"),
-        F.struct("loc_code", "locality", "box", "geometry").alias("c"),
     )
-    return cells.groupBy("cx", "cy").agg(F.collect_list("c").alias("candidates"))
-
-
-def _cells_for_join(cells: DataFrame) -> DataFrame:
-    stats = cells.limit(broadcast_limit(cells) + 1).agg(
-        F.count("*").alias("n"),
-        F.sum(F.aggregate("candidates", F.lit(0), lambda acc, c: acc + F.size(G.vertices(c["geometry"])))).alias("v"),
-    ).first()
-    small = stats["n"] <= broadcast_limit(cells) and (stats["v"] or 0) <= BROADCAST_VERTICES
-    return F.broadcast(cells) if small else cells
 
 
 def stop_locality(stops: DataFrame, boundaries: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
@@ -70,35 +58,25 @@ def stop_locality(stops: DataFrame, boundaries: DataFrame, cell: float = DEFAULT
     be normalised (``loc_code, locality, geometry``).
     """
     size = F.lit(float(cell))
-    # The exact test is the costly part and runs per stop, so stops are spread
-    # over the shuffle partitions first; a stop table arriving in a few large
-    # file splits would otherwise be tested in a few tasks.
-    n = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    s = stops.repartition(n, "stop_id").select(
-        "stop_id",
-        F.col("stop_lon").alias("px"),
-        F.col("stop_lat").alias("py"),
-        F.floor(F.col("stop_lon") / size).alias("cx"),
-        F.floor(F.col("stop_lat") / size).alias("cy"),
-    )
-    cells = _cells_for_join(locality_cells(boundaries, cell))
-    joined = s.join(cells, ["cx", "cy"], "left")
-    px, py = F.col("px"), F.col("py")
-
-    def hit(c):
-        box = c["box"]
-        return (
-            (px > box["xmin"]) & (px < box["xmax"]) & (py > box["ymin"]) & (py < box["ymax"])
-            & G.strictly_contains(c["geometry"], px, py)
-        )
-
-    matched = joined.select(
-        "stop_id",
-        F.explode_outer(F.transform(F.filter("candidates", hit), lambda c: F.struct(c["loc_code"], c["locality"]))).alias("m"),
+    records = boundaries.groupBy(F.xxhash64("loc_code", "locality", "geometry").alias("record")).agg(
+        F.first("loc_code").alias("loc_code"),
+        F.first("locality").alias("locality"),
+        F.first("geometry").alias("geometry"),
+        F.count("*").alias("times"),
     )
-    return matched.select(
-        "stop_id", F.col("m.loc_code").alias("loc_code"), F.col("m.locality").alias("locality")
+    records = records.withColumn("box", G.bounds("geometry"))
+    px, py, box = F.col("px"), F.col("py"), F.col("box")
+    points = stops.select(F.col("stop_lon").alias("px"), F.col("stop_lat").alias("py")).dropna().distinct()
+    near = points.select("px", "py", F.floor(px / size).alias("cx"), F.floor(py / size).alias("cy")).join(
+        locality_cells(records.select("record", "box"), cell), ["cx", "cy"]
     )
+    near = near.filter((px > box["xmin"]) & (px < box["xmax"]) & (py > box["ymin"]) & (py < box["ymax"])).drop("box")
+    inside = near.join(records, "record").filter(G.strictly_contains(F.col("geometry"), px, py))
+    found = F.struct("loc_code", "locality")
+    places = inside.groupBy("px", "py").agg(F.flatten(F.collect_list(F.array_repeat(found, F.col("times").cast("int")))).alias("places"))
+    placed = stops.select("stop_id", F.col("stop_lon").alias("px"), F.col("stop_lat").alias("py")).join(places, ["px", "py"], "left")
+    placed = placed.select("stop_id", F.explode_outer("places").alias("m"))
+    return placed.select("stop_id", F.col("m.loc_code").alias("loc_code"), F.col("m.locality").alias("locality"))
 
 
 def stop_locality_sets(stop_loc: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.functions.timetext import service_seconds
-from hubreach.operators.joins import maybe_broadcast
 
 REPEAT_CHUNK = 10_000
 
@@ -36,8 +35,8 @@ def classify_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
     """Calls with a ``reason`` column: the first failing check among the first three, else null."""
     known_trips = trips.select(F.col("trip_id").alias("_t"), F.lit(True).alias("_trip_ok")).distinct()
     known_stops = stops.select(F.col("stop_id").alias("_s"), F.lit(True).alias("_stop_ok")).distinct()
-    j = stop_times.join(maybe_broadcast(known_trips, bounded_by=trips), stop_times["trip_id"] == F.col("_t"), "left")
-    j = j.join(maybe_broadcast(known_stops, bounded_by=stops), j["stop_id"] == F.col("_s"), "left")
+    j = stop_times.join(known_trips, stop_times["trip_id"] == F.col("_t"), "left")
+    j = j.join(known_stops, j["stop_id"] == F.col("_s"), "left")
     reason = (
         F.when(F.col("_trip_ok").isNull(), F.lit("unknown_trip"))
         .when(F.col("_stop_ok").isNull(), F.lit("unknown_stop"))

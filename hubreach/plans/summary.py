@@ -2,8 +2,8 @@
 
 Plan shape: calendar -> active services -> trips -> routes -> calls (shuffle
 on ``trip_id``) -> per-trip call arrays -> pairs -> per-trip locality sums ->
-three rollup levels (each a partial plus final aggregation).  The stop and
-service dimensions are broadcast when their size is proven small.
+three rollup levels (each a partial plus final aggregation).  The joins
+are plain: adaptive execution broadcasts a side by its measured size.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from hubreach import DEFAULT_AS_OF
 from hubreach.operators import pairs as P
 from hubreach.operators import rollup as R
 from hubreach.operators import service as S
-from hubreach.operators.joins import maybe_broadcast
 from hubreach.plans.spatial import stop_locality
 from hubreach.plans.timetable import (
-    typed_calendar, typed_routes, typed_stop_times, typed_stops, typed_trips, weekly_timetable,
+    typed_calendar, typed_routes, typed_stop_times, typed_trips, weekly_timetable,
 )
 from hubreach.plans.workspace import cut_lineage, run_folder
 from hubreach.sources import summary_files as SF
@@ -28,10 +27,6 @@ def _stop_loc(spark, feed_dir):
     return stop_locality(spark, feed_dir)
 
 
-def _stops(spark, feed_dir):
-    return typed_stops(spark, feed_dir)
-
-
 def stop_pairs(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All ordered call pairs of the week's active trips (lazy)."""
     return P.stop_pairs(weekly_timetable(spark, feed_dir, as_of))
@@ -46,12 +41,12 @@ def stop_pairs_by_route(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
 
 def od_pairs(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stop pairs with both ends' locality code and name."""
-    return R.od_pairs(stop_pairs(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), _stops(spark, feed_dir))
+    return R.od_pairs(stop_pairs(spark, feed_dir, as_of), _stop_loc(spark, feed_dir))
 
 
 def od_pattern_stats(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Level 1 of the rollup, same-locality rows included."""
-    return R.pattern_stats(weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), stops=_stops(spark, feed_dir))
+    return R.pattern_stats(weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir))
 
 
 def od_route_stats(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -71,9 +66,7 @@ def summary_frame(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Da
     are group keys at every level, so this changes no other row.
     """
     level1 = R.pattern_stats(
-        weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False,
-        stops=_stops(spark, feed_dir),
-    )
+        weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False)
     return R.transit_summary(R.mode_stats(R.route_stats(level1)))
 
 
@@ -102,9 +95,7 @@ def approx_od_mode_medians(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_
     group; the approximate form keeps a bounded sketch per group instead.
     """
     level1 = R.pattern_stats(
-        weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False,
-        stops=_stops(spark, feed_dir),
-    )
+        weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False)
     level2 = R.route_stats(level1)
     level3 = level2.groupBy(*R.SUMMARY_KEY).agg(
         F.count_distinct("route_short_name").alias("number_of_routes"),
@@ -147,17 +138,21 @@ def weekly_summary_all_weeks(
     service_flags = services.drop("week_start").distinct()
     trips = S.active_trips(typed_trips(spark, feed_dir), service_flags)
     flags = S.trip_day_flags(S.route_trips(typed_routes(spark, feed_dir), trips))
-    timetable = S.weekly_timetable(typed_stop_times(spark, feed_dir), flags, typed_trips(spark, feed_dir))
-    sums = R.trip_locality_sums(timetable, _stop_loc(spark, feed_dir), keep_same_locality=False, stops=_stops(spark, feed_dir))
-    trip_weeks = trips.select("trip_id", "service_id").join(maybe_broadcast(service_weeks), "service_id").drop("service_id")
+    timetable = S.weekly_timetable(typed_stop_times(spark, feed_dir), flags)
+    sums = R.trip_locality_sums(timetable, _stop_loc(spark, feed_dir), keep_same_locality=False)
+    trip_weeks = trips.select("trip_id", "service_id").join(service_weeks, "service_id").drop("service_id")
     keys = ["week_start"]
     level1 = R.pattern_level(sums.join(trip_weeks, "trip_id"), keys)
     summary = R.transit_summary(R.mode_stats(R.route_stats(level1, keys), keys), keys)
     out = output or run_folder(spark, "weekly-summaries")
     (
-        summary.write.mode("overwrite")
+        # A row without localities stands for each listed week, so that a week without
+        # service replaces what an earlier run stored for it.
+        summary.unionByName(weeks, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_start")
         .parquet(out)
     )
-    return spark.read.parquet(out).select("week_start", *R.SUMMARY_COLUMNS)
+    stored = spark.read.schema(summary.schema).parquet(out).filter("from_loc_code is not null")
+    return stored.select("week_start", *R.SUMMARY_COLUMNS)

@@ -113,7 +113,7 @@ def route_status_join(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -
 def weekly_timetable(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every call of every active trip with seconds, route and day flags."""
     return S.weekly_timetable(
-        typed_stop_times(spark, feed_dir), trip_day_flags(spark, feed_dir, as_of), Feed(spark, feed_dir).raw("trips")
+        typed_stop_times(spark, feed_dir), trip_day_flags(spark, feed_dir, as_of)
     )
 
 

@@ -8,7 +8,6 @@ null, so optional timetable columns can be omitted; extra columns are kept.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +83,8 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
     Quotes may be doubled inside quoted fields; an empty field (quoted or
     not) reads as null; values are not trimmed; a leading byte-order mark is
-    dropped from the first header.
+    dropped from the first header.  Fields hold no line breaks, so a large file
+    is read in many parts.
     """
     df = (
         spark.read.option("header", True)
@@ -92,7 +92,6 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -109,18 +108,24 @@ def scan_feed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(read_csv_text(spark, path), FEED_COLUMNS[table], text_only=True)
 
 
-def table_path(feed_dir: str, name: str) -> tuple[str, str]:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its own file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
+def table_path(spark: SparkSession, feed_dir: str, name: str) -> tuple[str, str]:
     """Location and format of a feed table: Parquet if present, else ``.txt`` CSV."""
     base = feed_dir.rstrip("/")
     parquet = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(parquet):
+    if path_exists(spark, parquet):
         return parquet, "parquet"
     return f"{base}/{name}.txt", "csv"
 
 
 def read_table(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """One feed table by name, with its declared columns bound by name."""
-    path, fmt = table_path(feed_dir, name)
+    path, fmt = table_path(spark, feed_dir, name)
     if fmt == "parquet":
         df = spark.read.parquet(path)
         return conform(df, FEED_COLUMNS[name]) if name in FEED_COLUMNS else df

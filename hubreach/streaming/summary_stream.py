@@ -12,9 +12,10 @@ after a failure rewrites exactly what it wrote before:
 2. recomputes the per-trip locality sums of the trips the batch touched from
    *all* their stored calls - reading only the buckets those trips hash to -
    so late calls revise the trip's earlier pairs;
-3. replaces those trips' sums in a sums table partitioned by the same
-   buckets, rewriting only the touched buckets, and writes the summary rolled
-   up from the sums as a new version.
+3. writes those sums, and the list of touched trips, to folders of the batch's
+   own.  Nothing that a replay reads is ever overwritten, and writing costs what
+   the batch costs, not the history.  The summary takes each trip's sums from
+   the latest batch that touched it and is stored as a new version.
 
 Progress (which files were consumed, which batch committed) lives in the
 stream's checkpoint folder; the state folders are versioned by batch id, and
@@ -26,13 +27,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hubreach import DEFAULT_AS_OF
 from hubreach.operators import rollup as R
 from hubreach.operators import service as S
 from hubreach.operators import typing as TY
 from hubreach.plans.spatial import stop_locality
-from hubreach.plans.timetable import trip_day_flags, typed_stops, typed_trips
+from hubreach.plans.timetable import trip_day_flags
 from hubreach.plans.workspace import run_folder
 from hubreach.sources.feed import FEED_COLUMNS
 
@@ -45,13 +47,6 @@ def _bucket(col: str = "trip_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers under ``path`` (folders ``v=<n>`` with a success marker)."""
     jvm = spark.sparkContext._jvm
@@ -77,49 +72,32 @@ class SummaryStream:
         self.as_of = as_of
         self.calls_path = f"{self.state_dir}/calls"
         self.sums_path = f"{self.state_dir}/sums"
-        self.staging_path = f"{self.state_dir}/staging"
+        self.touched_path = f"{self.state_dir}/touched"
         self.summary_path = f"{self.state_dir}/summary"
         self.checkpoint = f"{self.state_dir}/checkpoint"
 
     def static_inputs(self):
         flags = trip_day_flags(self.spark, self.feed_dir, self.as_of)
-        trips = typed_trips(self.spark, self.feed_dir)
-        return flags, trips, stop_locality(self.spark, self.feed_dir), typed_stops(self.spark, self.feed_dir)
+        return flags, stop_locality(self.spark, self.feed_dir)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         calls = batch.withColumn("bucket", _bucket())
         calls.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.calls_path}/batch={batch_id}")
-        touched = calls.select("trip_id", "bucket").distinct()
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        stored = spark.read.parquet(self.calls_path).filter(
-            (F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)
-        )
-        trip_calls = stored.join(touched.select("trip_id"), "trip_id", "left_semi").drop("bucket", "batch")
-        flags, trips, stop_loc, stops = self.static_inputs()
-        timetable = S.weekly_timetable(TY.typed_stop_times(trip_calls), flags, trips)
-        fresh = R.trip_locality_sums(timetable, stop_loc, keep_same_locality=False, stops=stops).withColumn(
-            "bucket", _bucket()
-        )
-        if _exists(spark, self.sums_path):
-            previous = spark.read.parquet(self.sums_path).filter(F.col("bucket").isin(buckets))
-            kept = previous.join(touched.select("trip_id"), "trip_id", "left_anti")
-            staged = kept.unionByName(fresh)
-        else:
-            staged = fresh
-        # Only the touched buckets are rewritten: the new rows of those buckets
-        # are staged under the batch id, then swapped into the sums table by
-        # dynamic partition overwrite (the table cannot be read and overwritten
-        # in one job).  A replayed batch stages and swaps the same rows again.
-        stage = f"{self.staging_path}/v={batch_id}"
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-        (
-            spark.read.parquet(stage).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.sums_path)
-        )
-        sums = spark.read.parquet(self.sums_path).drop("bucket")
+        touched = calls.select("trip_id").distinct()
+        touched.write.mode("overwrite").parquet(f"{self.touched_path}/batch={batch_id}")
+        buckets = [r["bucket"] for r in calls.select("bucket").distinct().collect()]
+        stored = spark.read.schema(f"{_SCHEMA}, batch long, bucket int").parquet(self.calls_path)
+        stored = stored.filter((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
+        trip_calls = stored.join(touched, "trip_id", "left_semi").drop("bucket", "batch")
+        flags, stop_loc = self.static_inputs()
+        timetable = S.weekly_timetable(TY.typed_stop_times(trip_calls), flags)
+        fresh = R.trip_locality_sums(timetable, stop_loc, keep_same_locality=False)
+        fresh.write.mode("overwrite").parquet(f"{self.sums_path}/batch={batch_id}")
+        latest = spark.read.schema("trip_id string, batch long").parquet(self.touched_path).filter(F.col("batch") <= batch_id)
+        latest = latest.groupBy("trip_id").agg(F.max("batch").alias("batch"))
+        sums = spark.read.schema(StructType([*fresh.schema, StructField("batch", LongType())])).parquet(self.sums_path)
+        sums = sums.join(latest, ["trip_id", "batch"]).drop("batch")
         summary = R.transit_summary(R.mode_stats(R.route_stats(R.pattern_level(sums))))
         summary.write.mode("overwrite").parquet(f"{self.summary_path}/v={batch_id}")
 
