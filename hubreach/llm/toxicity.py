@@ -22,6 +22,8 @@ from hubreach.llm.text import WindowHasher, letter_break_table, text_slices, wor
 FOLDS = 5
 STEMS = (4, 5, 6, 7)
 """Bytes of a word's beginning that count as a word of their own."""
+LEAST_ROWS = 5
+"""Positive rows that a word must show in."""
 MOST_WORDS = 400
 """Words that a model may use: those that tell the category apart most clearly."""
 
@@ -54,7 +56,7 @@ def fit_linear(row: np.ndarray, word: np.ndarray, target: np.ndarray, earlier: n
     spread = np.sqrt(np.maximum(expected * (1 - positive.mean()), 1e-9))
     # A word must show in enough positive rows, and more often than chance gives the best of all words.
     score = np.abs(hit - expected) / spread
-    score[(hit < max(5, 0.01 * positive.sum())) | (score < 6)] = 0
+    score[(hit < max(LEAST_ROWS, 0.01 * positive.sum())) | (score < 6)] = 0
     chosen = np.argsort(-score, kind="stable")[:MOST_WORDS]
     chosen = np.sort(chosen[score[chosen] > 0])
     place = np.full(len(words), -1)
@@ -135,10 +137,17 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
     # mostly share their smallest hashes: one of them stays, else a copied text's words would count as signs.
     rows = sorted(map(tuple, sample.select(text, *names).mapInArrow(words, fields).toLocalIterator()))
     rows = list({bytes(r[0][:24]): r for r in rows}.values())
-    word = [np.frombuffer(r[0], np.uint64) for r in rows]
-    row = np.repeat(np.arange(len(rows)), [len(w) for w in word])
+    if not rows:
+        return []
     targets = np.array([r[1:] for r in rows], float).reshape(len(rows), len(names))
-    return fit_chain(row, np.concatenate(word) if word else np.zeros(0, np.uint64), targets) if len(rows) else []
+    sizes = [len(r[0]) // 8 for r in rows]
+    word = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
+    del rows
+    # Words in fewer rows than any model asks for go first: they are most of the memory.
+    common = np.sort(word)
+    common = np.unique(common[LEAST_ROWS - 1 :][common[LEAST_ROWS - 1 :] == common[: len(common) - LEAST_ROWS + 1]])
+    kept = np.isin(word, common)
+    return fit_chain(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[kept], word[kept], targets)
 
 
 def score_toxicity(
