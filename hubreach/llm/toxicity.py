@@ -47,11 +47,10 @@ class LinearModel:
 
 
 def fit_linear(row: np.ndarray, word: np.ndarray, target: np.ndarray, earlier: np.ndarray, penalty: float = 1.0) -> LinearModel:
-    """Fits one category.  (row, word) are distinct pairs, rows number 0 to len(target) - 1."""
+    """Fits one category.  (row, word) are distinct pairs, numbered from 0; rows up to len(target) - 1."""
     rows, positive = len(target), target > 0.5
-    words, index = np.unique(word, return_inverse=True)
-    total = np.bincount(index, minlength=len(words))
-    hit = np.bincount(index, positive[row], len(words))
+    total = np.bincount(word)
+    hit = np.bincount(word[positive[row]], minlength=len(total))
     expected = total * positive.mean()
     spread = np.sqrt(np.maximum(expected * (1 - positive.mean()), 1e-9))
     # A word must show in enough positive rows, and more often than chance gives the best of all words.
@@ -59,11 +58,11 @@ def fit_linear(row: np.ndarray, word: np.ndarray, target: np.ndarray, earlier: n
     score[(hit < max(LEAST_ROWS, 0.01 * positive.sum())) | (score < 6)] = 0
     chosen = np.argsort(-score, kind="stable")[:MOST_WORDS]
     chosen = np.sort(chosen[score[chosen] > 0])
-    place = np.full(len(words), -1)
+    place = np.full(len(total), -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    kept = place[index] >= 0
+    kept = place[word] >= 0
     x = np.zeros((rows, len(chosen) + earlier.shape[1] + 1))
-    x[row[kept], place[index[kept]]] = 1
+    x[row[kept], place[word[kept]]] = 1
     x[:, len(chosen) : -1], x[:, -1] = earlier, 1
     weights = np.zeros(x.shape[1])
     shrink = np.full(len(weights), penalty)
@@ -75,7 +74,7 @@ def fit_linear(row: np.ndarray, word: np.ndarray, target: np.ndarray, earlier: n
         weights -= step
         if np.abs(step).max() < 1e-4:
             break
-    return LinearModel(words[chosen], weights[: len(chosen)], weights[len(chosen) : -1], float(weights[-1]))
+    return LinearModel(chosen, weights[: len(chosen)], weights[len(chosen) : -1], float(weights[-1]))
 
 
 def log_odds(p: np.ndarray) -> np.ndarray:
@@ -146,8 +145,16 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
     # Words in fewer rows than any model asks for go first: they are most of the memory.
     common = np.sort(word)
     common = np.unique(common[LEAST_ROWS - 1 :][common[LEAST_ROWS - 1 :] == common[: len(common) - LEAST_ROWS + 1]])
-    kept = np.isin(word, common)
-    return fit_chain(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[kept], word[kept], targets)
+    number, kept = np.zeros(len(word), np.int32), np.zeros(len(word), bool)
+    for at in range(0, len(word) if len(common) else 0, 1 << 20):
+        part = slice(at, at + (1 << 20))
+        number[part] = np.minimum(np.searchsorted(common, word[part]), len(common) - 1)
+        kept[part] = common[number[part]] == word[part]
+    del word
+    chain = fit_chain(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[kept], number[kept], targets)
+    for model in chain:
+        model.words = common[model.words]
+    return chain
 
 
 def score_toxicity(

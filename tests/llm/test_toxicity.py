@@ -40,7 +40,7 @@ def test_later_models_use_earlier_categories():
     """The second category is the first one's opposite, and only the first has a word for it."""
     row = np.repeat(np.arange(400), 1)
     first = row % 2
-    chain = fit_chain(row, (first + 1).astype(np.uint64), np.column_stack((first, 1 - first)).astype(float))
+    chain = fit_chain(row, first, np.column_stack((first, 1 - first)).astype(float))
     assert len(chain) == 2 and chain[1].earlier.shape == (1,)
 
 
