@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubreach.plans.workspace import cut_lineage
+from hubreach.plans.workspace import store_table
 
 
 def _toward_smallest(links: DataFrame, small: bool) -> DataFrame:
@@ -26,24 +29,45 @@ def _toward_smallest(links: DataFrame, small: bool) -> DataFrame:
     return met.filter("a > b").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Per node of ``links`` (columns a, b): node, root, the smallest node it reaches.
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links (a, b) with a > b that connect the same nodes, each batch's components as stars.
+
+    A long chain whose links lie together takes one step here instead of many star steps.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.concatenate([np.asarray(c) for c in batch.columns])
+            ids, place = np.unique(ends, return_inverse=True)
+            root = spanning_roots(place[: batch.num_rows], place[batch.num_rows :], len(ids))
+            tied = root != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[root[tied]])], ["a", "b"])
+
+    return links.mapInArrow(contract, "a long, b long")
+
 
-    Links may repeat, point either way or join a node to itself; links with a
-    null end are ignored.
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or tied to one centre only."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("tied")).union(links.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.count("*").alias("ends")).filter("tied > 0 and ends > 1").isEmpty()
+
+
+def component_stars(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` but the smallest of each component, its root.
+
+    ``links`` has columns a and b of type long.  Links may repeat, point either way or
+    join a node to itself; links with a null end are ignored.
     """
+    links = store_table(_contracted(links.select("a", "b").filter("a <> b")), "stars")
+    while not _all_stars(links):
+        links = store_table(_contracted(_toward_smallest(_toward_smallest(links, small=False), small=True)), "stars")
+    return links.withColumnsRenamed({"a": "node", "b": "root"})
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Per node of ``links``: node, root, the smallest node it reaches; see ``component_stars``."""
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).filter("node is not null").distinct()
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a").isNotNull() & F.col("b").isNotNull()).alias("whole"))
-    links = cut_lineage(links.filter("whole and a > b").select("a", "b").distinct())
-    before = None
-    while True:
-        links = cut_lineage(_toward_smallest(_toward_smallest(links, small=False), small=True))
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    roots = links.withColumnsRenamed({"a": "node", "b": "root"})
-    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    return nodes.join(component_stars(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
 
 def spanning_roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:

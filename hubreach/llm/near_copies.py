@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubreach.llm.components import connected_components
+from hubreach.llm.components import component_stars, connected_components
 from hubreach.llm.text import WindowHasher, mix, space_table, text_slices, word_spans
 from hubreach.plans.workspace import store_table
 
@@ -242,7 +242,7 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
     clusters = connected_components(store_table(links_between_roots(rows, percent), "possible-links"))
     # A component comes along whole: any of its members may have the link.
     clusters = clusters.toDF("node", "bucket").join(roots, "node").select("bucket", "root").distinct()
-    clusters = connected_components(clusters.toDF("a", "b")).toDF("root", "bucket")
+    clusters = connected_components(store_table(clusters.toDF("a", "b"), "clusters")).toDF("root", "bucket")
     rows = roots.join(clusters, "root").join(signs, "node").join(sets, "node")
     found = store_table(links_between_roots(rows, percent), "links")
     return joined_roots(roots, found).select("node", "root")
@@ -252,7 +252,7 @@ def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``roots`` after the components at both ends of each link became one."""
     end = roots.select("node", "root")
     between = links.join(end.toDF("a", "root_a"), "a").join(end.toDF("b", "root_b"), "b")
-    merged = connected_components(between.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    merged = component_stars(between.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     merged = merged.toDF("root", "new_root")
     roots = roots.join(merged, "root", "left").select("node", "weight", F.coalesce("new_root", "root").alias("root"))
     return store_table(roots, "roots")

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,13 +133,26 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
 
     names = [f"_{i}" for i in range(len(categories))]
     fields = ", ".join(["words binary", *(f"{n} double" for n in names)])
-    # Bounded by most_rows; sorted, so that the order of arrival doesn't matter.  Near copies
-    # mostly share their smallest hashes: one of them stays, else a copied text's words would count as signs.
-    rows = sorted(map(tuple, sample.select(text, *names).mapInArrow(words, fields).toLocalIterator()))
-    rows = list({bytes(r[0][:24]): r for r in rows}.values())
-    if not rows:
-        return []
-    targets = np.array([r[1:] for r in rows], float).reshape(len(rows), len(names))
+
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        models = fit_sample(list(sample.itertuples(index=False, name=None)))
+        parts = [(i, m.words.tobytes(), m.weights.tobytes(), m.earlier.tobytes(), m.bias) for i, m in enumerate(models)]
+        return pd.DataFrame(parts, columns=["place", "words", "weights", "earlier", "bias"])
+
+    # One task fits the models, as most_rows bounds what it gets; the driver sees only their weights.
+    fitted = sample.select(text, *names).mapInArrow(words, fields).groupBy().applyInPandas(fit, "place int, words binary, weights binary, earlier binary, bias double")
+    return [
+        LinearModel(np.frombuffer(m.words, np.uint64), np.frombuffer(m.weights), np.frombuffer(m.earlier), m.bias)
+        for m in sorted(fitted.collect(), key=lambda m: m.place)
+    ]
+
+
+def fit_sample(rows: list[tuple]) -> list[LinearModel]:
+    """Fits the chain on rows of a document's sorted distinct word hashes, packed, and its targets."""
+    # Sorted, so that the order of arrival doesn't matter.  Near copies mostly share their
+    # smallest hashes: one of them stays, else a copied text's words would count as signs.
+    rows = list({bytes(r[0][:24]): r for r in sorted(rows)}.values())
+    targets = np.array([r[1:] for r in rows], float)
     sizes = [len(r[0]) // 8 for r in rows]
     word = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
     del rows
