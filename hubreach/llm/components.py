@@ -58,9 +58,13 @@ def component_stars(links: DataFrame) -> DataFrame:
     ``links`` has columns a and b of type long.  Links may repeat, point either way or
     join a node to itself; links with a null end are ignored.
     """
-    links = store_table(_contracted(links.select("a", "b").filter("a <> b")), "stars")
+    links, turn = store_table(_contracted(links.select("a", "b").filter("a <> b")), "stars"), 0
     while not _all_stars(links):
-        links = store_table(_contracted(_toward_smallest(_toward_smallest(links, small=False), small=True)), "stars")
+        # Contraction needs no shuffle, and its batches grow as small files are read together;
+        # the star steps join what lies too far apart for it.
+        turn += 1
+        links = _contracted(links) if turn % 3 else _toward_smallest(_toward_smallest(links, small=False), small=True)
+        links = store_table(links, "stars")
     return links.withColumnsRenamed({"a": "node", "b": "root"})
 
 

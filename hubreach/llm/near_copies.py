@@ -134,7 +134,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
-def links_between_roots(rows: DataFrame, percent: int) -> DataFrame:
+def links_between_roots(rows: DataFrame, percent: int, most_rows: int) -> DataFrame:
     """Pairs (a, b) that connect all that is linked within each group of ``rows``.
 
     ``rows`` has bucket, node, root, size, minima and shingles.  Pairs of one root
@@ -142,6 +142,7 @@ def links_between_roots(rows: DataFrame, percent: int) -> DataFrame:
     margin.  Sets of very different size can't be similar, so a group is first split
     by size.  Its members are dealt into blocks, and those outside the group's largest
     component visit every block.  What comes out is no longer than what went in.
+    ``most_rows``, a bound on the length of ``rows``, sets how many calls the blocks share.
     """
     share = percent / 100
     needed = int(MINIMA * share - 3.5 * (MINIMA * share * (1 - share)) ** 0.5)
@@ -178,7 +179,7 @@ def links_between_roots(rows: DataFrame, percent: int) -> DataFrame:
 
     # Most blocks hold a few rows, so many of them share a call.
     dealt = at_home.union(visitors)
-    packs = F.lit(rows.count() // 4000 + 1)
+    packs = F.lit(most_rows // 2000 + 1)
     return dealt.groupBy(F.pmod(F.xxhash64("bucket", "step", "block"), packs)).applyInPandas(compare, "a long, b long")
 
 
@@ -239,12 +240,12 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
     several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     signs = nodes.select("node", F.col("n_shingles").alias("size"), "minima")
     rows = rows.join(several, "bucket", "left_semi").join(signs, "node").withColumn("shingles", F.lit(None).cast("binary"))
-    clusters = connected_components(store_table(links_between_roots(rows, percent), "possible-links"))
+    clusters = connected_components(store_table(links_between_roots(rows, percent, placed.count()), "possible-links"))
     # A component comes along whole: any of its members may have the link.
     clusters = clusters.toDF("node", "bucket").join(roots, "node").select("bucket", "root").distinct()
     clusters = connected_components(store_table(clusters.toDF("a", "b"), "clusters")).toDF("root", "bucket")
     rows = roots.join(clusters, "root").join(signs, "node").join(sets, "node")
-    found = store_table(links_between_roots(rows, percent), "links")
+    found = store_table(links_between_roots(rows, percent, roots.count()), "links")
     return joined_roots(roots, found).select("node", "root")
 
 
