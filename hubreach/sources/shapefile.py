@@ -127,8 +127,8 @@ def read_shp(data: bytes) -> Iterator[list[list[tuple[float, float]]] | None]:
         yield [points[bounds[i]:bounds[i + 1]] for i in range(num_parts)]
 
 
-def read_dbf(data: bytes, encoding: str) -> Iterator[dict[str, str | None]]:
-    """Attribute records of a dBASE III ``.dbf`` file, field names lower-cased."""
+def read_dbf(data: bytes, encoding: str) -> Iterator[dict[str, str | None] | None]:
+    """Attribute records of a dBASE III ``.dbf`` file, field names lower-cased (None for deleted records)."""
     num_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
     fields = []
     pos = 32
@@ -141,6 +141,7 @@ def read_dbf(data: bytes, encoding: str) -> Iterator[dict[str, str | None]]:
     for i in range(num_records):
         rec = data[header_len + i * record_len: header_len + (i + 1) * record_len]
         if not rec or rec[0:1] == b"*":
+            yield None
             continue
         off = 1
         out: dict[str, str | None] = {}
@@ -207,11 +208,15 @@ def _decode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     encoding = cpg.decode("ascii", "replace").strip() if cpg else "utf-8"
                     prj = part(".prj")
                     crs = crs_from_prj(prj.decode("utf-8", "replace") if prj else None)
+                    if prj and crs is None:
+                        raise ValueError(f"unknown coordinate system of {stem} in {path}")
                     dbf = part(".dbf")
                     attrs = read_dbf(dbf, encoding or "utf-8") if dbf else iter(())
                     rows = []
                     for i, rings in enumerate(read_shp(part(".shp") or b"")):
                         a = next(attrs, {})
+                        if a is None:  # deleted, and its shape with it
+                            continue
                         geom = None
                         if rings is not None:
                             geom = [[[{"x": x, "y": y} for x, y in r] for r in poly] for poly in group_rings(rings)]

@@ -1,10 +1,12 @@
 import datetime as dt
+import struct
 
 from pyspark.sql import functions as F
 
 from hubreach.functions.rounding import half_even, travel_hundredths, whole_minutes
 from hubreach.functions.timetext import feed_date, service_seconds, week_start
 from hubreach.operators.service import week_bounds
+from hubreach.sources.shapefile import read_dbf
 
 
 def test_service_seconds(spark):
@@ -48,3 +50,8 @@ def test_travel_hundredths_matches_python_round(spark):
     got = [r[0] for r in df.select(travel_hundredths("s")).collect()]
     assert got == [round(round(max(s, 0) / 60, 2) * 100) for s in secs]
     assert got[secs.index(49)] == round(49 / 60 * 100)
+
+
+def test_deleted_attribute_records_keep_their_place():
+    header = struct.pack("<4sIHH20x", b"\x03", 3, 65, 3) + struct.pack("<11sc4xB15x", b"NAME", b"C", 2) + b"\r"
+    assert list(read_dbf(header + b" aa*bb cc", "utf-8")) == [{"name": "aa"}, None, {"name": "cc"}]
