@@ -28,8 +28,9 @@ MINIMA, BAND = 100, 5
 """Hash minima of a document, and how many of them make a band.  At a similarity
 of 0.8 the 20 bands miss one pair in 2,800, at 0.85 one in 120,000."""
 
-BLOCK = 512
-"""Documents of a group that are compared with as many others in one step."""
+BLOCK, BLOCK_SHINGLES = 512, 1 << 22
+"""Documents of a group that are compared with as many others in one step, and how
+many shingles they may hold together."""
 
 
 def document_shingles(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -137,50 +138,61 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def links_between_roots(rows: DataFrame, percent: int, most_rows: int) -> DataFrame:
     """Pairs (a, b) that connect all that is linked within each group of ``rows``.
 
-    ``rows`` has bucket, node, root, size, minima and shingles.  Pairs of one root
-    count as connected.  Where shingles are null, the minima alone decide, and with a
-    margin.  Sets of very different size can't be similar, so a group is first split
-    by size.  Its members are dealt into blocks, and those outside the group's largest
-    component visit every block.  What comes out is no longer than what went in.
-    ``most_rows``, a bound on the length of ``rows``, sets how many calls the blocks share.
+    ``rows`` has bucket, node, root, size, minima, shingles and load, its
+    share of the ``BLOCK_SHINGLES`` that fill a block.  Pairs of one root count as connected.  Where shingles are
+    null, the minima alone decide, and with a margin.  Sets of very different size
+    can't be similar, so a group is first split by size.  The group's largest component
+    and the documents outside it are dealt into blocks of their own, and each block of
+    the latter meets every block, two at a time.  What comes out is no longer than what
+    went in.  ``most_rows``, a bound on the length of ``rows``, sets how many calls the
+    small groups share.
     """
     share = percent / 100
     needed = int(MINIMA * share - 3.5 * (MINIMA * share * (1 - share)) ** 0.5)
     step = (F.floor(F.log(F.col("size")) / float(-np.log(share - 0.001))) if share < 1 else F.col("size")).cast("long")
     rows = rows.withColumn("step", F.explode(F.array(step, step + 1)))
-    roots = rows.groupBy("bucket", "step", "root").agg(F.count("*").alias("members"))
+    roots = rows.groupBy("bucket", "step", "root").agg(F.count("*").alias("members"), F.sum("load").alias("load"))
     groups = roots.groupBy("bucket", "step").agg(
-        F.max_by("root", "members").alias("largest"), F.ceil(F.sum("members") / BLOCK).alias("blocks"), F.count("*").alias("roots")
+        F.max(F.struct("members", "root", "load")).alias("largest"), F.sum("load").alias("load"), F.count("*").alias("roots")
     )
-    rows = rows.join(groups.filter("roots > 1"), ["bucket", "step"])
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    columns = ["bucket", "step", "node", "root", "minima", "shingles"]
-    at_home = rows.select(*columns, own.alias("block"), F.lit(False).alias("visits"))
-    visitors = rows.filter("root <> largest").select(*columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits"))
+    inside = F.ceil(F.col("largest.load") / BLOCK_SHINGLES)
+    groups = groups.filter("roots > 1").select(
+        "bucket", "step", F.col("largest.root").alias("largest"), inside.alias("inside"),
+        (inside + F.ceil((F.col("load") - F.col("largest.load")) / BLOCK_SHINGLES)).alias("blocks"),
+    )
+    # Blocks are numbered from the largest component's on; no two of its own meet.
+    outside, mark = F.col("root") != F.col("largest"), F.xxhash64("node")
+    own = F.when(outside, F.col("inside") + F.pmod(mark, F.col("blocks") - F.col("inside"))).otherwise(F.pmod(mark, "inside"))
+    other = F.explode(F.sequence(F.when(outside, F.lit(0)).otherwise(F.col("inside")), F.col("blocks") - 1))
+    dealt = rows.join(groups, ["bucket", "step"]).select(
+        "bucket", "step", "node", "root", "minima", "shingles", "blocks", own.alias("own"), other.alias("other")
+    )
+    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["bucket", "step", "block", "visits"], kind="stable")
-        place = rows[["bucket", "step", "block"]].to_numpy()
+        rows = rows.sort_values(["bucket", "step", "low", "high", "own"], kind="stable")
+        place = rows[["bucket", "step", "low", "high"]].to_numpy()
         cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
-        visits, node, root = (rows[c].to_numpy() for c in ("visits", "node", "root"))
+        lower, node, root = (rows["own"] == rows["low"]).to_numpy(), rows["node"].to_numpy(), rows["root"].to_numpy()
         minima = np.frombuffer(b"".join(rows["minima"]), np.uint32).reshape(-1, MINIMA)
         sets = [np.frombuffer(s, np.uint64) if s is not None else None for s in rows["shingles"]]
         found = []
         for a, b in zip([0, *cuts], [*cuts, len(rows)]):
-            home = a + int(np.count_nonzero(~visits[a:b]))
+            home = a + int(np.count_nonzero(lower[a:b]))
             own = root[a:b].copy()
-            for i in range(home, b):
-                alike = np.count_nonzero(minima[a:home] == minima[i], axis=1) >= needed
-                for j in np.flatnonzero(alike & (own[: home - a] != own[i - a])):
+            # A block that meets itself compares each row with those before it.
+            for i in range(a if place[a, 2] == place[a, 3] else home, b):
+                end = min(i, home)
+                alike = np.count_nonzero(minima[a:end] == minima[i], axis=1) >= needed
+                for j in np.flatnonzero(alike & (own[: end - a] != own[i - a])):
                     if own[j] != own[i - a] and (sets[i] is None or similar(sets[i], sets[a + j], percent)):
                         found.append((node[i], node[a + j]))
                         own[own == own[j]] = own[i - a]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    # Most blocks hold a few rows, so many of them share a call.
-    dealt = at_home.union(visitors)
-    packs = F.lit(most_rows // 2000 + 1)
-    return dealt.groupBy(F.pmod(F.xxhash64("bucket", "step", "block"), packs)).applyInPandas(compare, "a long, b long")
+    # Most groups hold a few rows, so many of them share a call; two blocks of a large one have a call to themselves.
+    pair, packs = F.xxhash64("bucket", "step", "low", "high"), F.lit(most_rows // 2000 + 1)
+    return dealt.groupBy(F.when(F.col("blocks") > 2, pair).otherwise(F.pmod(pair, packs))).applyInPandas(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -240,11 +252,13 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
     several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     signs = nodes.select("node", F.col("n_shingles").alias("size"), "minima")
     rows = rows.join(several, "bucket", "left_semi").join(signs, "node").withColumn("shingles", F.lit(None).cast("binary"))
+    rows = rows.withColumn("load", F.lit(BLOCK_SHINGLES // BLOCK))
     clusters = connected_components(store_table(links_between_roots(rows, percent, placed.count()), "possible-links"))
     # A component comes along whole: any of its members may have the link.
     clusters = clusters.toDF("node", "bucket").join(roots, "node").select("bucket", "root").distinct()
     clusters = connected_components(store_table(clusters.toDF("a", "b"), "clusters")).toDF("root", "bucket")
     rows = roots.join(clusters, "root").join(signs, "node").join(sets, "node")
+    rows = rows.withColumn("load", F.greatest(F.lit(BLOCK_SHINGLES // BLOCK), "size"))
     found = store_table(links_between_roots(rows, percent, roots.count()), "links")
     return joined_roots(roots, found).select("node", "root")
 

@@ -1,18 +1,21 @@
 """Exact and near copies against comparisons of all pairs."""
 
 import hashlib
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
-from corpus_rows import DOCS, WORD, odd_corpus
+from corpus_rows import DOCS, WORD, odd_corpus, prose
+from hubreach.llm import near_copies as near_copies_module
 from hubreach.llm.components import connected_components
 from hubreach.llm.exact_copies import drop_exact_copies, exact_copies
 from hubreach.llm.golomb import decode_sorted, encode_sorted
-from hubreach.llm.near_copies import drop_near_copies, near_copies
+from hubreach.llm.near_copies import BLOCK_SHINGLES, MINIMA, drop_near_copies, links_between_roots, near_copies
 
 
 @given(st.sets(st.integers(0, 2**63)))
@@ -76,6 +79,30 @@ def test_a_chain_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_large_groups_meet_in_blocks(spark, monkeypatch):
+    """No call gets all documents of a group in which few are similar enough to link."""
+    monkeypatch.setattr(near_copies_module, "BLOCK", 16)
+    # Made-up minima: every tenth document has a copy, the others have nothing in common.
+    minima = [np.random.default_rng(i).integers(0, 2**32, MINIMA, np.uint32).tobytes() for i in range(300)]
+    nodes = [(1, i, i, 96, minima[i], None, BLOCK_SHINGLES // 16) for i in range(300)]
+    nodes += [(1, 1000 + i, 1000 + i, 96, minima[i], None, BLOCK_SHINGLES // 16) for i in range(0, 300, 10)]
+    rows = spark.createDataFrame(nodes, "bucket long, node long, root long, size long, minima binary, shingles binary, load long")
+    found = links_between_roots(rows, 80, len(nodes))
+    assert {tuple(sorted(r)) for r in found.collect()} == {(i, 1000 + i) for i in range(0, 300, 10)}
+    monkeypatch.setattr(GroupedData, "applyInPandas", lambda groups, *_: groups.count())
+    assert max(r["count"] for r in links_between_roots(rows, 80, len(nodes)).collect()) < 100
+
+
+def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_copies_module, "BLOCK", 16)
+    rng = random.Random(5)
+    frame = " ".join(f"frame{i}" for i in range(60))
+    texts = [f"{frame} {prose(rng, 40)}" for _ in range(200)]
+    rows = [(i, t, "en", "a", 0) for i, t in enumerate([*texts, *(f"{t} more" for t in texts[::10])])]
+    _, root = linked_components(rows, 5, 80)
+    assert {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame(rows, DOCS)).collect()} == root
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert exact_copies(docs).collect() == []
