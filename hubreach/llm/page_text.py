@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr img".split())
 """Tags that don't end a block of text."""
 
+ARTICLE_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset("nav header footer aside form menu button select dialog head".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsored|promo|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|header|masthead"
@@ -150,30 +153,26 @@ def main_text(page: str) -> str:
     """The article of a page, a line for each block; empty if there is none.
 
     Blocks are chosen whose score reaches the page's mean score less its standard
-    deviation.  The smallest element that holds most of the chosen text, widened to an
-    enclosing article or main element, gives the article.
+    deviation.  Where most of their text is in article or main elements, these hold the
+    article.  Otherwise it is the lowest element that holds all chosen blocks, and more
+    than a single paragraph.
     """
     blocks = page_blocks(page)
     if not blocks:
         return ""
     scores = path_scores(blocks)
-    chosen = scores >= scores.mean() - scores.std()
-    held: dict[int, int] = {}
-    for block, content in zip(blocks, chosen):
-        if content:
-            for element in block.elements:
-                held[element] = held.get(element, 0) + len(block.text)
-    whole = sum(len(b.text) for b, content in zip(blocks, chosen) if content)
-    holders = [element for element, size in held.items() if size >= 0.8 * whole]
-    # Elements are numbered from the root down, so the last one is the smallest.
-    article = max(holders, default=None)
-    best = next((b for b in blocks if article in b.elements), None)
-    if best is not None:
-        for name, element in zip(best.names, best.elements):
-            if name in ("article", "main"):
-                article = element
-                break
-    return "\n".join(b.text for b in blocks if article is None or article in b.elements)
+    least = min(scores.mean() - scores.std(), scores.max())
+    chosen = [b for b, score in zip(blocks, scores) if score >= least]
+    marked = [b for b in chosen if not ARTICLE_TAGS.isdisjoint(b.names)]
+    if sum(len(b.text) for b in marked) >= 0.8 * sum(len(b.text) for b in chosen):
+        chosen = marked
+    around = commonprefix([b.elements for b in chosen])
+    names = chosen[0].names[: len(around)]
+    depth = next((i + 1 for i, name in enumerate(names) if name in ARTICLE_TAGS), 0)
+    if not depth:
+        held = Counter(element for b in blocks for element in b.elements)
+        depth = sum(held[element] > 1 for element in around)
+    return "\n".join(b.text for b in blocks if b.elements[:depth] == around[:depth])
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

@@ -60,6 +60,16 @@ def test_main_text():
     assert main_text("Just words, no tags") == "Just words, no tags"
 
 
+def test_no_paragraph_is_the_whole_article():
+    long = "A long paragraph, with many words. " * 40
+    page = f"<body><div><h1>Title</h1><p>First, a short one.</p><p>{long}</p><p>Last, another.</p></div></body>"
+    assert main_text(page).split("\n") == ["Title", "First, a short one.", long.strip(), "Last, another."]
+    page = f"<body><div><div><p>The lead, in short.</p></div><div><p>{long}</p><p>{long}</p></div></div></body>"
+    assert main_text(page).split("\n") == ["The lead, in short.", long.strip(), long.strip()]
+    page = f"<body><p>Outside.</p><article><p>{long}</p></article><article><p>Second, short.</p></article></body>"
+    assert "Second, short." in main_text(page)
+
+
 def test_odd_pages(spark):
     rows = [*ODD_PAGES, ODD_PAGES[0], (11, None, "<div>" * 3000 + "deep, text"), (12, None, "a < b <c")]
     found = extract_pages(spark.createDataFrame(rows, FIELDS).withColumn("text", F.lit(1))).collect()
