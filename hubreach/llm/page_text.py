@@ -32,12 +32,13 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd label
 
 ARTICLE_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset("nav header footer aside form menu button select dialog head".split())
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsored|promo|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|header|masthead"
-    r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus)(?:$|[\s_-])",
-    re.I,
+BOILERPLATE_WORDS = frozenset(
+    "ad ads advert adverts advertisement banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead"
+    " cookie cookies consent notice popup modal newsletter subscribe share social related comment comments replies disqus".split()
 )
-"""Words in an element's class, id or role that mark it as something other than the article."""
+PLACING_WORDS = frozenset("site page main top bottom left right primary secondary global mobile box bar block area section container wrapper list links posts articles buttons".split())
+"""An element whose class, id or role is made of the former words, perhaps with some of the
+latter, is something other than the article.  Any other word in the name makes it content."""
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 CLOSED_BY = {
@@ -52,6 +53,9 @@ CLOSED_BY = {
 """Open elements that a new one of the same kind closes, up to the list or table around them."""
 ENCLOSING = frozenset("ul ol dl table article section div main body".split())
 
+NEVER_NAMED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+"""Tags that are not judged by their names."""
+
 SPACE = re.compile(r"\s+")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟।]")
 
@@ -66,16 +70,30 @@ class PageBlock:
         self.path = tuple(n for n in names if n not in INLINE)
 
 
-def page_blocks(page: str) -> list[PageBlock]:
+def names_boilerplate(attributes: str) -> bool:
+    """Whether a class, id or role among the attributes of a tag stands for boilerplate."""
+    for found in NAMED.finditer(attributes):
+        for name in next(filter(None, found.groups()), "").lower().split():
+            words = {w for w in re.split(r"[-_]+", name) if w and not w.isdigit()}
+            if not words.isdisjoint(BOILERPLATE_WORDS) and words <= BOILERPLATE_WORDS | PLACING_WORDS:
+                return True
+    return False
+
+
+def page_blocks(page: str, spared: frozenset[int] = frozenset()) -> list[PageBlock]:
     """The blocks of a page outside boilerplate elements, in order.
 
     Character references are decoded and white space becomes single blanks.  Tags
-    that are never closed end with their parent.
+    that are never closed end with their parent.  An element that holds half of the
+    text, or of that in article and main elements if there is any, isn't left out for
+    its name; ``spared`` has the numbers of those found so far.
     """
     blocks, pending, made = [], [], 0
+    texts, articles = Counter(), Counter()  # characters by element with such a name; 0 is the page
     names: list[str] = []
     elements: list[int] = []
     hidden: list[bool] = []
+    named: list[tuple[int, ...] | None] = []  # the elements around with such a name; None inside a boilerplate tag
 
     def flush() -> None:
         if pending:
@@ -85,12 +103,22 @@ def page_blocks(page: str) -> list[PageBlock]:
             pending.clear()
 
     def close(at: int) -> None:
-        del names[at:], elements[at:], hidden[at:]
+        del names[at:], elements[at:], hidden[at:], named[at:]
+
+    def take(text: str) -> None:
+        if not (hidden and hidden[-1]):
+            pending.append(text)
+        around = named[-1] if named else ()
+        if around is not None:
+            size, marked = len(text.strip()), not ARTICLE_TAGS.isdisjoint(names)
+            for element in (0, *around):
+                texts[element] += size
+                articles[element] += size * marked
 
     end = 0
     for found in TOKEN.finditer(page):
-        if found.start() > end and not (hidden and hidden[-1]):
-            pending.append(page[end : found.start()])
+        if found.start() > end:
+            take(page[end : found.start()])
         end = found.end()
         name = found[3]
         if not name:
@@ -117,19 +145,24 @@ def page_blocks(page: str) -> list[PageBlock]:
                     close(at)
                     break
         attributes = found[4]
-        outside = (hidden and hidden[-1]) or name in BOILERPLATE_TAGS or (
-            name not in ("html", "body", "main", "article") and "=" in attributes and any(BOILERPLATE_NAMES.search(next(filter(None, m.groups()), "")) for m in NAMED.finditer(attributes))
-        )
         if attributes.endswith("/") and name not in INLINE:
             continue
         made += 1
         names.append(name)
         elements.append(made)
-        hidden.append(bool(outside))
-    if end < len(page) and not (hidden and hidden[-1]):
-        pending.append(page[end:])
+        around = named[-1] if named else ()
+        if name in BOILERPLATE_TAGS:
+            around = None
+        elif around is not None and "=" in attributes and name not in NEVER_NAMED and names_boilerplate(attributes):
+            around = (*around, made)
+        named.append(around)
+        hidden.append(around is None or not spared.issuperset(around))
+    if end < len(page):
+        take(page[end:])
     flush()
-    return blocks
+    held = articles if articles[0] else texts
+    large = frozenset(element for element, size in held.items() if element and 2 * size >= held[0] > 0)
+    return blocks if large <= spared else page_blocks(page, large)
 
 
 def path_scores(blocks: list[PageBlock]) -> np.ndarray:

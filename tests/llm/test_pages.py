@@ -70,6 +70,15 @@ def test_no_paragraph_is_the_whole_article():
     assert "Second, short." in main_text(page)
 
 
+def test_names_that_only_contain_a_boilerplate_word():
+    body = """<h2 id="social-effects">Social effects</h2><p>They are many, it is said.</p><section id="related-work"><p>Others wrote, too.</p></section>"""
+    text = ["Social effects", "They are many, it is said.", "Others wrote, too."]
+    assert main_text(f'<div class="layout has-sidebar"><article>{body}</article></div>').split("\n") == text
+    aside = '<div class="site-footer">Ours, since 1999.</div><div class="box comments">First, I say.</div>'
+    assert main_text(f'<div class="header"><div>{body}</div>{aside}</div>').split("\n") == text
+    assert main_text('<div class="ad">Much longer than the article, by far.</div><article><p>Short.</p></article>') == "Short."
+
+
 def test_odd_pages(spark):
     rows = [*ODD_PAGES, ODD_PAGES[0], (11, None, "<div>" * 3000 + "deep, text"), (12, None, "a < b <c")]
     found = extract_pages(spark.createDataFrame(rows, FIELDS).withColumn("text", F.lit(1))).collect()
