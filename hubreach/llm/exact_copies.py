@@ -28,6 +28,7 @@ def text_digests(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.coalesce(F.length(text), F.lit(0)).cast("long").alias("n_chars"),
         F.sha2(plain, 256).alias("digest"),
         F.spark_partition_id().cast("long").alias("part"),
+        F.xxhash64(text).alias("print"),
     )
     digests = store_table(digests, "text-digests")
     return digests.withColumn("mark", F.conv(F.substring("digest", 1, MARK_BITS // 4), 16, 10).cast("long"))
@@ -60,7 +61,11 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     repeat an id are separate members of their group, and all rows of the id that
     stays are kept.  An empty table gives an empty result; other columns are ignored.
     """
-    digests = text_digests(docs, key, text)
+    return compared_texts(docs, text_digests(docs, key, text), key, text).drop("n_chars", "print")
+
+
+def compared_texts(docs: DataFrame, digests: DataFrame, key: str, text: str) -> DataFrame:
+    """The result of ``exact_copies`` with each row's n_chars and print, a hash of its text as it is."""
     # Merged, never broadcast: the suspects grow with the corpus.
     suspects = store_table(repeated_digests(digests), "suspects")
     plain = F.translate(F.coalesce(F.col(f"docs.{text}"), F.lit("")), SPACES, "")
@@ -83,10 +88,32 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
         (F.col("size").isNull() | F.col("doc_id").eqNullSafe(F.col("best.doc_id"))).alias("kept"),
         F.col("digest").alias("text_sha256"),
+        "n_chars",
+        "print",
     )
 
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; all columns stay."""
-    kept = exact_copies(docs, key, text).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+    """``docs`` with exactly one row of each text, also where rows share an id; all columns stay."""
+    found = compared_texts(docs, text_digests(docs, key, text), key, text).filter("kept")
+    return one_row_each(docs, found, "text_sha256", "n_chars", key, text)
+
+
+def one_row_each(docs: DataFrame, found: DataFrame, group: str, size: str, key: str, text: str) -> DataFrame:
+    """One row of ``docs`` for each ``group`` of ``found``, and all rows without a group.
+
+    ``found`` has the doc_id and print of the rows that may stay; of several in a group
+    the one of the largest ``size`` does.
+    """
+    best = F.min(F.struct((-F.col(size)).alias("order"), "doc_id", "print")).alias("best")
+    alone = F.when(F.col(group).isNull(), F.xxhash64("doc_id", "print"))
+    # Ids rarely repeat, so nearly all groups have one row here.
+    kept = found.groupBy(group, alone.alias("alone")).agg(best, F.count(group).alias("rows")).select("best.doc_id", "best.print", "rows")
+    kept = store_table(kept.toDF("_id", "_print", "_rows"), "kept-rows")
+    same = F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_print"))
+    single = docs.join(kept.filter("_rows <= 1"), same, "left_semi")
+    several = store_table(kept.filter("_rows > 1"), "repeated-rows")
+    if several.isEmpty():
+        return single
+    repeated = docs.join(several, same, "left_semi").withColumn("_print", F.xxhash64(text))
+    return single.unionByName(repeated.dropDuplicates([key, "_print"]).drop("_print"))

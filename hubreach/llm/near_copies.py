@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.llm.components import component_stars, connected_components
+from hubreach.llm.exact_copies import one_row_each
 from hubreach.llm.text import WindowHasher, mix, space_table, text_slices, word_spans
 from hubreach.plans.workspace import store_table
 
@@ -71,7 +72,7 @@ def minima_of(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) ->
 
 
 def sign_documents(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """Per row: doc_id, node (a hash of the whole shingle set), n_shingles and minima."""
+    """Per row: doc_id, node (a hash of the whole shingle set), n_shingles, minima and print, a hash of the text."""
     kind = docs.schema[key].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,11 +85,11 @@ def sign_documents(docs: DataFrame, key: str, text: str, words: int) -> DataFram
                 sizes.append(len(found))
                 minima.append(minima_of(found, factors, shifts).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(minima, pa.binary())],
-                ["doc_id", "node", "n_shingles", "minima"],
+                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(minima, pa.binary()), batch.column(2)],
+                ["doc_id", "node", "n_shingles", "minima", "print"],
             )
 
-    return docs.select(key, text).mapInArrow(sign, f"doc_id {kind}, node long, n_shingles long, minima binary")
+    return docs.select(key, text, F.xxhash64(text)).mapInArrow(sign, f"doc_id {kind}, node long, n_shingles long, minima binary, print long")
 
 
 def shingle_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
@@ -205,16 +206,21 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     share their result, and an empty table gives an empty one.  Other columns
     are ignored.
     """
+    return grouped_documents(docs, key, text, words, percent).drop("root", "print")
+
+
+def grouped_documents(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """The result of ``near_copies`` with each row's root, which tells its group, and print, a hash of its text."""
     signed = store_table(sign_documents(docs, key, text, words), "minima")
     some = signed.filter("n_shingles > 0")
     members = some.groupBy("node").agg(F.min("doc_id").alias("least_id"))
     roots = near_groups(docs, some, key, text, words, percent)
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    components = members.join(least, "root").select("node", "component_id")
-    found = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
+    components = members.join(least, "root").select("node", "root", "component_id")
+    found = signed.select("doc_id", "n_shingles", "print", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
     found = found.join(components, "node", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "root", "print")
 
 
 def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
@@ -274,6 +280,6 @@ def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near copies; all columns stay."""
-    kept = near_copies(docs, key, text, words, percent).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+    """``docs`` with exactly one row of each group of near copies, also where rows share an id; all columns stay."""
+    found = grouped_documents(docs, key, text, words, percent).filter("kept")
+    return one_row_each(docs, found, "root", "n_shingles", key, text)

@@ -36,7 +36,7 @@ def test_exact_copies_equal_a_dictionary_of_texts(spark):
         want += [(i, min(members)[1], len(members), i == min(members)[1], digest) for _, i in members]
     docs = spark.createDataFrame(rows, DOCS)
     assert sorted(map(tuple, exact_copies(docs).collect())) == sorted(want)
-    assert sorted(r.doc_id for r in drop_exact_copies(docs).collect()) == sorted(w[0] for w in want if w[3])
+    assert sorted(r.doc_id for r in drop_exact_copies(docs).collect()) == sorted({w[0] for w in want if w[3]})
 
 
 def linked_components(rows, words, percent):
@@ -68,7 +68,7 @@ def test_near_copies_equal_all_pairs(spark, words, percent):
     found = sorted(map(tuple, near_copies(docs, words=words, percent=percent).collect()))
     assert found == sorted((i, len(sets[i]), root[i], root[i] == i) for i, *_ in rows)
     if percent == 80:
-        assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == sorted(i for i, *_ in rows if root[i] == i)
+        assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == sorted({i for i, *_ in rows if root[i] == i})
 
 
 def test_a_chain_of_near_copies_is_one_group(spark):
@@ -103,6 +103,17 @@ def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame(rows, DOCS)).collect()} == root
 
 
+@pytest.mark.parametrize("drop", [drop_exact_copies, drop_near_copies])
+def test_one_row_stays_where_rows_share_an_id(spark, drop):
+    """Made-up rows: one loaded twice, and an id with two texts of which one is another document's."""
+    one, two, three = (prose(random.Random(i), 50) for i in range(3))
+    texts = [(1, one), (1, one), (2, two), (5, two), (5, three), (None, one), (None, one + " ")]
+    rows = [(i, t, "en", "a", 0) for i, t in texts[:5]]
+    assert sorted((r.doc_id, r.text) for r in drop(spark.createDataFrame(rows, DOCS)).collect()) == [(1, one), (2, two), (5, three)]
+    rows = [(i, t, "en", "a", 0) for i, t in texts[5:]]
+    assert [r.text for r in drop(spark.createDataFrame(rows, DOCS)).collect()] in ([one], [one + " "])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert exact_copies(docs).collect() == []
