@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubreach.llm.exact_copies import exact_copies
+from hubreach.llm.filter_audit import audit_filters, failure_cells, text_failures
+from hubreach.llm.language_id import count_contexts, tell_languages
 from hubreach.llm.language_model import score_quality
 from hubreach.llm.mixing import mix_sources, word_count
 from hubreach.llm.near_copies import near_copies
@@ -91,3 +93,17 @@ def text_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the texts labelled good, and whether it is kept."""
     trusted = corpus_table(spark, corpus_dir, "labels").filter("quality = 1").select("doc_id")
     return score_quality(corpus_table(spark, corpus_dir, "documents"), trusted)
+
+
+def filter_audit(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, for every order of applying them."""
+    docs = corpus_table(spark, corpus_dir, "documents")
+    return audit_filters(failure_cells(docs, corpus_table(spark, corpus_dir, "labels"), text_failures(F.col("text"))))
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the others are held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = corpus_table(spark, corpus_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    counts = count_contexts(docs.filter("not held_out").dropna(subset=["text", "lang"]))
+    return tell_languages(docs, counts).select("doc_id", "held_out", "lang_pred", "score")
