@@ -21,6 +21,7 @@ from hubreach.llm.near_copies import near_copies
 from hubreach.llm.near_vectors import near_vectors
 from hubreach.llm.packing import pack_documents
 from hubreach.llm.page_text import extract_pages
+from hubreach.llm.phrases import collocations
 from hubreach.llm.repeated_passages import passage_digests
 from hubreach.llm.toxicity import score_toxicity
 from hubreach.llm.warc import archived_pages
@@ -107,3 +108,8 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs = corpus_table(spark, corpus_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     counts = count_contexts(docs.filter("not held_out").dropna(subset=["text", "lang"]))
     return tell_languages(docs, counts).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def phrases(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(corpus_table(spark, corpus_dir, "documents"))
