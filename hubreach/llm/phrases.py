@@ -32,7 +32,7 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 MARK_BITS = 26
 """The array of frequent phrases has 2 ** MARK_BITS bits (8 MB)."""
 
-HELD = 1 << 22
+HELD = 1 << 21
 """Counters that a task holds before it passes them on, and about as many that are added up at once."""
 
 LONG_STRIPE = 1 << 20
