@@ -12,6 +12,8 @@ partitioned by hub therefore hold at most one row per locality.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,18 +127,17 @@ def _nullif_zero(c: Column) -> Column:
     return F.when(c > 0, c)
 
 
-def mode_combo_weekend_drop(rows: DataFrame, combos: DataFrame) -> DataFrame:
+def mode_combo_weekend_drop(rows: DataFrame) -> DataFrame:
     """Per mode combination: localities on weekdays versus weekends and the percentage lost."""
-    joined = inbound(rows).join(combos, ["hub", "locality"])
-    agg = joined.groupBy("hub", "mode_combo").agg(
-        _nullif_zero(F.count_distinct(F.when(F.col("day_type") == "Weekday", F.col("locality")))).alias("weekday_localities"),
-        _nullif_zero(F.count_distinct(F.when(F.col("day_type") == "Weekend", F.col("locality")))).alias("weekend_localities"),
+    on = {day: F.max(F.when(F.col("day_type") == day, 1)).alias(day) for day in ("Weekday", "Weekend")}
+    modes = F.collect_set("mode").alias("modes")
+    served = inbound(rows).groupBy("hub", "locality").agg(modes, *on.values()).filter(F.size("modes") > 0)
+    agg = served.groupBy("hub", mode_combination(F.col("modes")).alias("mode_combo")).agg(
+        *[_nullif_zero(F.count(day)).alias(day) for day in on]
     )
-    wd, we = F.col("weekday_localities"), F.col("weekend_localities")
+    wd, we = F.col("Weekday"), F.col("Weekend")
     return agg.select(
-        "hub", "mode_combo",
-        wd.cast("bigint").alias("weekday_localities"),
-        we.cast("bigint").alias("weekend_localities"),
+        "hub", "mode_combo", wd.alias("weekday_localities"), we.alias("weekend_localities"),
         half_even((wd - we) / wd * 100.0, 1).alias("pct_diff"),
     )
 
@@ -223,13 +224,14 @@ def faster_mode_label(gaps: DataFrame) -> DataFrame:
     return gaps.select("hub", "locality", "locality_code", "bus_minus_rail", text.alias("faster_text"))
 
 
-def reach_share(rows: DataFrame, minutes: int = 30, per_hub: bool = True) -> DataFrame:
+def reach_share(rows: DataFrame, minutes: int = 30, per_hub: bool = True, outbound: bool = False) -> DataFrame:
     """Distinct connected codes reaching the hub within ``minutes`` on weekdays, and their share.
 
-    With ``per_hub=False`` (a single hub already selected) one row is returned
+    With ``outbound`` it counts the codes that the hub reaches instead.  With ``per_hub=False`` (a single hub already selected) one row is returned
     even when there is no connection, with a null share.
     """
-    r = inbound_weekday(rows)
+    leaving = (F.col("from_locality") == F.col("hub")) & (F.col("day_type") == "Weekday")
+    r = rows.filter(leaving) if outbound else inbound_weekday(rows)
     aggs = [
         F.lit(minutes).cast("int").alias("minutes"),
         F.count_distinct(F.when(F.col("travel_time_median") <= minutes, F.col("locality_code"))).alias("reachable_codes"),
@@ -399,3 +401,35 @@ def hub_leg_reach(summary: DataFrame, hub: str, max_legs: int = 3) -> DataFrame:
         reached = reached.unionByName(r)
     best = reached.groupBy("code").agg(F.min("legs").alias("legs"))
     return best.join(targets, "code", "left_anti").select(F.col("code").alias("loc_code"), F.col("legs").cast("int"))
+
+
+def map_layers(rows: DataFrame, minutes: int = 30) -> DataFrame:
+    """The localities of every map with the value that colours them and its label.
+
+    ``layer`` is ``routes`` (weekday direct routes), ``gap`` (bus minus rail minutes),
+    ``reach`` (median minutes by mode, within ``minutes`` or not), ``drop_by_mode`` and ``drop``
+    (percent of daily trips lost at weekends) or ``quadrant``.  ``mode`` and ``label`` are
+    null where a map has none; a percentage that isn't defined is a null value.
+    """
+    by_mode = service_drop_by_mode(rows)
+    places = by_mode.select("hub", "locality", "locality_code").distinct()
+    metrics = accessibility_metrics(rows)
+    gaps = faster_mode_label(mode_time_gap(shared_mode_localities(rows)))
+    within = F.when(F.col("reachable"), "reachable").otherwise("unreachable")
+    none = F.lit(None).cast("string")
+    layers = [
+        ("routes", direct_routes_by_locality(rows), none, "number_of_routes", none),
+        ("gap", gaps, none, "bus_minus_rail", F.col("faster_text")),
+        ("reach", reach_split(rows, minutes), F.col("mode"), "travel_time_median", within),
+        ("drop_by_mode", by_mode, F.col("mode"), "mode_pct_drop", none),
+        ("drop", places.join(service_drop_by_locality(by_mode), ["hub", "locality"]), none, "pct_drop", none),
+        ("quadrant", accessibility_quadrants(metrics, accessibility_thresholds(metrics)), none, "quadrant_code", F.col("quadrant")),
+    ]
+    tables = [
+        table.select(
+            "hub", F.lit(name).alias("layer"), mode.alias("mode"), "locality", "locality_code",
+            F.col(value).cast("double").alias("value"), label.alias("label"),
+        )
+        for name, table, mode, value, label in layers
+    ]
+    return reduce(DataFrame.unionAll, tables)

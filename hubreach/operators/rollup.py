@@ -17,6 +17,8 @@ without a short name) are dropped.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,3 +149,55 @@ def transit_summary(level3: DataFrame, keys: list[str] | None = None) -> DataFra
         whole_minutes("time_max").alias("travel_time_max"),
         whole_minutes("time_median").alias("travel_time_median"),
     )
+
+
+def connection_changes(summaries: DataFrame, first_week: date, last_week: date) -> DataFrame:
+    """What each week changes in the summary against the week before.
+
+    ``summaries`` holds the weekly summaries by ``week_start``.  A connection is a mode,
+    an ordered pair of codes and the two day flags; it is ``added``, ``removed`` or, if its
+    routes, daily trips or median time differ, ``changed``.  A week without rows is an
+    empty summary.  The first week has none before it and isn't compared.  Every row is
+    read once and meets its own week and the next in one aggregation.
+    """
+    key = ["week_start", "route_type", "from_loc_code", "to_loc_code", "weekday", "weekend"]
+    values = F.struct("number_of_routes", "number_of_trips_per_day", "travel_time_median").alias("values")
+    names = ["from_locality", "to_locality"]
+    turns = F.array(
+        F.struct(F.col("week_start"), F.lit(True).alias("later")), F.struct(F.date_add("week_start", 7).alias("week_start"), F.lit(False).alias("later"))
+    )
+    both = summaries.select(F.inline(turns), *key[1:], *names, values).filter(
+        (F.col("week_start") > F.lit(first_week)) & (F.col("week_start") <= F.lit(last_week))
+    )
+    met = both.groupBy(*key).agg(
+        *[F.max(name).alias(name) for name in names],
+        F.max(F.when(~F.col("later"), F.col("values"))).alias("before"),
+        F.max(F.when(F.col("later"), F.col("values"))).alias("after"),
+    )
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    sides = [
+        F.col(f"{side}.{field}").alias(f"{name}_{side}")
+        for name, field in [("routes", "number_of_routes"), ("trips", "number_of_trips_per_day"), ("time", "travel_time_median")]
+        for side in ("before", "after")
+    ]
+    return met.filter(~F.col("before").eqNullSafe(F.col("after"))).select(*key[:4], *names, *key[4:], change.alias("change"), *sides)
+
+
+def withdrawal_loss(weekday_routes: DataFrame) -> DataFrame:
+    """Per route, the locality pairs it serves, those only it serves, and the localities it alone serves.
+
+    Takes the weekday rows of ``route_stats``.  A route is a name and a mode.  A locality is
+    cut off without a route if no other route links it with any other locality.
+    """
+    route = F.struct("route_short_name", "route_type").alias("route")
+    links = weekday_routes.filter("from_loc_code != to_loc_code").select(route, "from_loc_code", "to_loc_code").distinct()
+    served = links.groupBy("route").agg(F.count("*").alias("connections"))
+
+    def only_route(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        alone = rows.groupBy(*keys).agg(F.min("route").alias("route"), F.max("route").alias("other")).filter("route = other")
+        return alone.groupBy("route").agg(F.count("*").alias(name))
+
+    ends = links.select("route", F.explode(F.array("from_loc_code", "to_loc_code")).alias("code"))
+    lost = only_route(links, ["from_loc_code", "to_loc_code"], "lost_connections")
+    joined = served.join(lost, "route", "left").join(only_route(ends, ["code"], "cut_off_localities"), "route", "left")
+    return joined.na.fill(0).select("route.*", "connections", "lost_connections", "cut_off_localities")

@@ -54,6 +54,26 @@ def active_services(calendar: DataFrame, as_of) -> DataFrame:
     ).select("service_id", *DAYS)
 
 
+def services_with_exceptions(calendar: DataFrame, calendar_dates: DataFrame, as_of) -> DataFrame:
+    """The services of the week with the days on which they really run.
+
+    An exception of type 1 adds its date's day to the service, type 2 removes it;
+    an added day wins over a removed one, and other types change nothing.  A service
+    outside its range, or known only from exceptions, takes part if it gains a day.
+    An active one that loses its last day drops; one that never had a day stays.
+    """
+    start, end = week_bounds(as_of)
+    kinds = [F.min(F.when(F.dayofweek("date") == i % 7 + 1, F.col("exception_type"))).alias(f"on_{day}") for i, day in enumerate(DAYS, 1)]
+    changes = calendar_dates.filter(F.col("date").between(start, end) & F.col("exception_type").isin(1, 2)).groupBy("service_id").agg(*kinds)
+    planned = active_services(calendar, as_of).withColumn("planned", any_flag(DAYS))
+    changed = planned.join(changes, "service_id", "full").select(
+        "service_id",
+        "planned",
+        *[F.when(F.col(f"on_{day}").isNotNull(), 2 - F.col(f"on_{day}")).otherwise(F.coalesce(day, F.when(F.col("planned").isNull(), 0))).alias(day) for day in DAYS],
+    )
+    return changed.filter((any_flag(DAYS) == 1) | (F.col("planned") == 0)).drop("planned")
+
+
 def active_services_by_week(calendar: DataFrame, weeks: DataFrame) -> DataFrame:
     """Active services for many weeks at once: ``week_start`` plus service and flags.
 

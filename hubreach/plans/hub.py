@@ -1,5 +1,8 @@
-"""Hub connectivity jobs: each reads the feed, builds the weekly summary and
-returns one analysis table for one hub, or for every locality as hub.
+"""Hub connectivity jobs: each reads the weekly summary and returns one analysis
+table for one hub, or for every locality as hub.
+
+The first job over a feed and week computes and stores the summary; later ones
+read the stored copy and no calls.
 
 Single-hub jobs drop the ``hub`` column; the all-hub jobs keep it as their
 first key.
@@ -15,13 +18,13 @@ from hubreach.functions import geometry as G
 from hubreach.operators import hub as H
 from hubreach.operators import spatial as SP
 from hubreach.plans.spatial import localities
-from hubreach.plans.summary import summary_frame
-from hubreach.plans.workspace import cut_lineage, run_folder
+from hubreach.plans.stored import stored_summary
+from hubreach.plans.workspace import run_folder, store_table
 from hubreach.sources.summary_files import write_text_lines
 
 
 def _rows(spark, feed_dir, hub, as_of) -> DataFrame:
-    return H.hub_connection_rows(summary_frame(spark, feed_dir, as_of), hub)
+    return H.hub_connection_rows(stored_summary(spark, feed_dir, as_of), hub)
 
 
 def _single(df: DataFrame) -> DataFrame:
@@ -60,8 +63,7 @@ def mode_combo_counts(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB
 
 def mode_combo_weekend_drop(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekday versus weekend localities per mode combination."""
-    rows = _rows(spark, feed_dir, hub, as_of)
-    return _single(H.mode_combo_weekend_drop(rows, H.locality_mode_combo(rows)))
+    return _single(H.mode_combo_weekend_drop(_rows(spark, feed_dir, hub, as_of)))
 
 
 def mode_weekend_drop(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -113,6 +115,11 @@ def reach_share(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_o
     return H.reach_share(_rows(spark, feed_dir, hub, as_of), minutes, per_hub=False)
 
 
+def hub_outbound_reach(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF, minutes: int = 30) -> DataFrame:
+    """Codes that the hub reaches within ``minutes`` on weekdays, and their share."""
+    return H.reach_share(_rows(spark, feed_dir, hub, as_of), minutes, per_hub=False, outbound=True)
+
+
 def reach_curve(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Names reaching the hub within each threshold 0-60 minutes, per mode."""
     return _single(H.reach_curve(_rows(spark, feed_dir, hub, as_of)))
@@ -166,9 +173,7 @@ def quadrant_by_mode_combo(spark: SparkSession, feed_dir: str, hub: str = DEFAUL
 
 def hub_leg_reach(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF, max_legs: int = 3) -> DataFrame:
     """Fewest weekday direct legs from each code into the hub."""
-    # The edge list is read once per breadth-first round, so the summary is
-    # stored first rather than recomputed from the feed in every round.
-    return H.hub_leg_reach(cut_lineage(summary_frame(spark, feed_dir, as_of)), hub, max_legs)
+    return H.hub_leg_reach(stored_summary(spark, feed_dir, as_of), hub, max_legs)
 
 
 def attach_geometry(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -205,19 +210,24 @@ def hub_geojson_features(
         ),
         {"ignoreNullFields": "false"},
     )
-    features = g.select(F.col("locality_code").alias("loc_code"), feature.alias("feature"))
-    out = output or run_folder(spark, "hub-features")
-    write_text_lines(features, "feature", out)
+    features = store_table(g.select(F.col("locality_code").alias("loc_code"), feature.alias("feature")), "features")
+    write_text_lines(features, "feature", output or run_folder(spark, "hub-features"))
     return features
 
 
+def hub_map_layers(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB, as_of=DEFAULT_AS_OF, minutes: int = 30) -> DataFrame:
+    """Every map of the hub in one table: each coloured locality with value, label and polygon."""
+    layers = H.map_layers(_rows(spark, feed_dir, hub, as_of), minutes)
+    return _single(SP.attach_geometry(layers, localities(spark, feed_dir)))
+
+
 def _all_rows(spark, feed_dir, as_of):
-    return H.hub_connection_rows(summary_frame(spark, feed_dir, as_of), None)
+    return H.hub_connection_rows(stored_summary(spark, feed_dir, as_of), None)
 
 
 def all_hubs_connected_counts(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """For every destination locality, distinct origin names overall and by day type."""
-    s = summary_frame(spark, feed_dir, as_of)
+    s = stored_summary(spark, feed_dir, as_of)
     return s.groupBy(F.col("to_locality").alias("hub")).agg(
         F.count_distinct("from_locality").alias("connected"),
         F.count_distinct(F.when(F.col("weekday") == 1, F.col("from_locality"))).alias("weekday_connected"),
@@ -227,7 +237,7 @@ def all_hubs_connected_counts(spark: SparkSession, feed_dir: str, as_of=DEFAULT_
 
 def all_hubs_reach_share(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, minutes: int = 30) -> DataFrame:
     """For every destination locality, the share of weekday origin codes within ``minutes``."""
-    s = summary_frame(spark, feed_dir, as_of).filter(F.col("weekday") == 1)
+    s = stored_summary(spark, feed_dir, as_of).filter(F.col("weekday") == 1)
     agg = s.groupBy(F.col("to_locality").alias("hub")).agg(
         F.count_distinct(F.when(F.col("travel_time_median") <= minutes, F.col("from_loc_code"))).alias("reachable_codes"),
         F.count_distinct("from_loc_code").alias("total_codes"),

@@ -1,8 +1,6 @@
 """The whole hub analysis as one job.
 
-The weekly summary is computed once and stored in the checkpoint folder (so
-later tables never recompute it from the feed, even after executor loss);
-every hub table is then derived from the stored copy and written as Parquet
+The weekly summary is stored once, or read if an earlier job stored it; every hub table is then derived from the stored copy and written as Parquet
 under one output folder, one sub-folder per table.
 """
 
@@ -15,8 +13,8 @@ from hubreach import DEFAULT_AS_OF, DEFAULT_HUB
 from hubreach.operators import hub as H
 from hubreach.operators import spatial as SP
 from hubreach.plans.spatial import localities
-from hubreach.plans.summary import summary_frame
-from hubreach.plans.workspace import cut_lineage, run_folder
+from hubreach.plans.stored import stored_summary
+from hubreach.plans.workspace import run_folder
 
 
 def hub_tables(summary: DataFrame, boundaries: DataFrame, hub: str | None) -> dict[str, DataFrame]:
@@ -39,7 +37,7 @@ def hub_tables(summary: DataFrame, boundaries: DataFrame, hub: str | None) -> di
         "connected_locality_counts": counts,
         "locality_mode_combo": combos,
         "mode_combo_counts": H.mode_combo_counts(combos),
-        "mode_combo_weekend_drop": H.mode_combo_weekend_drop(rows, combos),
+        "mode_combo_weekend_drop": H.mode_combo_weekend_drop(rows),
         "mode_weekend_drop": H.mode_weekend_drop(counts),
         "travel_time_ecdf": H.travel_time_ecdf(rows),
         "travel_time_histogram": H.travel_time_histogram(rows),
@@ -73,7 +71,7 @@ def hub_connectivity_report(
 
     The index has one row per table: its name, folder and row count.
     """
-    summary = cut_lineage(summary_frame(spark, feed_dir, as_of))
+    summary = stored_summary(spark, feed_dir, as_of)
     out = (output or run_folder(spark, "hub-report")).rstrip("/")
     tables = hub_tables(summary, localities(spark, feed_dir), hub)
     index = []

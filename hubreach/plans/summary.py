@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubreach import DEFAULT_AS_OF
+from hubreach.operators import departures as D
 from hubreach.operators import pairs as P
 from hubreach.operators import rollup as R
 from hubreach.operators import service as S
 from hubreach.plans.spatial import stop_locality
 from hubreach.plans.timetable import (
-    typed_calendar, typed_routes, typed_stop_times, typed_trips, weekly_timetable,
+    services_with_exceptions, typed_calendar, typed_routes, typed_stop_times, typed_trips, weekly_timetable,
 )
-from hubreach.plans.workspace import cut_lineage, run_folder
+from hubreach.plans.workspace import cut_lineage, run_folder, store_table
 from hubreach.sources import summary_files as SF
 
 
@@ -59,17 +60,22 @@ def od_mode_stats(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return R.mode_stats(od_route_stats(spark, feed_dir, as_of))
 
 
-def summary_frame(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The weekly summary as a lazy DataFrame.
+def summary_frame(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, services: DataFrame | None = None) -> DataFrame:
+    """The weekly summary as a lazy DataFrame; ``services`` as in ``weekly_timetable``.
 
     Same-locality pairs are dropped before any aggregation: the locality codes
     are group keys at every level, so this changes no other row.
     """
     level1 = R.pattern_stats(
-        weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), keep_same_locality=False)
+        weekly_timetable(spark, feed_dir, as_of, services), _stop_loc(spark, feed_dir), keep_same_locality=False)
     return R.transit_summary(R.mode_stats(R.route_stats(level1)))
 
 
+def service_exceptions_week(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The weekly summary as the week really runs, holidays and extra services included."""
+    return summary_frame(spark, feed_dir, as_of, services_with_exceptions(spark, feed_dir, as_of))
+
+
 def weekly_transit_summary(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """Compute the weekly summary, write it as header CSV and return the stored rows.
 
@@ -156,3 +162,39 @@ def weekly_summary_all_weeks(
     )
     stored = spark.read.schema(summary.schema).parquet(out).filter("from_loc_code is not null")
     return stored.select("week_start", *R.SUMMARY_COLUMNS)
+
+
+def weekly_connection_changes(
+    spark: SparkSession, feed_dir: str, first_week=FEED_FIRST_WEEK, last_week=FEED_LAST_WEEK, summaries: str | None = None
+) -> DataFrame:
+    """Connections that each week adds, removes or alters against the week before.
+
+    ``summaries`` is a folder that ``weekly_summary_all_weeks`` wrote, which is compared
+    without a look at the feed; without it the summaries are written first.
+    """
+    if summaries is None:
+        summaries = run_folder(spark, "weekly-summaries")
+        weekly_summary_all_weeks(spark, feed_dir, first_week, last_week, summaries)
+    stored = spark.read.parquet(summaries).filter("from_loc_code is not null")
+    return R.connection_changes(stored, S.as_date(first_week), S.as_date(last_week))
+
+
+def od_departure_gaps(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, day: str = "monday") -> DataFrame:
+    """How evenly the direct trips of a day between two localities are spread."""
+    return D.departure_gaps(D.pair_departures(weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir), day))
+
+
+def od_route_detail(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Write each route's day patterns per locality pair, so that one route can be read alone."""
+    out = output or run_folder(spark, "route-detail")
+    days = F.concat(*[F.col(d).cast("string") for d in S.DAYS]).alias("days")
+    detail = od_pattern_stats(spark, feed_dir, as_of).select(
+        "route_short_name", "route_type", *R.LOC_KEYS, days, "number_of_trips", "travel_time"
+    )
+    SF.write_route_detail(detail, out)
+    return SF.read_route_detail(spark, out)
+
+
+def route_withdrawal_loss(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What the region would lose on weekdays without each route."""
+    return R.withdrawal_loss(store_table(od_route_stats(spark, feed_dir, as_of).filter("weekday = 1"), "route-stats"))

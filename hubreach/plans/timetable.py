@@ -6,12 +6,17 @@ lazy DataFrame.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubreach import DEFAULT_AS_OF
+from hubreach.operators import levels as L
 from hubreach.operators import service as S
 from hubreach.operators import typing as TY
+from hubreach.operators.call_times import fill_call_times
+from hubreach.plans.workspace import store_table
 from hubreach.sources.feed import FEED_TABLES, Feed
 
 
@@ -110,11 +115,19 @@ def route_status_join(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -
     return S.route_status_join(rt, S.route_weekly_status(rt))
 
 
-def weekly_timetable(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every call of every active trip with seconds, route and day flags."""
-    return S.weekly_timetable(
-        typed_stop_times(spark, feed_dir), trip_day_flags(spark, feed_dir, as_of)
-    )
+def services_with_exceptions(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Services of the week with the days added and removed by service exceptions."""
+    return S.services_with_exceptions(typed_calendar(spark, feed_dir), typed_calendar_dates(spark, feed_dir), as_of)
+
+
+def weekly_timetable(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, services: DataFrame | None = None) -> DataFrame:
+    """Every call of every active trip with seconds, route and day flags.
+
+    ``services`` replaces the services that the calendar alone gives for the week.
+    """
+    services = active_services(spark, feed_dir, as_of) if services is None else services
+    trips = S.route_trips(typed_routes(spark, feed_dir), S.active_trips(typed_trips(spark, feed_dir), services))
+    return S.weekly_timetable(typed_stop_times(spark, feed_dir), S.trip_day_flags(trips))
 
 
 def feed_row_validation(spark: SparkSession, feed_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -127,3 +140,19 @@ def feed_row_validation(spark: SparkSession, feed_dir: str, quarantine: str | No
     out = quarantine or run_folder(spark, "call-quarantine")
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def untimed_call_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every call with times, those of untimed calls worked out from their neighbours."""
+    return fill_call_times(typed_stop_times(spark, feed_dir))
+
+
+def daily_service_levels(spark: SparkSession, feed_dir: str, first_date="2025-11-03", last_date="2026-07-05") -> DataFrame:
+    """Trips and most vehicles out at once, for every date and mode, service exceptions applied."""
+    first, last = S.as_date(first_date), S.as_date(last_date)
+    calls = typed_stop_times(spark, feed_dir)
+    spans = store_table(L.trip_spans(typed_trips(spark, feed_dir), typed_routes(spark, feed_dir), calls), "trip-spans")
+    # Trips that left on earlier dates may still be under way on the first one.
+    latest = spans.agg(F.max("ends")).first()[0] or 0
+    dates = L.service_dates(typed_calendar(spark, feed_dir), typed_calendar_dates(spark, feed_dir), first - timedelta(days=latest // L.DAY), last)
+    return L.daily_levels(spans, store_table(dates, "service-dates"), first, last)

@@ -8,7 +8,6 @@ null, so optional timetable columns can be omitted; extra columns are kept.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,10 +107,32 @@ def scan_feed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(read_csv_text(spark, path), FEED_COLUMNS[table], text_only=True)
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its own file system."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    files, hadoop_path = _on_file_system(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of every file at or under ``path``, in path order."""
+    files, hadoop_path = _on_file_system(spark, path)
+    found, stamps = files.listFiles(hadoop_path, True), []
+    while found.hasNext():
+        file = found.next()
+        stamps.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(stamps)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, in name order."""
+    files, hadoop_path = _on_file_system(spark, path)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(hadoop_path) if entry.isDirectory())
 
 
 def table_path(spark: SparkSession, feed_dir: str, name: str) -> tuple[str, str]:
