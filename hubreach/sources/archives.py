@@ -1,12 +1,10 @@
-"""Ingest of landed feed archives (zip files holding ``<table>.txt`` CSVs).
-
-The archives are listed with Spark's ``binaryFile`` source and decoded on the
-executors with ``mapInPandas``: each archive is one row, each task opens its
-archives with ``zipfile`` and streams the member CSV out in bounded batches,
-so neither the driver nor a single task ever holds a whole table.  Every row
-is tagged with ``feed_id`` (the archive's file name without extension) and
-every identifier is prefixed ``<feed_id>:`` so that ids from different feeds
-never collide when the feeds are combined.
+"""Landed feed archives (zip files holding ``<table>.txt`` CSVs) as a Spark data source.
+
+``spark.read.format("feed_archive").option("table", "stop_times").load(folder)`` plans each
+member file of that table as a partition of its own, so the large members of many
+archives are decoded side by side and other members aren't touched.  A task streams
+its member; no task or driver holds an archive or a table.  A schema given to the
+reader limits the columns that are kept.
 """
 
 from __future__ import annotations
@@ -16,105 +14,88 @@ import io
 import os
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from hubreach.sources.feed import FEED_COLUMNS, FEED_TABLES
+from hubreach.sources.regions import scope_ids
 from hubreach.sources.shipping import ship_module
 
-from hubreach.sources.feed import FEED_COLUMNS, FEED_TABLES
+BATCH_ROWS = 20_000
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    if path.startswith("file:"):
+        path = "/" + path[5:].lstrip("/")
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+
+
+class Member(InputPartition):
+    def __init__(self, archive: str, name: str):
+        self.archive, self.name = archive, name
+
+
+class FeedArchiveReader(DataSourceReader):
+    """Plans the members that hold one table and reads their rows as text."""
+
+    def __init__(self, folder: str, table: str, columns: list[str]):
+        self.folder, self.table, self.columns = folder, table, columns
+
+    def partitions(self) -> list[Member]:
+        store, path = open_store(self.folder)
+        archives = sorted(i.path for i in store.get_file_info(fs.FileSelector(path, recursive=True)) if i.path.lower().endswith(".zip"))
+        members = []
+        for archive in archives:
+            with store.open_input_file(archive) as file, zipfile.ZipFile(file) as packed:
+                names = [n for n in packed.namelist() if os.path.basename(n).lower() == f"{self.table}.txt" and not n.startswith("__MACOSX/")]
+                members += [Member(archive, name) for name in sorted(names)]
+        return members
+
+    def read(self, partition: Member | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # no archive has the table
+            return
+        store, _ = open_store(self.folder)
+        feed_id = os.path.splitext(os.path.basename(partition.archive))[0]
+        with store.open_input_file(partition.archive) as file, zipfile.ZipFile(file) as packed, packed.open(partition.name) as raw:
+            lines = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
+            places = {name.strip().lower(): i for i, name in enumerate(next(lines, []))}
+            while rows := list(islice(lines, BATCH_ROWS)):
+                values = {"feed_id": [feed_id] * len(rows)}
+                for name in self.columns[1:]:
+                    at = places.get(name, len(places))
+                    values[name] = [row[at] or None if at < len(row) else None for row in rows if row]
+                values["feed_id"] = values["feed_id"][: len(values[self.columns[-1]])]
+                yield pa.RecordBatch.from_arrays([pa.array(values[c], pa.string()) for c in self.columns], self.columns)
+
+
+class FeedArchiveSource(DataSource):
+    """The ``feed_archive`` format.  Option ``table`` names the feed table to read."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "feed_archive"
+
+    def schema(self) -> str:
+        return ", ".join(f"{name} string" for name in ["feed_id", *(c for c, _ in FEED_COLUMNS[self.options["table"]])])
 
-BATCH_ROWS = 50_000
-
-# Identifier columns of each table that are made unique per feed.
-ID_COLUMNS = {
-    "stops": ["stop_id", "parent_station", "zone_id"],
-    "routes": ["route_id", "agency_id"],
-    "trips": ["trip_id", "route_id", "service_id", "block_id", "shape_id"],
-    "stop_times": ["trip_id", "stop_id"],
-    "calendar": ["service_id"],
-    "calendar_dates": ["service_id"],
-    "shapes": ["shape_id"],
-}
-
-
-def list_archives(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
-    """One row per landed archive: ``path`` and ``content`` bytes."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
-
-
-def _member(names: list[str], table: str) -> str | None:
-    wanted = f"{table}.txt"
-    hits = sorted(n for n in names if os.path.basename(n).lower() == wanted)
-    return hits[0] if hits else None
-
-
-def _decode(table: str, columns: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_cols = ["feed_id", *columns]
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                feed_id = os.path.splitext(os.path.basename(str(path)))[0]
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
-                    name = _member(z.namelist(), table)
-                    if name is None:
-                        continue
-                    with z.open(name) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-                        reader = csv.reader(text)
-                        header = [h.strip().lower() for h in next(reader, [])]
-                        pos = {h: i for i, h in enumerate(header)}
-                        idx = [pos.get(c) for c in columns]
-                        rows = []
-                        for rec in reader:
-                            rows.append(
-                                [feed_id]
-                                + [
-                                    (rec[i] if i is not None and i < len(rec) and rec[i] != "" else None)
-                                    for i in idx
-                                ]
-                            )
-                            if len(rows) >= BATCH_ROWS:
-                                yield pd.DataFrame(rows, columns=out_cols)
-                                rows = []
-                        if rows:
-                            yield pd.DataFrame(rows, columns=out_cols)
-
-    return run
-
-
-def read_archive_table(archives: DataFrame, table: str) -> DataFrame:
-    """One feed table from every archive, as text, with ``feed_id`` and prefixed ids."""
-    columns = [c for c, _ in FEED_COLUMNS[table]]
-    schema = T.StructType([T.StructField("feed_id", T.StringType())] + [T.StructField(c, T.StringType()) for c in columns])
-    ship_module(__name__)
-    raw = archives.mapInPandas(_decode(table, columns), schema)
-    prefixed = {
-        c: F.when(F.col(c).isNotNull(), F.concat(F.col("feed_id"), F.lit(":"), F.col(c)))
-        for c in ID_COLUMNS.get(table, [])
-    }
-    return raw.withColumns(prefixed)
+    def reader(self, schema) -> FeedArchiveReader:
+        return FeedArchiveReader(self.options["path"], self.options["table"], schema.names)
 
 
 def read_feed_archives(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every feed table from every archive in ``folder``, keyed by table name."""
-    arch = list_archives(spark, folder)
-    return {t: read_archive_table(arch, t) for t in FEED_TABLES}
-
-
-def feed_archive_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and distinct prefixed ids per feed and table of the landed archives."""
-    tables = read_feed_archives(spark, folder)
-    parts = []
-    for t, df in tables.items():
-        key = FEED_COLUMNS[t][0][0]
-        parts.append(
-            df.groupBy("feed_id").agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
-            .select("feed_id", F.lit(t).alias("table_name"), "row_count", "distinct_keys")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every feed table of the archives below ``folder`` as text, keyed by table name.
+
+    Rows carry ``feed_id``, the archive's file name, and ids that are unique among the
+    feeds.  Missing columns and empty fields are null; a table that an archive lacks
+    adds no rows; several members with one table's name are read together.
+    """
+    for module in (__name__, "hubreach.sources.feed", "hubreach.sources.regions"):
+        ship_module(module)
+    spark.dataSource.register(FeedArchiveSource)
+    scan = spark.read.format("feed_archive")
+    return {table: scope_ids(scan.option("table", table).load(folder), table) for table in FEED_TABLES}

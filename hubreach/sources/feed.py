@@ -77,13 +77,13 @@ def conform(df: DataFrame, columns: list[tuple[str, str]], text_only: bool = Fal
     return df.select(*out, *extras)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A header CSV as text columns, bound by header name.
+def read_csv_text(spark: SparkSession, path: str | list[str], file_column: str | None = None) -> DataFrame:
+    """A header CSV, or several with one header, as text columns bound by header name.
 
     Quotes may be doubled inside quoted fields; an empty field (quoted or
     not) reads as null; values are not trimmed; a leading byte-order mark is
     dropped from the first header.  Fields hold no line breaks, so a large file
-    is read in many parts.
+    is read in many parts.  ``file_column`` adds the URI of each row's file.
     """
     df = (
         spark.read.option("header", True)
@@ -94,9 +94,8 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    renamed = [c.lstrip("\ufeff").strip() for c in df.columns]
-    df = df.toDF(*renamed)
-    return df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in renamed])
+    fields = [F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c.lstrip("\ufeff").strip()) for c in df.columns]
+    return df.select(*fields, *([F.col("_metadata.file_path").alias(file_column)] if file_column else []))
 
 
 def scan_feed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -129,6 +128,20 @@ def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(stamps)
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, or of the first file with any text in a folder."""
+    files, _ = _on_file_system(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    for name, length, _ in file_stamps(spark, path):
+        if length and not name.rsplit("/", 1)[-1].startswith(("_", ".")):
+            reader = java.BufferedReader(java.InputStreamReader(files.open(_on_file_system(spark, name)[1]), "UTF-8"))
+            try:
+                return reader.readLine()
+            finally:
+                reader.close()
+    return ""
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``, in name order."""
     files, hadoop_path = _on_file_system(spark, path)
