@@ -37,7 +37,7 @@ def bounds(geometry: Column | str) -> Column:
     )
 
 
-def _edges(ring: Column) -> Column:
+def ring_edges(ring: Column) -> Column:
     """Edges ``struct(a, b)`` of a ring, wrapping from the last vertex to the first.
 
     Rings are stored closed, so the wrap edge is a point and never matters; it
@@ -52,7 +52,7 @@ def _cross(e: Column, px: Column, py: Column) -> Column:
     return (b["x"] - a["x"]) * (py - a["y"]) - (b["y"] - a["y"]) * (px - a["x"])
 
 
-def _crosses_ray(e: Column, px: Column, py: Column) -> Column:
+def crosses_ray(e: Column, px: Column, py: Column) -> Column:
     """Whether the edge crosses the ray from the point towards +x.
 
     Uses the sign of the cross product instead of the intersection abscissa,
@@ -63,7 +63,7 @@ def _crosses_ray(e: Column, px: Column, py: Column) -> Column:
     return spans & ((_cross(e, px, py) > 0) == (b["y"] > a["y"]))
 
 
-def _on_edge(e: Column, px: Column, py: Column) -> Column:
+def on_edge(e: Column, px: Column, py: Column) -> Column:
     a, b = e["a"], e["b"]
     return (
         (_cross(e, px, py) == 0)
@@ -87,9 +87,9 @@ def strictly_contains(geometry: Column | str, px: Column | str, py: Column | str
         crossings = F.aggregate(
             part,
             F.lit(0),
-            lambda acc, ring: acc + F.size(F.filter(_edges(ring), lambda e: _crosses_ray(e, x, y))),
+            lambda acc, ring: acc + F.size(F.filter(ring_edges(ring), lambda e: crosses_ray(e, x, y))),
         )
-        on_boundary = F.exists(part, lambda ring: F.exists(_edges(ring), lambda e: _on_edge(e, x, y)))
+        on_boundary = F.exists(part, lambda ring: F.exists(ring_edges(ring), lambda e: on_edge(e, x, y)))
         return ((crossings % 2) == 1) & ~on_boundary
 
     return F.exists(_col(geometry), inside)
@@ -118,7 +118,7 @@ def _ring_moments(ring: Column) -> Column:
         )
 
     zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    s = F.aggregate(_edges(ring), zero, step)
+    s = F.aggregate(ring_edges(ring), zero, step)
     sign = F.signum(s["a"])
     area = F.abs(s["a"])
     return F.struct(

@@ -1,20 +1,27 @@
 """Locality boundaries and the stop-to-locality spatial join.
 
-The point-in-polygon join is an equi-join on grid cells.  Each locality's
-bounding box is cut into square cells; each stop falls in exactly one cell;
-stops and cells meet on ``(cx, cy)``, and only the localities whose box holds the
-stop are joined with their polygon for the exact test.
+The point-in-polygon join is two equi-joins.  Each locality's bounding box is cut
+into square cells of a size that suits it, so stops meet only localities whose box
+holds them.  The exact test counts edges as rows: a polygon's edges are dealt into
+bands of latitude, a stop meets those of its own band, and an odd number of
+crossings to its east puts it inside.  So neither a wide nor a detailed polygon
+is the work of one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.functions import geometry as G
 
 DEFAULT_CELL_DEGREES = 0.02
-"""Grid cell side in degrees; a typical suburb spans a few cells."""
+"""Side of the smallest grid cells in degrees; a typical suburb spans a few cells."""
+
+BAND_EDGES = 32
+"""Edges of a polygon for each band of latitude that it is cut into."""
 
 NOT_FOUND = "not found"
 """Name given to a boundary record without a name."""
@@ -30,23 +37,40 @@ def boundary_normalize(boundaries: DataFrame) -> DataFrame:
     )
 
 
+def grid_levels(cell: float) -> range:
+    """Levels of the grid; the cells of each have four times the side of the level below."""
+    return range(1 + max(0, math.ceil(math.log(360 / (8 * cell), 4))))
+
+
 def locality_cells(records: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """One row per grid cell and locality record whose bounding box covers it.
+    """``records`` once for each grid cell that their ``box`` touches, with ``level``, ``cx`` and ``cy``.
 
-    A cell carries the record's number and box only, so a wide locality costs many
-    small rows and its polygon is stored once.
+    A record uses the lowest level on which its box is at most eight cells long,
+    so it has at most 81 cells however wide it is.
     """
-    size = F.lit(float(cell))
-    return records.filter(F.col("box.xmin").isNotNull()).select(
-        "record",
-        "box",
-        F.explode(F.sequence(F.floor(F.col("box.xmin") / size), F.floor(F.col("box.xmax") / size))).alias("cx"),
-    ).select(
-        "record",
-        "box",
-        "cx",
-        F.explode(F.sequence(F.floor(F.col("box.ymin") / size), F.floor(F.col("box.ymax") / size))).alias("cy"),
-    )
+    box = F.col("box")
+    extent = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
+    level = F.least(sum(F.when(extent > 8 * cell * 4**i, 1).otherwise(0) for i in grid_levels(cell)), F.lit(grid_levels(cell)[-1]))
+    sized = records.filter(box["xmin"].isNotNull()).withColumn("level", level)
+    for axis in ("x", "y"):
+        first, last = (F.floor(box[f"{axis}{end}"] / (cell * F.pow(F.lit(4.0), "level"))) for end in ("min", "max"))
+        sized = sized.select("*", F.explode(F.sequence(first, last)).alias(f"c{axis}"))
+    return sized
+
+
+def _band(y: Column) -> Column:
+    """The band of a record that holds a latitude."""
+    height = F.col("box.ymax") - F.col("box.ymin")
+    return F.when(height > 0, F.floor((y - F.col("box.ymin")) / height * F.col("bands"))).otherwise(0)
+
+
+def polygon_edges(records: DataFrame) -> DataFrame:
+    """The edges of every polygon ``part`` of the records, once for each ``band`` that they touch."""
+    parts = records.select("record", "box", "bands", F.posexplode("geometry").alias("part", "rings"))
+    rings = parts.select("record", "box", "bands", "part", F.explode("rings").alias("ring"))
+    edges = rings.select("record", "box", "bands", "part", F.explode(G.ring_edges(F.col("ring"))).alias("edge"))
+    first, last = (_band(end("edge.a.y", "edge.b.y")) for end in (F.least, F.greatest))
+    return edges.select("record", "part", "edge", F.explode(F.sequence(first, last)).alias("band"))
 
 
 def stop_locality(stops: DataFrame, boundaries: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
@@ -57,24 +81,29 @@ def stop_locality(stops: DataFrame, boundaries: DataFrame, cell: float = DEFAULT
     Points on an edge or vertex are not inside.  ``boundaries`` must already
     be normalised (``loc_code, locality, geometry``).
     """
-    size = F.lit(float(cell))
-    records = boundaries.groupBy(F.xxhash64("loc_code", "locality", "geometry").alias("record")).agg(
-        F.first("loc_code").alias("loc_code"),
-        F.first("locality").alias("locality"),
-        F.first("geometry").alias("geometry"),
-        F.count("*").alias("times"),
-    )
-    records = records.withColumn("box", G.bounds("geometry"))
     px, py, box = F.col("px"), F.col("py"), F.col("box")
+    records = boundaries.select(
+        F.xxhash64("loc_code", "locality", "geometry").alias("record"), "loc_code", "locality", "geometry",
+        G.bounds("geometry").alias("box"), F.ceil(F.size(G.vertices("geometry")) / BAND_EDGES).alias("bands"),
+    )
+    # A record that is stored several times has each edge as many times.
+    labels = records.groupBy("record", "loc_code", "locality", "box", "bands").agg(F.count("*").alias("times"))
     points = stops.select(F.col("stop_lon").alias("px"), F.col("stop_lat").alias("py")).dropna().distinct()
-    near = points.select("px", "py", F.floor(px / size).alias("cx"), F.floor(py / size).alias("cy")).join(
-        locality_cells(records.select("record", "box"), cell), ["cx", "cy"]
+    places = F.array(*[
+        F.struct(F.lit(i).alias("level"), F.floor(px / (cell * 4.0**i)).alias("cx"), F.floor(py / (cell * 4.0**i)).alias("cy"))
+        for i in grid_levels(cell)
+    ])
+    near = points.select("px", "py", F.inline(places)).join(locality_cells(labels, cell), ["level", "cx", "cy"])
+    near = near.filter((px > box["xmin"]) & (px < box["xmax"]) & (py > box["ymin"]) & (py < box["ymax"]))
+    near = near.select("px", "py", "record", "times", _band(py).alias("band"))
+    edge = F.col("edge")
+    tested = near.join(polygon_edges(records), ["record", "band"]).groupBy("px", "py", "record", "part", "times").agg(
+        F.count_if(G.crosses_ray(edge, px, py)).alias("crossed"), F.max(G.on_edge(edge, px, py)).alias("touched")
     )
-    near = near.filter((px > box["xmin"]) & (px < box["xmax"]) & (py > box["ymin"]) & (py < box["ymax"])).drop("box")
-    inside = near.join(records, "record").filter(G.strictly_contains(F.col("geometry"), px, py))
-    found = F.struct("loc_code", "locality")
-    places = inside.groupBy("px", "py").agg(F.flatten(F.collect_list(F.array_repeat(found, F.col("times").cast("int")))).alias("places"))
-    placed = stops.select("stop_id", F.col("stop_lon").alias("px"), F.col("stop_lat").alias("py")).join(places, ["px", "py"], "left")
+    inside = tested.filter((F.col("crossed") / F.col("times") % 2 == 1) & ~F.col("touched")).select("px", "py", "record").distinct()
+    found = F.array_repeat(F.struct("loc_code", "locality"), F.col("times").cast("int"))
+    held = inside.join(labels, "record").groupBy("px", "py").agg(F.flatten(F.collect_list(found)).alias("places"))
+    placed = stops.select("stop_id", F.col("stop_lon").alias("px"), F.col("stop_lat").alias("py")).join(held, ["px", "py"], "left")
     placed = placed.select("stop_id", F.explode_outer("places").alias("m"))
     return placed.select("stop_id", F.col("m.loc_code").alias("loc_code"), F.col("m.locality").alias("locality"))
 

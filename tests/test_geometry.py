@@ -1,11 +1,12 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from hubreach.functions import geometry as G
 from hubreach.functions.projection import to_wgs84_point
-from hubreach.operators.spatial import locality_centroids, reproject_to_wgs84
+from hubreach.operators.spatial import locality_cells, locality_centroids, reproject_to_wgs84, stop_locality
 
 SCHEMA = f"name string, geometry {G.GEOMETRY_TYPE}, px double, py double"
 
@@ -78,3 +79,20 @@ def test_reprojection(spark):
     assert same["x"] == 500000.0
     with pytest.raises(ValueError):
         to_wgs84_point("EPSG:2193")
+
+
+def test_stops_in_wide_detailed_and_repeated_polygons(spark):
+    turn = [2 * math.pi * i / 5000 for i in range(5000)]
+    star = [[ring(*((20 + (9 + math.sin(40 * t)) * math.cos(t), (9 + math.sin(40 * t)) * math.sin(t)) for t in turn))]]
+    wide = [[ring((-60, -30), (60, -30), (60, 40), (-60, 40))]]
+    shapes = {"hole": SQUARE_WITH_HOLE, "notch": NOTCHED, "parts": TWO_PARTS, "star": star, "wide": wide}
+    table = spark.createDataFrame([(n, n, g) for n, g in shapes.items()], f"loc_code string, locality string, geometry {G.GEOMETRY_TYPE}")
+    assert locality_cells(table.filter("loc_code = 'wide'").select(G.bounds("geometry").alias("box"))).count() < 100
+    rng = random.Random(6)
+    points = [(rng.choice([0, 1, 2, 3, 4, 0.5, 5.5]), rng.choice([0, 1, 2, 3, 4, 0.5, 5.5])) for _ in range(60)]
+    points += [(rng.uniform(8, 32), rng.uniform(-12, 12)) for _ in range(100)]
+    stops = spark.createDataFrame([(str(i), float(x), float(y)) for i, (x, y) in enumerate(points)], "stop_id string, stop_lon double, stop_lat double")
+    twice = table.union(table.filter("loc_code in ('star', 'parts')"))
+    found = sorted((r.stop_id, r.loc_code) for r in stop_locality(stops, twice).dropna().collect())
+    pairs = stops.crossJoin(twice).filter(G.strictly_contains("geometry", "stop_lon", "stop_lat"))
+    assert found == sorted((r.stop_id, r.loc_code) for r in pairs.collect()) and len(found) > 200
