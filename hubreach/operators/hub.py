@@ -82,12 +82,11 @@ def connected_locality_counts(rows: DataFrame, approximate: bool = False) -> Dat
     """Distinct connected locality names: overall, by mode, by day type and by both.
 
     One aggregation over four grouping sets.  Rows without a mode count in the
-    overall and day-type groupings only.  ``approximate`` uses HyperLogLog++
-    distinct counting for very large summaries.
+    overall and day-type groupings only.  ``approximate`` counts by theta sketches
+    for very large summaries: exact up to 4096 localities, within about 5% beyond.
     """
-    distinct = (
-        F.approx_count_distinct("locality", 0.01) if approximate else F.count_distinct("locality")
-    ).alias("localities")
+    sketched = F.theta_sketch_estimate(F.theta_sketch_agg("locality"))
+    distinct = (sketched if approximate else F.count_distinct("locality")).alias("localities")
     sets = [["hub"], ["hub", "mode"], ["hub", "day_type"], ["hub", "mode", "day_type"]]
     cube = inbound(rows).groupingSets(sets, "hub", "mode", "day_type").agg(
         distinct, (F.grouping("mode") * 2 + F.grouping("day_type")).alias("gid")

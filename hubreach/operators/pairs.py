@@ -79,16 +79,16 @@ def pair_travel_hundredths(a: str = "a", b: str = "b") -> Column:
     return travel_hundredths(F.col(f"{b}.arr") - F.col(f"{a}.dep"))
 
 
-def stop_pairs(timetable: DataFrame) -> DataFrame:
-    """All ordered call pairs of each trip with travel time and day flags.
+def stop_pair_rows(calls: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """All ordered pairs of timed calls of each trip with travel time and day flags.
 
     ``travel_time`` is in minutes rounded to 2 decimals; ``pickup_from`` is the
     earlier call's pickup type and ``drop_off_to`` the later call's drop-off
-    type.  Pickup and drop-off rules are carried, not applied.
+    type.  Pickup and drop-off rules are carried, not applied.  Further columns
+    of the calls named in ``extra`` come out as ``from_`` and ``to_`` columns.
     """
-    calls = timed_calls(timetable)
-    per_trip = trip_call_arrays(calls, ["trip_id", *TRIP_ATTRIBUTES])
-    pairs = explode_pairs(per_trip)
+    extra = extra or []
+    pairs = explode_pairs(trip_call_arrays(calls, ["trip_id", *TRIP_ATTRIBUTES], [F.col(c).alias(c) for c in extra]))
     return pairs.select(
         F.col("a.stop_id").alias("from_stop_id"),
         F.col("b.stop_id").alias("to_stop_id"),
@@ -101,4 +101,10 @@ def stop_pairs(timetable: DataFrame) -> DataFrame:
         *DAYS,
         "weekday",
         "weekend",
+        *[F.col(f"{end}.{c}").alias(f"{side}_{c}") for c in extra for end, side in (("a", "from"), ("b", "to"))],
     )
+
+
+def stop_pairs(timetable: DataFrame) -> DataFrame:
+    """All ordered call pairs of each trip of a timetable; see ``stop_pair_rows``."""
+    return stop_pair_rows(timed_calls(timetable))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hubreach.functions.rounding import whole_minutes
 from hubreach.operators.spatial import stop_locality_sets
-from hubreach.operators.pairs import TRIP_ATTRIBUTES, explode_pairs, pair_travel_hundredths, timed_calls, trip_call_arrays
+from hubreach.operators.pairs import TRIP_ATTRIBUTES, explode_pairs, pair_travel_hundredths, stop_pair_rows, timed_calls, trip_call_arrays
 from hubreach.sources.feed import DAYS
 
 LOC_KEYS = ["from_loc_code", "to_loc_code", "from_locality", "to_locality"]
@@ -38,22 +38,19 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def od_pairs(pairs: DataFrame, stop_loc: DataFrame) -> DataFrame:
-    """Stop pairs with the locality code and name of both ends (left joins).
+def od_pairs(timetable: DataFrame, stop_loc: DataFrame) -> DataFrame:
+    """Stop pairs with the locality code and name of both ends.
 
     A stop in two localities multiplies the pair; an unknown or unlocated
-    stop gives null code and name.
+    stop gives null code and name.  Calls are tagged before pairing, so the
+    pairs, many times as many, are never shuffled.
     """
-    sets = stop_locality_sets(stop_loc)
-    frm = sets.select(F.col("stop_id").alias("from_stop_id"), F.col("locs").alias("fl"))
-    to = sets.select(F.col("stop_id").alias("to_stop_id"), F.col("locs").alias("tl"))
-    j = pairs.join(frm, "from_stop_id", "left").join(to, "to_stop_id", "left")
-    j = j.select("*", F.explode_outer("fl").alias("f")).select("*", F.explode_outer("tl").alias("t"))
-    return j.select(
+    calls = timed_calls(timetable).join(stop_locality_sets(stop_loc), "stop_id", "left")
+    pairs = stop_pair_rows(calls, extra=["locs"]).select("*", F.explode_outer("from_locs").alias("f"))
+    ends = [F.col(f"{end}.{field}").alias(f"{side}_{name}") for end, side in (("f", "from"), ("t", "to")) for field, name in (("code", "loc_code"), ("name", "locality"))]
+    return pairs.select("*", F.explode_outer("to_locs").alias("t")).select(
         "from_stop_id", "to_stop_id", "trip_id", "route_short_name", "route_type", "travel_time",
-        *DAYS, "weekday", "weekend", "pickup_from", "drop_off_to",
-        F.col("f.code").alias("from_loc_code"), F.col("f.name").alias("from_locality"),
-        F.col("t.code").alias("to_loc_code"), F.col("t.name").alias("to_locality"),
+        *DAYS, "weekday", "weekend", "pickup_from", "drop_off_to", *ends,
     )
 
 
@@ -90,22 +87,28 @@ def trip_locality_sums(timetable: DataFrame, stop_loc: DataFrame, keep_same_loca
     return tagged.groupBy(*trip_keys, *loc_cols).agg(F.sum("h").alias("h_sum"), F.count("*").alias("n_pairs"))
 
 
-def pattern_level(sums: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Level 1 from per-trip locality sums: distinct trips and the mean over pairs."""
-    keys = keys or []
-    group = [*keys, *PATTERN_KEY]
-    level1 = sums.groupBy(*group).agg(
-        F.count("*").alias("number_of_trips"),
-        F.sum("h_sum").alias("h_sum"),
-        F.sum("n_pairs").alias("n_pairs"),
-    )
-    return level1.select(
-        *group,
-        "number_of_trips",
-        (F.col("h_sum") / (F.col("n_pairs") * 100.0)).alias("travel_time"),
+def pattern_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Per-trip locality sums added up by pattern: distinct trips, summed travel time and pairs."""
+    return sums.groupBy(*keys, *PATTERN_KEY).agg(
+        F.count("*").alias("number_of_trips"), F.sum("h_sum").alias("h_sum"), F.sum("n_pairs").alias("n_pairs")
     )
 
 
+def added_patterns(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Pattern sums of disjoint sets of trips added up."""
+    return sums.groupBy(*keys, *PATTERN_KEY).agg(*[F.sum(c).alias(c) for c in ("number_of_trips", "h_sum", "n_pairs")])
+
+
+def pattern_means(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Level 1 from pattern sums: the mean is over pairs."""
+    return sums.select(*keys, *PATTERN_KEY, "number_of_trips", (F.col("h_sum") / (F.col("n_pairs") * 100.0)).alias("travel_time"))
+
+
+def pattern_level(sums: DataFrame) -> DataFrame:
+    """Level 1 from per-trip locality sums: distinct trips and the mean over pairs."""
+    return pattern_means(pattern_sums(sums, []), [])
+
+
 def pattern_stats(timetable: DataFrame, stop_loc: DataFrame, keep_same_locality: bool = True) -> DataFrame:
     """Level 1 straight from the timetable, without materialising stop pairs."""
     return pattern_level(trip_locality_sums(timetable, stop_loc, keep_same_locality))

@@ -74,17 +74,15 @@ def services_with_exceptions(calendar: DataFrame, calendar_dates: DataFrame, as_
     return changed.filter((any_flag(DAYS) == 1) | (F.col("planned") == 0)).drop("planned")
 
 
-def active_services_by_week(calendar: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Active services for many weeks at once: ``week_start`` plus service and flags.
+def active_services_by_week(calendar: DataFrame, first_week: _dt.date, last_week: _dt.date) -> DataFrame:
+    """Active services for each Monday from ``first_week`` to ``last_week``: ``week_start`` plus service and flags.
 
-    ``weeks`` holds the ``week_start`` Mondays wanted.  Each service lists the
-    Mondays of its own range, and those are joined to the wanted ones.
+    Only these weeks are listed, however long a service is valid.
     """
-    first = F.date_sub(F.next_day("start_date", "Mon"), 7)
-    own = calendar.filter("start_date <= end_date").select(
-        "service_id", *DAYS, F.explode(F.sequence(first, "end_date", F.expr("interval 7 days"))).alias("week_start")
-    )
-    return own.join(weeks.select("week_start").distinct(), "week_start").select("week_start", "service_id", *DAYS)
+    own_first = F.date_sub(F.next_day("start_date", "Mon"), 7)
+    first, last = F.greatest(own_first, F.lit(first_week)), F.least("end_date", F.lit(last_week))
+    valid = calendar.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date")) & (first <= last))
+    return valid.select(F.explode(F.sequence(first, last, F.expr("interval 7 days"))).alias("week_start"), "service_id", *DAYS)
 
 
 def active_trips(trips: DataFrame, services: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ Each failing row gets the first reason that applies:
 
 Null times are valid (untimed intermediate calls).  Repeats are found by
 grouping on every column, which the map-side partial aggregation collapses
-before any shuffle, so a row repeated a million times costs one group.  The
-``k - 1`` copies are re-emitted in chunks of bounded size spread over tasks,
-never as one giant array.
+before any shuffle, so a row repeated a million times costs one group.  Its
+copies are re-emitted in chunks of bounded size, never as one giant array.
 """
 
 from __future__ import annotations
@@ -45,27 +44,25 @@ def classify_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
     return j.select(*[stop_times[c] for c in stop_times.columns], reason.alias("reason"))
 
 
+def checked_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every call row unchanged, with the ``reason`` why it fails or null if it passes.
+
+    Of equal rows that pass the first three checks one passes and the others are repeats.
+    """
+    cols = stop_times.columns
+    groups = classify_calls(stop_times, trips, stops).groupBy(*cols, "reason").agg(F.count("*").alias("_k"))
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_k") - 1) / REPEAT_CHUNK).cast("int"))).alias("_c")
+    chunks = groups.select(*cols, "reason", "_k", chunk)
+    first = F.col("_c") * REPEAT_CHUNK
+    copies = chunks.select(*cols, "reason", F.explode(F.sequence(first, F.least(first + REPEAT_CHUNK, F.col("_k")) - 1)).alias("_n"))
+    return copies.select(*cols, F.coalesce("reason", F.when(F.col("_n") > 0, "repeat")).alias("reason"))
+
+
 def validate_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split calls into ``(passed, quarantined)``.
 
     ``passed`` holds one copy of every row that passes the checks;
     ``quarantined`` holds every failing row with its reason.
     """
-    cols = stop_times.columns
-    classified = classify_calls(stop_times, trips, stops)
-    failed = classified.filter(F.col("reason").isNotNull())
-    ok = classified.filter(F.col("reason").isNull()).drop("reason")
-    groups = ok.groupBy(*cols).agg(F.count("*").alias("_k"))
-    passed = groups.drop("_k")
-    repeated = groups.filter(F.col("_k") > 1)
-    chunks = repeated.select(
-        *cols, "_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_k") - 2) / REPEAT_CHUNK).cast("int"))).alias("_c")
-    ).repartition(*[F.col(c) for c in ("trip_id", "_c")])
-    copies = chunks.select(
-        *cols,
-        F.explode(
-            F.sequence(F.lit(1), F.least(F.lit(REPEAT_CHUNK), F.col("_k") - 1 - F.col("_c") * REPEAT_CHUNK).cast("int"))
-        ).alias("_n"),
-    ).drop("_n").withColumn("reason", F.lit("repeat"))
-    quarantined = failed.unionByName(copies).select(*QUARANTINE_COLUMNS)
-    return passed, quarantined
+    checked = checked_calls(stop_times, trips, stops)
+    return checked.filter("reason is null").drop("reason"), checked.filter("reason is not null").select(*QUARANTINE_COLUMNS)

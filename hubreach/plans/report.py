@@ -18,7 +18,10 @@ from hubreach.plans.workspace import run_folder
 
 
 def hub_tables(summary: DataFrame, boundaries: DataFrame, hub: str | None) -> dict[str, DataFrame]:
-    """Every hub analysis table from one summary, keyed by table name."""
+    """Every hub analysis table from one summary, keyed by table name.
+
+    Polygons are in ``localities`` alone, for maps to join by code.
+    """
     rows = H.hub_connection_rows(summary, hub)
     counts = H.connected_locality_counts(rows)
     combos = H.locality_mode_combo(rows)
@@ -33,7 +36,7 @@ def hub_tables(summary: DataFrame, boundaries: DataFrame, hub: str | None) -> di
     return {
         "hub_connection_rows": rows,
         "direct_routes_by_locality": routes,
-        "attach_geometry": SP.attach_geometry(routes, boundaries),
+        "localities": boundaries.select("loc_code", "geometry"),
         "connected_locality_counts": counts,
         "locality_mode_combo": combos,
         "mode_combo_counts": H.mode_combo_counts(combos),

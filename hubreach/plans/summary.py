@@ -42,7 +42,7 @@ def stop_pairs_by_route(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
 
 def od_pairs(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stop pairs with both ends' locality code and name."""
-    return R.od_pairs(stop_pairs(spark, feed_dir, as_of), _stop_loc(spark, feed_dir))
+    return R.od_pairs(weekly_timetable(spark, feed_dir, as_of), _stop_loc(spark, feed_dir))
 
 
 def od_pattern_stats(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -128,9 +128,8 @@ def weekly_summary_all_weeks(
 
     Pairs do not depend on the week, only which trips run does.  So every
     trip active in some listed week is expanded once into per-trip locality
-    sums, and only those sums are joined to the trip's active weeks (at most
-    one row per listed week) before the rollup, with the week as one more key
-    of every level.  The result is stored partitioned by ``week_start`` with
+    sums, these are added up by service, and only then joined to the service's
+    weeks, with the week as one more key of every level of the rollup.  The result is stored partitioned by ``week_start`` with
     dynamic partition overwrite, so rerunning one week (``first_week`` =
     ``last_week``) replaces only that week's folder.
     """
@@ -139,16 +138,16 @@ def weekly_summary_all_weeks(
     weeks = spark.range(0, (end - start).days // 7 + 1).select(
         F.date_add(F.lit(start), (F.col("id") * 7).cast("int")).alias("week_start")
     )
-    services = S.active_services_by_week(typed_calendar(spark, feed_dir), weeks)
+    services = S.active_services_by_week(typed_calendar(spark, feed_dir), start, end)
     service_weeks = services.select("service_id", "week_start")
     service_flags = services.drop("week_start").distinct()
     trips = S.active_trips(typed_trips(spark, feed_dir), service_flags)
     flags = S.trip_day_flags(S.route_trips(typed_routes(spark, feed_dir), trips))
     timetable = S.weekly_timetable(typed_stop_times(spark, feed_dir), flags)
     sums = R.trip_locality_sums(timetable, _stop_loc(spark, feed_dir), keep_same_locality=False)
-    trip_weeks = trips.select("trip_id", "service_id").join(service_weeks, "service_id").drop("service_id")
     keys = ["week_start"]
-    level1 = R.pattern_level(sums.join(trip_weeks, "trip_id"), keys)
+    by_service = R.pattern_sums(sums.join(trips.select("trip_id", "service_id"), "trip_id"), ["service_id"])
+    level1 = R.pattern_means(R.added_patterns(by_service.join(service_weeks, "service_id"), keys), keys)
     summary = R.transit_summary(R.mode_stats(R.route_stats(level1, keys), keys), keys)
     out = output or run_folder(spark, "weekly-summaries")
     (

@@ -16,7 +16,8 @@ from hubreach.operators import levels as L
 from hubreach.operators import service as S
 from hubreach.operators import typing as TY
 from hubreach.operators.call_times import fill_call_times
-from hubreach.plans.workspace import store_table
+from hubreach.operators.validation import QUARANTINE_COLUMNS, checked_calls
+from hubreach.plans.workspace import run_folder, store_table
 from hubreach.sources.feed import FEED_TABLES, Feed
 
 
@@ -130,16 +131,18 @@ def weekly_timetable(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, se
     return S.weekly_timetable(typed_stop_times(spark, feed_dir), S.trip_day_flags(trips))
 
 
-def feed_row_validation(spark: SparkSession, feed_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Quarantine failing or repeated call rows with a reason and return the quarantine table."""
-    from hubreach.operators.validation import validate_calls
-    from hubreach.plans.workspace import run_folder
+def feed_row_validation(spark: SparkSession, feed_dir: str, output: str | None = None) -> DataFrame:
+    """Split the calls into those that pass and those that fail or repeat, and return the latter.
 
+    One pass writes both below ``output``: ``failed=false`` holds the passing rows
+    unchanged, ``failed=true`` the quarantined ones with their reason.
+    """
     feed = Feed(spark, feed_dir)
-    _, bad = validate_calls(feed.raw("stop_times"), feed.raw("trips"), feed.raw("stops"))
-    out = quarantine or run_folder(spark, "call-quarantine")
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    checked = checked_calls(feed.raw("stop_times"), feed.raw("trips"), feed.raw("stops"))
+    out = output or run_folder(spark, "checked-calls")
+    checked.withColumn("failed", F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("failed").parquet(out)
+    stored = spark.read.schema(checked.schema.add("failed", "boolean")).parquet(out)
+    return stored.filter("failed").select(*QUARANTINE_COLUMNS)
 
 
 def untimed_call_times(spark: SparkSession, feed_dir: str) -> DataFrame:
