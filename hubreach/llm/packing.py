@@ -37,22 +37,24 @@ SLACK = 16
 class ByteTokenizer:
     """Token ids of a byte-level BPE file in the tokenizers format.
 
-    The same merges run in the faster of two libraries; a text that it refuses
-    goes through the other one.  Reserved strings in a text are ordinary text.
+    The same merges run in the faster of two libraries; a text that it refuses, or
+    that quotes a reserved string, goes through the other one, which gives such a
+    string its own id.
     """
 
     def __init__(self, definition: str):
         self.whole = Tokenizer.from_str(definition)
-        self.whole.encode_special_tokens = True
         vocabulary = json.loads(definition)
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        special = {t["content"] for t in vocabulary["added_tokens"]}
+        self.reserved = special = {t["content"] for t in vocabulary["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> list[int]:
+        if any(string in text for string in self.reserved):
+            return self.whole.encode(text, add_special_tokens=False).ids
         try:
             return self.fast.encode_ordinary(text)
         except BaseException as refused:  # its panics are not Exceptions

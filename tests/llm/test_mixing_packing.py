@@ -43,7 +43,6 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
 
 def check_packing(rows, pieces, window):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for i, t, *_ in rows}
     covered, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -85,7 +84,7 @@ def test_packing_equal_lengths_that_fill_no_window(spark):
     assert check_packing(rows, pieces, 2048) == 0
 
 
-def test_reserved_strings_are_ordinary_text_and_empty_tables_stay_empty(spark):
+def test_reserved_strings_keep_their_id_and_empty_tables_stay_empty(spark):
     rows = [(1, "a<|endoftext|>b", "en", "a", 0)]
     assert check_packing(rows, pack_documents(spark.createDataFrame(rows, DOCS), TOKENIZER).collect(), 2048) == 0
     empty = spark.createDataFrame([], DOCS)
