@@ -16,6 +16,7 @@ from hubreach.operators import levels as L
 from hubreach.operators import service as S
 from hubreach.operators import typing as TY
 from hubreach.operators.call_times import fill_call_times
+from hubreach.operators.interchanges import interchange_waits as waits_between_routes
 from hubreach.operators.validation import QUARANTINE_COLUMNS, checked_calls
 from hubreach.plans.workspace import run_folder, store_table
 from hubreach.sources.feed import FEED_TABLES, Feed
@@ -159,3 +160,8 @@ def daily_service_levels(spark: SparkSession, feed_dir: str, first_date="2025-11
     latest = spans.agg(F.max("ends")).first()[0] or 0
     dates = L.service_dates(typed_calendar(spark, feed_dir), typed_calendar_dates(spark, feed_dir), first - timedelta(days=latest // L.DAY), last)
     return L.daily_levels(spans, store_table(dates, "service-dates"), first, last)
+
+
+def interchange_waits(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, day: str = "monday") -> DataFrame:
+    """How long passengers wait on ``day`` when they change between two routes, for every stop."""
+    return waits_between_routes(weekly_timetable(spark, feed_dir, as_of), day)
