@@ -1,33 +1,31 @@
 """The weekly summary kept current while call rows arrive as files.
 
-``stop_times`` rows are read with Structured Streaming from a folder of
-Parquet files; the other feed tables are static.  Rows of one trip may arrive
-in different micro-batches, in any order.  Each micro-batch (``foreachBatch``)
-does three things, all idempotent in the batch id so that a batch replayed
-after a failure rewrites exactly what it wrote before:
-
-1. appends the batch's call rows to a durable call store, partitioned by a
-   hash bucket of ``trip_id`` (the batch's folder is overwritten, never
-   appended to);
-2. recomputes the per-trip locality sums of the trips the batch touched from
-   *all* their stored calls - reading only the buckets those trips hash to -
-   so late calls revise the trip's earlier pairs;
-3. writes those sums, and the list of touched trips, to folders of the batch's
-   own.  Nothing that a replay reads is ever overwritten, and writing costs what
-   the batch costs, not the history.  The summary takes each trip's sums from
-   the latest batch that touched it and is stored as a new version.
-
-Progress (which files were consumed, which batch committed) lives in the
-stream's checkpoint folder; the state folders are versioned by batch id, and
-a restart resumes from the last committed batch without losing or counting
-rows twice.  Repeated rows stay separate calls, as in the batch job.
+``stop_times`` rows are read with Structured Streaming from a folder of Parquet
+files; the other feed tables are static.  Rows of one trip may arrive in different
+micro-batches, in any order.
+
+The stream keeps the calls of each trip as keyed state.  When new ones arrive, it
+emits the trip's calls as they were and as they are.  Both go through the rollup's
+first steps, and their difference is what the batch changes in the pattern sums.
+So a batch costs what the trips it touches cost, however long the stream has run,
+and late calls revise the pairs that their trip had before.
+
+Each batch writes its changes to a folder of its own, which a replay after a failure
+overwrites with the same rows.  Every ``COMPACT_EVERY`` batches the changes are added
+to a new version of the totals.  The summary is rolled up from the latest totals
+and the changes since when it is asked for.  Repeated rows stay separate calls, as in
+the batch job.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hubreach import DEFAULT_AS_OF
 from hubreach.operators import rollup as R
@@ -35,31 +33,35 @@ from hubreach.operators import service as S
 from hubreach.operators import typing as TY
 from hubreach.plans.spatial import stop_locality
 from hubreach.plans.timetable import trip_day_flags
-from hubreach.plans.workspace import run_folder
-from hubreach.sources.feed import FEED_COLUMNS
+from hubreach.plans.workspace import run_folder, store_table
+from hubreach.sources.feed import FEED_COLUMNS, path_exists, subfolders
+from hubreach.sources.shipping import ship_module
+
+COMPACT_EVERY = 20
 
-BUCKETS = 64
+CALLS = ", ".join(f"{n} {t}" for n, t in FEED_COLUMNS["stop_times"])
+KEPT = ["trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time", "pickup_type", "drop_off_type"]
+CHANGED_CALLS = ", ".join(f"{n} {t}" for n, t in FEED_COLUMNS["stop_times"] if n in KEPT) + ", turn int"
 
-_SCHEMA = ", ".join(f"{n} {t}" for n, t in FEED_COLUMNS["stop_times"])
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _bucket(col: str = "trip_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def changed_trips(calls: DataFrame) -> DataFrame:
+    """For each trip with new calls: its calls before them (``turn`` -1) and with them (``turn`` 1)."""
+    columns = [part.split()[0] for part in CHANGED_CALLS.split(", ")]
 
+    def remember(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = json.loads(state.get[0]) if state.exists else []
+        after = before + [row for batch in batches for row in json.loads(batch[columns[:-1]].to_json(orient="values"))]
+        state.update((json.dumps(after),))
+        rows = [[*row, -1] for row in before] + [[*row, 1] for row in after]
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers under ``path`` (folders ``v=<n>`` with a success marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    ship_module(__name__)
+    return calls.select(*KEPT).groupBy("trip_id").applyInPandasWithState(
+        remember, CHANGED_CALLS, "calls string", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 class SummaryStream:
@@ -67,50 +69,50 @@ class SummaryStream:
 
     def __init__(self, spark: SparkSession, feed_dir: str, state_dir: str, as_of=DEFAULT_AS_OF):
         self.spark = spark
-        self.feed_dir = feed_dir
         self.state_dir = state_dir.rstrip("/")
-        self.as_of = as_of
-        self.calls_path = f"{self.state_dir}/calls"
-        self.sums_path = f"{self.state_dir}/sums"
-        self.touched_path = f"{self.state_dir}/touched"
-        self.summary_path = f"{self.state_dir}/summary"
-        self.checkpoint = f"{self.state_dir}/checkpoint"
-
-    def static_inputs(self):
-        flags = trip_day_flags(self.spark, self.feed_dir, self.as_of)
-        return flags, stop_locality(self.spark, self.feed_dir)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        calls = batch.withColumn("bucket", _bucket())
-        calls.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.calls_path}/batch={batch_id}")
-        touched = calls.select("trip_id").distinct()
-        touched.write.mode("overwrite").parquet(f"{self.touched_path}/batch={batch_id}")
-        buckets = [r["bucket"] for r in calls.select("bucket").distinct().collect()]
-        stored = spark.read.schema(f"{_SCHEMA}, batch long, bucket int").parquet(self.calls_path)
-        stored = stored.filter((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
-        trip_calls = stored.join(touched, "trip_id", "left_semi").drop("bucket", "batch")
-        flags, stop_loc = self.static_inputs()
-        timetable = S.weekly_timetable(TY.typed_stop_times(trip_calls), flags)
-        fresh = R.trip_locality_sums(timetable, stop_loc, keep_same_locality=False)
-        fresh.write.mode("overwrite").parquet(f"{self.sums_path}/batch={batch_id}")
-        latest = spark.read.schema("trip_id string, batch long").parquet(self.touched_path).filter(F.col("batch") <= batch_id)
-        latest = latest.groupBy("trip_id").agg(F.max("batch").alias("batch"))
-        sums = spark.read.schema(StructType([*fresh.schema, StructField("batch", LongType())])).parquet(self.sums_path)
-        sums = sums.join(latest, ["trip_id", "batch"]).drop("batch")
-        summary = R.transit_summary(R.mode_stats(R.route_stats(R.pattern_level(sums))))
-        summary.write.mode("overwrite").parquet(f"{self.summary_path}/v={batch_id}")
+        self.trips = store_table(trip_day_flags(spark, feed_dir, as_of), "stream-trips")
+        self.places = store_table(stop_locality(spark, feed_dir), "stream-places")
+
+    def pattern_changes(self, calls: DataFrame) -> DataFrame:
+        """What changed calls add to the pattern sums; trips that are gone count below zero."""
+        sides = []
+        for turn in (1, -1):
+            timetable = S.weekly_timetable(TY.typed_stop_times(calls.filter(F.col("turn") == turn)), self.trips)
+            sums = R.pattern_sums(R.trip_locality_sums(timetable, self.places, keep_same_locality=False), [])
+            sides.append(sums.withColumns({c: F.col(c) * turn for c in ("number_of_trips", "h_sum", "n_pairs")}))
+        return R.added_patterns(sides[0].unionByName(sides[1]), [])
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        """Store what a batch changes; ``changed`` has the rows of ``changed_trips``."""
+        # The state is read and written once, whatever reads the rows afterwards.
+        changes = self.pattern_changes(store_table(changed, "stream-calls"))
+        changes.write.mode("overwrite").parquet(f"{self.state_dir}/changes/batch={batch_id}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self.totals(batch_id).write.mode("overwrite").parquet(f"{self.state_dir}/totals/v={batch_id}")
+
+    def totals(self, last_batch: int) -> DataFrame:
+        """The pattern sums after ``last_batch``: the newest totals before it and the changes since."""
+        versions = self._numbers("totals", "v=")
+        base = max((v for v in versions if v < last_batch), default=-1)
+        paths = [f"{self.state_dir}/changes/batch={b}" for b in self._numbers("changes", "batch=") if base < b <= last_batch]
+        paths += [f"{self.state_dir}/totals/v={base}"] if base >= 0 else []
+        return R.added_patterns(self.spark.read.parquet(*paths), []).filter("number_of_trips > 0")
+
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        """The batches with a complete folder of this kind."""
+        path = f"{self.state_dir}/{folder}"
+        names = subfolders(self.spark, path) if path_exists(self.spark, path) else []
+        return [int(n[len(prefix) :]) for n in names if n.startswith(prefix) and path_exists(self.spark, f"{path}/{n}/_SUCCESS")]
 
     def latest_summary(self) -> DataFrame:
-        versions = _versions(self.spark, self.summary_path)
-        if not versions:
-            return self._empty()
-        return self.spark.read.parquet(f"{self.summary_path}/v={versions[-1]}").select(*R.SUMMARY_COLUMNS)
-
-    def _empty(self) -> DataFrame:
-        from hubreach.sources.summary_files import SUMMARY_SCHEMA
+        """The weekly summary of every call consumed so far."""
+        batches = self._numbers("changes", "batch=")
+        if not batches:
+            from hubreach.sources.summary_files import SUMMARY_SCHEMA
 
-        return self.spark.createDataFrame([], SUMMARY_SCHEMA)
+            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
+        level1 = R.pattern_means(self.totals(max(batches)), [])
+        return R.transit_summary(R.mode_stats(R.route_stats(level1)))
 
 
 def run_summary_stream(
@@ -125,20 +127,21 @@ def run_summary_stream(
 
     Uses the ``availableNow`` trigger, so the query processes what has landed
     and stops; running it again later (same ``state_dir``) continues from the
-    recorded progress with the files that arrived since.
+    recorded progress with the files that arrived since.  The calls of all trips
+    are kept in RocksDB on the executors' disks, with snapshots in ``state_dir``.
     """
     state = SummaryStream(spark, feed_dir, state_dir or run_folder(spark, "summary-stream"), as_of)
-    stream = (
-        spark.readStream.schema(_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(calls_dir)
-    )
-    query = (
-        stream.writeStream.foreachBatch(state.process)
-        .option("checkpointLocation", state.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    calls = spark.readStream.schema(CALLS).option("maxFilesPerTrigger", files_per_batch).parquet(calls_dir)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            changed_trips(calls).writeStream.foreachBatch(state.process)
+            .option("checkpointLocation", f"{state.state_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return state.latest_summary()
-

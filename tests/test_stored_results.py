@@ -7,7 +7,7 @@ from hubreach.operators.pairs import PAIR_COLUMNS
 from hubreach.plans import summary
 from hubreach.sources.feed import read_csv_text
 from hubreach.sources.summary_files import PAIRS_SCHEMA, read_pairs_by_route, write_pairs_by_route
-from hubreach.streaming.summary_stream import SummaryStream
+from hubreach.streaming import summary_stream
 
 
 def test_building_the_summary_starts_no_job(spark, sf001):
@@ -46,15 +46,22 @@ def test_a_week_without_service_gives_and_leaves_no_rows(spark, sf001, scratch):
     assert summary.weekly_summary_all_weeks(spark, sf001, "2030-01-07", "2030-01-07", out).count() == 0
 
 
-def test_stream_batches_without_pairs_and_replays(spark, sf001, scratch):
+def test_stream_batches_without_pairs_and_replays(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(summary_stream, "COMPACT_EVERY", 2)
     calls = spark.read.parquet(f"{sf001}/stop_times.parquet")
-    stream = SummaryStream(spark, sf001, f"{scratch}/state")
-    stream.process(calls.filter("trip_id = 'no such trip'"), 0)
-    assert stream.latest_summary().count() == 0
-    half = F.pmod(F.xxhash64("trip_id", "stop_sequence"), F.lit(2)) == 0
-    stream.process(calls.filter(half), 1)
-    stream.process(calls.filter(~half), 2)
-    stream.process(calls.filter(~half), 2)
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    calls.filter("trip_id = 'no such trip'").coalesce(1).write.parquet(landing)
+    assert summary_stream.run_summary_stream(spark, sf001, landing, state).count() == 0
+    part = F.pmod(F.xxhash64("trip_id", "stop_sequence"), F.lit(3))
+    for k in range(3):
+        calls.filter(part == k).coalesce(1).write.mode("append").parquet(landing)
+    found = summary_stream.run_summary_stream(spark, sf001, landing, state)
     want = summary.summary_frame(spark, sf001)
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
+    # The trips of one file again, as a replayed batch: they are written over, not added.
+    stream = summary_stream.SummaryStream(spark, sf001, f"{scratch}/replayed")
+    whole = calls.select(*summary_stream.KEPT, F.lit(1).alias("turn"))
+    for _ in range(2):
+        stream.process(whole, 0)
     found = stream.latest_summary()
     assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
