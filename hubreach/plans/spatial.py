@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubreach import DEFAULT_HUB
+from hubreach import DEFAULT_AS_OF, DEFAULT_HUB
+from hubreach.operators import service_km as K
 from hubreach.operators import spatial as SP
 from hubreach.operators import typing as TY
-from hubreach.plans.timetable import typed_stops
-from hubreach.plans.workspace import run_folder
+from hubreach.plans.timetable import route_trips, typed_shapes, typed_stops, typed_trips
+from hubreach.plans.workspace import run_folder, store_table
 from hubreach.sources.feed import Feed
 from hubreach.sources.summary_files import write_parquet
 
@@ -56,3 +57,9 @@ def hub_geometry(spark: SparkSession, feed_dir: str, hub: str = DEFAULT_HUB) ->
 def locality_centroids(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Planar area-weighted centroid of every record."""
     return SP.locality_centroids(localities(spark, feed_dir))
+
+
+def locality_service_km(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Vehicle kilometres of the week inside every locality, per mode."""
+    lines = K.run_lines(route_trips(spark, feed_dir, as_of), typed_trips(spark, feed_dir), typed_shapes(spark, feed_dir))
+    return K.locality_service_km(store_table(lines, "lines"), localities(spark, feed_dir))
