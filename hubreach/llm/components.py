@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from hubreach.plans.workspace import store_table
 
+TASK_LINKS = 1 << 16
+"""Links that one task contracts together."""
+
 
 def _toward_smallest(links: DataFrame, small: bool) -> DataFrame:
     """One star step over links (a, b) with a > b.
@@ -30,18 +33,25 @@ def _toward_smallest(links: DataFrame, small: bool) -> DataFrame:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """Links (a, b) with a > b that connect the same nodes, each batch's components as stars.
+    """Links (a, b) with a > b that connect the same nodes, the components among each task's ``TASK_LINKS`` as stars.
 
     A long chain whose links lie together takes one step here instead of many star steps.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a = b = np.zeros(0, np.int64)
         for batch in batches:
-            ends = np.concatenate([np.asarray(c) for c in batch.columns])
-            ids, place = np.unique(ends, return_inverse=True)
-            root = spanning_roots(place[: batch.num_rows], place[batch.num_rows :], len(ids))
-            tied = root != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[root[tied]])], ["a", "b"])
+            a, b = np.concatenate((a, batch.column(0))), np.concatenate((b, batch.column(1)))
+            if len(a) > TASK_LINKS:
+                yield stars(a, b)
+                a = b = a[:0]
+        yield stars(a, b)
+
+    def stars(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        ids, place = np.unique(np.concatenate((a, b)), return_inverse=True)
+        root = spanning_roots(place[: len(a)], place[len(a) :], len(ids))
+        tied = root != np.arange(len(ids))
+        return pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[root[tied]])], ["a", "b"])
 
     return links.mapInArrow(contract, "a long, b long")
 
@@ -60,9 +70,10 @@ def component_stars(links: DataFrame) -> DataFrame:
     """
     links, turn = store_table(_contracted(links.select("a", "b").filter("a <> b")), "stars"), 0
     while not _all_stars(links):
-        # Contraction needs no shuffle, and its batches grow as small files are read together;
+        # Contraction needs no shuffle, and few links are left to few tasks, so that they meet there;
         # the star steps join what lies too far apart for it.
         turn += 1
+        links = links.coalesce(links.count() // TASK_LINKS + 1)
         links = _contracted(links) if turn % 3 else _toward_smallest(_toward_smallest(links, small=False), small=True)
         links = store_table(links, "stars")
     return links.withColumnsRenamed({"a": "node", "b": "root"})

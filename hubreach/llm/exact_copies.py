@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.llm.exchange import Fingerprints, answer_messages
+from hubreach.llm.ranking import unused_name
 from hubreach.llm.text import SPACES
 from hubreach.plans.workspace import store_table
 
@@ -94,7 +95,11 @@ def compared_texts(docs: DataFrame, digests: DataFrame, key: str, text: str) ->
 
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with exactly one row of each text, also where rows share an id; all columns stay."""
+    """``docs`` with exactly one row of each text, also where rows share an id; all columns stay.
+
+    Null and blank texts are equal, so one row of them stays; of other equal texts the longest
+    original does, then the smallest id.  An empty table stays empty.
+    """
     found = compared_texts(docs, text_digests(docs, key, text), key, text).filter("kept")
     return one_row_each(docs, found, "text_sha256", "n_chars", key, text)
 
@@ -109,11 +114,12 @@ def one_row_each(docs: DataFrame, found: DataFrame, group: str, size: str, key:
     alone = F.when(F.col(group).isNull(), F.xxhash64("doc_id", "print"))
     # Ids rarely repeat, so nearly all groups have one row here.
     kept = found.groupBy(group, alone.alias("alone")).agg(best, F.count(group).alias("rows")).select("best.doc_id", "best.print", "rows")
-    kept = store_table(kept.toDF("_id", "_print", "_rows"), "kept-rows")
-    same = F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_print"))
-    single = docs.join(kept.filter("_rows <= 1"), same, "left_semi")
-    several = store_table(kept.filter("_rows > 1"), "repeated-rows")
+    kept = store_table(kept.toDF("id", "print", "rows"), "kept-rows")
+    same = F.col(f"docs.{key}").eqNullSafe(F.col("kept.id")) & (F.xxhash64(f"docs.{text}") == F.col("kept.print"))
+    single = docs.alias("docs").join(kept.filter("rows <= 1").alias("kept"), same, "left_semi")
+    several = store_table(kept.filter("rows > 1"), "repeated-rows")
     if several.isEmpty():
         return single
-    repeated = docs.join(several, same, "left_semi").withColumn("_print", F.xxhash64(text))
-    return single.unionByName(repeated.dropDuplicates([key, "_print"]).drop("_print"))
+    mark = unused_name(docs, "_print")
+    repeated = docs.alias("docs").join(several.alias("kept"), same, "left_semi").withColumn(mark, F.xxhash64(text))
+    return single.unionByName(repeated.dropDuplicates([key, mark]).drop(mark))

@@ -29,7 +29,7 @@ MINIMA, BAND = 100, 5
 """Hash minima of a document, and how many of them make a band.  At a similarity
 of 0.8 the 20 bands miss one pair in 2,800, at 0.85 one in 120,000."""
 
-BLOCK, BLOCK_SHINGLES = 512, 1 << 22
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 """Documents of a group that are compared with as many others in one step, and how
 many shingles they may hold together."""
 
@@ -93,24 +93,26 @@ def sign_documents(docs: DataFrame, key: str, text: str, words: int) -> DataFram
 
 
 def shingle_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """Per row of ``docs``: node and its sorted shingles as packed 64-bit values."""
+    """Per row of ``docs``: node and its distinct shingles."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
+            ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+            values = pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))
+            return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(ends, values)], ["node", "shingles"])
 
         for batch in batches:
             nodes, sets, held = [], [], 0
             for _, found in document_shingles(batch.column(0), words):
                 nodes.append(set_hash(found))
-                sets.append(found.tobytes())
+                sets.append(found)
                 held += found.nbytes
-                if held > 8 << 20:
+                if held > 4 << 20:
                     yield packed()
                     nodes, sets, held = [], [], 0
             yield packed()
 
-    return docs.select(text).mapInArrow(pack, "node long, shingles binary")
+    return docs.select(text).mapInArrow(pack, "node long, shingles array<long>")
 
 
 def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -123,17 +125,19 @@ def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar by their full sets."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(batch.column(2), batch.column(3))
-            linked = [similar(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair), percent) for pair in both]
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+    """The pairs (a, b) that are similar by their full sets.
 
+    ``pairs`` also has blocks, the same for all pairs of one b: so many tasks share them,
+    each with a copy of b's set, as a third of all documents may have the same b.
+    """
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
+    other = pairs.select("b", "blocks").distinct().join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
+    other = other.select("b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "other")
+    dealt = pairs.withColumn("block", F.pmod(F.xxhash64("a"), "blocks")).join(one, "a")
+    sizes = F.size("one"), F.size("other")
+    # The intersection is only computed for sets of similar size.
+    alike = F.when(100 * F.least(*sizes) >= percent * F.greatest(*sizes), F.size(F.array_intersect("one", "other")))
+    return dealt.join(other, ["b", "block"]).filter(100 * alike >= percent * (sizes[0] + sizes[1] - alike)).select("a", "b")
 
 
 def links_between_roots(rows: DataFrame, percent: int, most_rows: int) -> DataFrame:
@@ -176,7 +180,7 @@ def links_between_roots(rows: DataFrame, percent: int, most_rows: int) -> DataFr
         cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
         lower, node, root = (rows["own"] == rows["low"]).to_numpy(), rows["node"].to_numpy(), rows["root"].to_numpy()
         minima = np.frombuffer(b"".join(rows["minima"]), np.uint32).reshape(-1, MINIMA)
-        sets = [np.frombuffer(s, np.uint64) if s is not None else None for s in rows["shingles"]]
+        sets = rows["shingles"].to_list()
         found = []
         for a, b in zip([0, *cuts], [*cuts, len(rows)]):
             home = a + int(np.count_nonzero(lower[a:b]))
@@ -233,9 +237,9 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
 
     # A document in many large groups is the likely origin of their copies, so it leads first.
     weight = placed.groupBy("node").agg(F.sum("members").alias("weight"))
-    wanted = nodes.select("node", "doc_id").join(weight, "node", "left_semi").select(F.col("doc_id").alias("_id")).distinct().hint("merge")
-    texts = docs.join(wanted, F.col(key).eqNullSafe(F.col("_id")), "left_semi")
-    sets = store_table(shingle_sets(texts, text, words).join(weight, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+    wanted = nodes.select("node", "doc_id").join(weight, "node", "left_semi").select("doc_id").distinct().hint("merge")
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    sets = store_table(shingle_sets(texts, "text", words).join(weight, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
 
     roots = store_table(weight.select("node", "weight", F.col("node").alias("root")), "roots")
     turn, settled = 0, 1.0
@@ -243,11 +247,12 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
         rows = placed.select("bucket", "node").join(roots, "node")
         lead = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
         groups = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("node", lead).alias("leader"))
-        leaders = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root"), lead.alias("lead"))
-        groups = groups.filter("low <> high").join(leaders, "leader").select("bucket", "leader", "leader_root", "lead")
-        pairs = rows.join(groups, "bucket").groupBy(F.col("node").alias("a")).agg(
-            F.max_by("leader", F.when(F.col("root") != F.col("leader_root"), F.col("lead"))).alias("b")
-        )
+        # A leader's weight counts its followers once for each band they share.
+        blocks = F.floor(F.col("weight") / (MINIMA // BAND * BLOCK)) + 1
+        leaders = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root"), lead.alias("lead"), blocks.alias("blocks"))
+        groups = groups.filter("low <> high").join(leaders, "leader").select("bucket", "leader", "leader_root", "lead", "blocks")
+        best = F.max_by(F.struct(F.col("leader").alias("b"), "blocks"), F.when(F.col("root") != F.col("leader_root"), F.col("lead")))
+        pairs = rows.join(groups, "bucket").groupBy(F.col("node").alias("a")).agg(best.alias("best")).select("a", "best.*")
         pairs = store_table(pairs.filter("b is not null"), "pairs")
         found = store_table(confirmed(pairs, sets, percent), "links")
         tried = pairs.count()
@@ -257,7 +262,7 @@ def near_groups(docs: DataFrame, signed: DataFrame, key: str, text: str, words:
     rows = placed.select("bucket", "node").join(roots, "node")
     several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     signs = nodes.select("node", F.col("n_shingles").alias("size"), "minima")
-    rows = rows.join(several, "bucket", "left_semi").join(signs, "node").withColumn("shingles", F.lit(None).cast("binary"))
+    rows = rows.join(several, "bucket", "left_semi").join(signs, "node").withColumn("shingles", F.lit(None).cast("array<long>"))
     rows = rows.withColumn("load", F.lit(BLOCK_SHINGLES // BLOCK))
     clusters = connected_components(store_table(links_between_roots(rows, percent, placed.count()), "possible-links"))
     # A component comes along whole: any of its members may have the link.
@@ -280,6 +285,10 @@ def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with exactly one row of each group of near copies, also where rows share an id; all columns stay."""
+    """``docs`` with exactly one row of each group of near copies, also where rows share an id; all columns stay.
+
+    Of a group the row with the smallest id stays.  Texts that are null or hold no word are
+    no copies and all stay, repeated rows become one, and an empty table stays empty.
+    """
     found = grouped_documents(docs, key, text, words, percent).filter("kept")
     return one_row_each(docs, found, "root", "n_shingles", key, text)

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from hubreach.plans.workspace import store_table
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as no column of ``rows`` has."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def row_ranks(rows: DataFrame, by: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """``rows`` with each row's place, from 0, within its group ``by`` in the given order.
 
@@ -19,13 +27,15 @@ def row_ranks(rows: DataFrame, by: list[str], order: list[Column], name: str = "
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*map(F.col, by), *order]
     placed = rows.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
-    placed = store_table(placed.withColumn("_at", F.monotonically_increasing_id()), "ranked")
-    placed = placed.withColumn("_part", F.shiftright("_at", 33))
-    runs = placed.groupBy("_part", *by).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
-    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("runs")
-    same = F.col("placed._part") == F.col("runs._part")
-    for key in by:
-        same &= F.col(f"placed.{key}").eqNullSafe(F.col(f"runs.{key}"))
-    rank = F.col("_at") - F.col("_first") + F.col("_before")
+    at = unused_name(rows, "_at")
+    placed = store_table(placed.withColumn(at, F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright(at, 33)
+    runs = placed.groupBy(part.alias("part"), *(F.col(k).alias(f"by_{i}") for i, k in enumerate(by))).agg(F.min(at).alias("first"), F.count("*").alias("n"))
+    groups = [f"by_{i}" for i in range(len(by))]
+    earlier = Window.partitionBy(*groups).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("runs")
+    same = F.shiftright(f"placed.{at}", 33) == F.col("runs.part")
+    for key, group in zip(by, groups):
+        same &= F.col(f"placed.{key}").eqNullSafe(F.col(f"runs.{group}"))
+    rank = F.col(f"placed.{at}") - F.col("runs.first") + F.col("runs.before")
     return placed.alias("placed").join(runs, same).select(*(F.col(f"placed.{c}") for c in rows.columns), rank.alias(name))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 """Bytes of text worked on at once; one longer document makes a slice of its own."""
 
 SPACES = " \t\n\x0b\x0c\r"
