@@ -36,8 +36,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, corpus_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """The documents as often as the mix takes them, one row for each time."""
-    mixed = mix_sources(docs.withColumn("_size", word_count("text")), size="_size")
-    return mixed.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("document"))
+    mixed = mix_sources(rows).filter("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
