@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from corpus_rows import DOCS, WORD, odd_corpus
+from hubreach.llm import language_model
 from hubreach.llm.language_model import score_quality
 
 
@@ -46,7 +47,10 @@ def dictionary_perplexities(trusted, texts):
     return found
 
 
-def test_perplexity_equals_the_dictionary_model(spark):
+@pytest.mark.parametrize("held", [0, 300, 1 << 18])
+def test_perplexity_equals_the_dictionary_model(spark, monkeypatch, held):
+    """Whether tasks hold none, some or all of the model's entries."""
+    monkeypatch.setattr(language_model, "HELD_ENTRIES", held)
     rows = odd_corpus()
     trusted = [r for r in rows if r[0] % 2]
     docs = spark.createDataFrame(rows, DOCS)
