@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -126,20 +127,20 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     Rows are linked when the cosine of their vectors is at least ``cosine``.
     n_links counts the other rows linked directly, component_id is the smallest id
     reachable over links, and the row with that id is kept.  Vectors that are null,
-    zero or hold null or non-finite values link with nothing, as do vectors of
-    another length than most.  Equal vectors are linked, repeated rows count one by
+    zero or hold null or non-finite values link with nothing; others link with
+    vectors of their own length, and each length has its own index.  Equal vectors are linked, repeated rows count one by
     one, and an empty table gives an empty result.  Other columns are ignored.
     """
     rows = store_table(usable_vectors(vectors, key, vector), "unit-vectors")
     usable = rows.filter("node is not null")
-    lengths = usable.groupBy(F.length("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if lengths is None:
+    sizes = [r["size"] for r in usable.select(F.length("unit").alias("size")).distinct().collect()]
+    if not sizes:
         alone = F.col("vec_id").alias("component_id")
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
-    usable = usable.filter(F.length("unit") == lengths["size"])
     nodes = usable.groupBy("node").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("times"))
     distinct = store_table(nodes.join(usable.dropDuplicates(["node"]).select("node", "unit"), "node"), "distinct-vectors")
-    found = store_table(search_lists(distinct, lengths["size"] // 8, cosine), "vector-links")
+    found = [search_lists(distinct.filter(F.length("unit") == size), size // 8, cosine) for size in sizes]
+    found = store_table(reduce(DataFrame.unionAll, found), "vector-links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -166,16 +167,18 @@ def search_lists(distinct: DataFrame, width: int, cosine: float) -> DataFrame:
     sample = distinct.select("unit").orderBy("node").limit(SAMPLE).toLocalIterator()  # ordered by a hash
     sample = np.frombuffer(b"".join(bytes(r.unit) for r in sample)).reshape(-1, width)
     index = ProductIndex.fit(sample, max(1, min(MOST_LISTS, count // LIST_SIZE, len(sample) // 10)))
-    shared = distinct.sparkSession.sparkContext.broadcast(index)
+    # Plain arrays, as executors need no installed copy of the class to read them.
+    shared = distinct.sparkSession.sparkContext.broadcast((index.centres, index.books))
     radius = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
     reach = radius * min(1.0, SPREADS / width**0.5)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ProductIndex(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 x = np.frombuffer(b"".join(part.column(2).to_pylist())).reshape(-1, width)
-                home, row, where = shared.value.lists_to_search(x, reach)
+                home, row, where = index.lists_to_search(x, reach)
                 row = np.concatenate((np.arange(len(x)), row))
                 where = np.concatenate((home, where))
                 member = np.arange(len(row)) < len(x)
@@ -195,7 +198,8 @@ def search_lists(distinct: DataFrame, width: int, cosine: float) -> DataFrame:
     dealt = dealt.select("list", a.alias("a"), b.alias("b"), "member", "node", "times", "unit")
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        index, centre = shared.value, shared.value.centres[group["list"].iloc[0]]
+        index = ProductIndex(*shared.value)
+        centre = index.centres[group["list"].iloc[0]]
         member = group["member"].to_numpy()
         x = np.frombuffer(b"".join(group["unit"])).reshape(-1, width)
         node, times = group["node"].to_numpy(), group["times"].to_numpy()

@@ -42,3 +42,9 @@ def test_links_equal_all_pairs(spark):
 def test_tables_without_usable_vectors(spark):
     assert near_vectors(spark.createDataFrame([], FIELDS)).collect() == []
     assert tuple(near_vectors(spark.createDataFrame([(4, None, 1)], FIELDS)).first()) == (4, 0, 4, True)
+
+
+def test_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.0, 0.0], 0), (3, [2.0, 4.0], 0), (4, [1.0, 2.1, 0.0], 0), (5, [9.0], 0), (6, [1.0, 2.01], 0)]
+    found = near_vectors(spark.createDataFrame(rows, FIELDS)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 2, 1), (2, 1, 2), (3, 2, 1), (4, 1, 2), (5, 0, 5), (6, 2, 1)]
