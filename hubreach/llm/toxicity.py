@@ -191,17 +191,19 @@ def score_toxicity(
     get equal scores, and columns with the names of the new ones are replaced.
     """
     chain = train_chain(docs, labels, categories, key, text, most_rows)
-    chain = docs.sparkSession.sparkContext.broadcast(chain)
+    # Plain arrays, as executors need no installed copy of the class to read them.
+    shared = docs.sparkSession.sparkContext.broadcast([(m.words, m.weights, m.earlier, m.bias) for m in chain])
     names = [f"p_{c}" for c in categories]
     docs = docs.drop(*names, "rejected")
     width, at = len(names), docs.columns.index(text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain = [LinearModel(*parts) for parts in shared.value]
         for batch in batches:
             p = np.zeros((batch.num_rows, width))
             for first, rows, row, word in hashed_words(batch.column(at)):
                 earlier = np.zeros((rows, 0))
-                for i, model in enumerate(chain.value):
+                for i, model in enumerate(chain):
                     p[first : first + rows, i] = model.probabilities(row, word, rows, earlier)
                     earlier = np.column_stack((earlier, log_odds(p[first : first + rows, i])))
             columns = [*batch.columns, *(pa.array(c) for c in p.T)]
