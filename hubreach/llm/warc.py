@@ -17,6 +17,7 @@ import hashlib
 import struct
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -196,13 +197,15 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", uri: str
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the smallest id is stored in full and the others become revisit records that
     refer to it; rows that repeat the smallest id are each stored in full.  Null
-    html is an empty payload, a null address leaves its header out, and an empty
+    html is an empty payload, a null id or address leaves its header out, and an empty
     table writes no file.  A task that runs twice replaces its own file.
     """
     payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(key).alias("id"), F.col(uri).alias("uri"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
     first = rows.filter(F.length("payload") >= least_bytes).groupBy("sha1").agg(F.min("id").alias("first"))
-    rows = rows.join(first, "sha1", "left").select("id", "uri", "payload", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to"))
+    rows = rows.join(first, "sha1", "left").select("id", "uri", "payload", F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).alias("refers_to"))
+
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -214,7 +217,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", uri: str
                 body = body.as_py()
                 headers = {
                     "WARC-Type": "response" if refers_to.as_py() is None else "revisit",
-                    "WARC-Record-ID": f"<urn:page:{one.as_py()}>",
+                    "WARC-Record-ID": f"<urn:page:{one.as_py()}>" if one.is_valid else None,
+                    "WARC-Date": date,
                     "WARC-Target-URI": address.as_py(),
                     "WARC-Payload-Digest": f"sha1:{base32_digest(body)}",
                     "X-Payload-Length": str(len(body)),
@@ -238,13 +242,14 @@ def archived_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Writes ``pages`` to archives and reads their records back.
 
     Returns page_id, url, payload_bytes, payload_digest, record_type and refers_to.
-    The digest and length of a response come from the payload that was read.
+    The length of a response comes from the payload that was read, the digest from its
+    header.  A page without an id has null there.
     """
     spark = pages.sparkSession
     folder = folder or run_folder(spark, "archives")
     write_archives(pages, folder).agg(F.sum("records")).collect()
     records = read_archives(spark, folder)
-    page = lambda column: F.regexp_extract(column, "^<urn:page:(.*)>$", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, "^<urn:page:(.*)>$", 1).try_cast("long")
     full = F.col("record_type") == "response"
     return records.select(
         page("record_id").alias("page_id"),
