@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)(?=[\s/>])[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -36,7 +36,7 @@ BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead"
     " cookie cookies consent notice popup modal newsletter subscribe share social related comment comments replies disqus".split()
 )
-PLACING_WORDS = frozenset("site page main top bottom left right primary secondary global mobile box bar block area section container wrapper list links posts articles buttons".split())
+PLACING_WORDS = frozenset("site page main top bottom left right primary secondary global mobile box bar block area section container wrapper list links posts articles buttons user users reader readers thread".split())
 """An element whose class, id or role is made of the former words, perhaps with some of the
 latter, is something other than the article.  Any other word in the name makes it content."""
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)

@@ -25,6 +25,8 @@ def test_archives_round_trip(spark):
         body, least = (page or "").encode(), min(first[page or ""])
         found[i] = (len(body), base64.b32encode(hashlib.sha1(body).digest()).decode(), "response" if i == least else "revisit", None if i == least else least)
     rows = archived_pages(spark.createDataFrame(ODD_PAGES, FIELDS)).collect()
+    odd = archived_pages(spark.createDataFrame([(None, "a", "x"), (4, "b", "x"), (None, "c", "y")], FIELDS)).collect()
+    assert {(r.url, r.page_id, r.record_type, r.refers_to) for r in odd} == {("a", None, "revisit", 4), ("b", 4, "response", None), ("c", None, "response", None)}
     assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in rows} == found and len(rows) == len(found)
 
 
@@ -58,6 +60,14 @@ def test_main_text():
     assert main_text(PAGE).split("\n") == ["Title & more", "First bold text, with a comma.", "Second <p> text goes on.", "One", "Two", "Of."]
     assert main_text("") == main_text("<nav>a</nav><!-- open") == ""
     assert main_text("Just words, no tags") == "Just words, no tags"
+    assert main_text("<p>Before,</p><svg-icon></svg-icon><p>after.</p>") == "Before,\nafter."
+    assert main_text("<p>Text.</p>" + "<svg " * 200_000) == "Text."
+
+
+def test_reader_comments_go():
+    article = "<article><p>An article, with a sentence.</p><p>And another one, as long.</p></article>"
+    for name in ("user-comments", "comment-thread"):
+        assert "I say" not in main_text(f'<body>{article}<div class="{name}"><p>First, I say.</p></div></body>')
 
 
 def test_no_paragraph_is_the_whole_article():
