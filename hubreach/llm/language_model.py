@@ -109,10 +109,10 @@ def text_chances(texts: DataFrame, model: DataFrame, unseen: float) -> DataFrame
         if held > HELD_ENTRIES:
             least = row["level"] + 1
             break
-    frequent = model.filter(level >= least).select("number", "value").toPandas().sort_values("number")
+    frequent = model.filter(level >= least).select("number", "value").toArrow().sort_by("number")
     others = model.filter(level < least).select("number", "value")
     marks = mark_frequent(others.withColumnRenamed("number", "id"))
-    numbers, values = frequent["number"].to_numpy(np.int64), frequent["value"].to_numpy(float)
+    numbers, values = (column.to_numpy() for column in frequent.columns)
     shared = texts.sparkSession.sparkContext.broadcast((numbers, values, marks))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

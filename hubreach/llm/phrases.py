@@ -54,9 +54,9 @@ def mark_frequent(found: DataFrame) -> np.ndarray:
     """The bit array of the phrases in ``found``, as 64-bit words."""
     slot = F.shiftrightunsigned("id", 64 - MARK_BITS)
     bits = found.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(shiftrightunsigned(id, %d) & 63 as int))" % (64 - MARK_BITS)).alias("bit"))
-    rows = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    rows = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     marks = np.zeros(1 << MARK_BITS - 6, np.int64)
-    marks[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    marks[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return marks.view(np.uint64)
 
 
