@@ -150,8 +150,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
 def fit_sample(rows: list[tuple]) -> list[LinearModel]:
     """Fits the chain on rows of a document's sorted distinct word hashes, packed, and its targets."""
     # Sorted, so that the order of arrival doesn't matter.  Near copies mostly share their
-    # smallest hashes: one of them stays, else a copied text's words would count as signs.
-    rows = list({bytes(r[0][:24]): r for r in sorted(rows)}.values())
+    # smallest hashes: one of each label stays, else a copied text's words would count as signs.
+    rows = list({(bytes(r[0][:24]), *r[1:]): r for r in sorted(rows)}.values())
     targets = np.array([r[1:] for r in rows], float)
     sizes = [len(r[0]) // 8 for r in rows]
     word = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
@@ -187,7 +187,7 @@ def score_toxicity(
     the order of the chain; a document is rejected when ``decisive`` reaches the
     threshold.  Whole texts are scored; null and empty texts hold no words and get
     the category's base rate.  Training takes at most ``most_rows`` labelled
-    documents.  Without labelled documents every probability is 0.  Repeated rows
+    documents, and of near copies with equal labels one.  Without labelled documents every probability is 0.  Repeated rows
     get equal scores, and columns with the names of the new ones are replaced.
     """
     chain = train_chain(docs, labels, categories, key, text, most_rows)
