@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hubreach.operators.pairs import explode_pairs, timed_calls, trip_call_arrays
 from hubreach.operators.rollup import LOC_KEYS
-from hubreach.operators.spatial import stop_locality_sets
+from hubreach.operators.spatial import located_calls
 
 
 def pair_departures(timetable: DataFrame, stop_loc: DataFrame, day: str) -> DataFrame:
@@ -17,7 +17,7 @@ def pair_departures(timetable: DataFrame, stop_loc: DataFrame, day: str) -> Data
     later call in the other one follows.  Calls outside every locality are left out
     before pairing, and pairs are reduced inside their trip.
     """
-    calls = timed_calls(timetable).filter(F.col(day) == 1).join(stop_locality_sets(stop_loc), "stop_id")
+    calls = located_calls(timed_calls(timetable).filter(F.col(day) == 1), stop_loc)
     pairs = explode_pairs(trip_call_arrays(calls, ["trip_id"], extra=[F.col("locs").alias("locs")]))
     pairs = pairs.select("trip_id", F.explode("a.locs").alias("f"), "b.locs", F.col("a.dep").alias("departure"))
     pairs = pairs.select("trip_id", "f", F.explode("locs").alias("t"), "departure").filter("f.code != t.code")
