@@ -8,6 +8,7 @@ from hubreach.operators import pairs as P
 from hubreach.operators import rollup as R
 from hubreach.plans import summary
 from hubreach.sources import feed
+from hubreach.sources.summary_files import SUMMARY_SCHEMA
 
 
 @pytest.fixture()
@@ -47,3 +48,13 @@ def test_rows_repeated_for_each_week_are_not_shuffled(spark):
     assert sorted((r.week_start.day, r.number_of_trips_per_day, r.travel_time_median) for r in found.collect()) == [(5, 4, 10), (12, 4, 10), (19, 4, 10)]
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert "Exchange" not in plan[: plan.index("Generate")] and "Exchange" in plan
+
+
+def test_comparing_weeks_shuffles_each_row_once(spark):
+    week = dt.date(2026, 1, 12)
+    schema = "week_start date, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SUMMARY_SCHEMA)
+    stored = spark.createDataFrame([(week, 3, "1", "2", "A", "B", 1, 0, 5, 5, 9, 9, 9)], schema)
+    changes = R.connection_changes(stored, week, week + dt.timedelta(days=7))
+    assert [(r.week_start, r.change) for r in changes.collect()] == [(week + dt.timedelta(days=7), "removed")]
+    plan = changes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Exchange" not in plan[: plan.index("Generate")] and plan.count("Exchange") == 1
