@@ -3,6 +3,7 @@
 import random
 from statistics import median
 
+from hubreach.operators import interchanges
 from hubreach.operators.interchanges import interchange_waits
 
 SCHEMA = "trip_id string, stop_id string, stop_sequence int, arrival_time_secs int, departure_time_secs int, route_short_name string, monday int"
@@ -32,3 +33,10 @@ def test_equals_a_search_through_every_departure(spark):
                 want[stop, a, b] = (len(times), len(waits), median(waits) if waits else None)
     got = interchange_waits(spark.createDataFrame(rows + rows[:9], SCHEMA), "monday").collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == want and len(got) > 20
+
+
+def test_busy_stop_is_dealt_into_lots(spark, monkeypatch):
+    monkeypatch.setattr(interchanges, "LOT_CALLS", 5)
+    calls = [(f"{r}-{t}", s, i, 100 * t + 10 * i + r, 100 * t + 10 * i + r, str(r), 1) for r in range(6) for t in range(4) for i, s in enumerate("xhy")]
+    got = {tuple(r)[1:3]: tuple(r)[3:] for r in interchange_waits(spark.createDataFrame(calls, SCHEMA), "monday").collect() if r.stop_id == "h"}
+    assert got == {(str(a), str(b)): (4, 4, b - a) if b > a else (4, 3, 100 + b - a) for a in range(6) for b in range(6) if a != b}
