@@ -14,9 +14,9 @@ import io
 import os
 import zipfile
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
+from pyarrow import csv as pacsv
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -25,7 +25,8 @@ from hubreach.sources.feed import FEED_COLUMNS, FEED_TABLES
 from hubreach.sources.regions import scope_ids
 from hubreach.sources.shipping import ship_module
 
-BATCH_ROWS = 20_000
+BLOCK_BYTES = 4 << 20
+"""Bytes of text that are decoded at a time; a line must fit in."""
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -35,6 +36,38 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
+def member_columns(packed: zipfile.ZipFile, member: str, columns: list[str]) -> Iterator[tuple[int, list[pa.Array]]]:
+    """Row count and text of ``columns`` in a header CSV, batch by batch; missing columns and empty fields are null.
+
+    Lines with fewer or more fields than the header come last, with null for what they lack.
+    """
+    with packed.open(member) as raw:
+        lines = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
+        skipped, header = next(((i, line) for i, line in enumerate(lines) if line), (0, []))
+    if not header:
+        return
+    places = {name.strip().lower(): i for i, name in enumerate(header)}
+    wanted = [places.get(name) for name in columns]
+    uneven: list[str] = []
+
+    def set_aside(line: pacsv.InvalidRow) -> str:
+        uneven.append(line.text)
+        return "skip"
+
+    names = [str(i) for i in range(len(header))]
+    with packed.open(member) as raw:
+        batches = pacsv.open_csv(
+            raw,
+            pacsv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES, column_names=names, skip_rows_after_names=skipped + 1),
+            pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            pacsv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True),
+        )
+        for batch in batches:
+            yield len(batch), [pa.nulls(len(batch), pa.string()) if at is None else batch.column(at) for at in wanted]
+    rows = list(csv.reader(uneven))
+    yield len(rows), [pa.array([row[at] or None if at is not None and at < len(row) else None for row in rows], pa.string()) for at in wanted]
+
+
 class Member(InputPartition):
     def __init__(self, archive: str, name: str):
         self.archive, self.name = archive, name
@@ -61,16 +94,9 @@ class FeedArchiveReader(DataSourceReader):
             return
         store, _ = open_store(self.folder)
         feed_id = os.path.splitext(os.path.basename(partition.archive))[0]
-        with store.open_input_file(partition.archive) as file, zipfile.ZipFile(file) as packed, packed.open(partition.name) as raw:
-            lines = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
-            places = {name.strip().lower(): i for i, name in enumerate(next(lines, []))}
-            while rows := list(islice(lines, BATCH_ROWS)):
-                values = {"feed_id": [feed_id] * len(rows)}
-                for name in self.columns[1:]:
-                    at = places.get(name, len(places))
-                    values[name] = [row[at] or None if at < len(row) else None for row in rows if row]
-                values["feed_id"] = values["feed_id"][: len(values[self.columns[-1]])]
-                yield pa.RecordBatch.from_arrays([pa.array(values[c], pa.string()) for c in self.columns], self.columns)
+        with store.open_input_file(partition.archive) as file, zipfile.ZipFile(file) as packed:
+            for count, fields in member_columns(packed, partition.name, self.columns[1:]):
+                yield pa.RecordBatch.from_arrays([pa.repeat(feed_id, count), *fields], self.columns)
 
 
 class FeedArchiveSource(DataSource):

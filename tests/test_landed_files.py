@@ -21,6 +21,19 @@ def test_feed_archives_tag_and_prefix(spark, scratch):
     assert tables["stop_times"].count() == 0
 
 
+def test_members_are_read_as_columns(scratch):
+    path = os.path.join(scratch, "north.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("stops.txt", '\ufeff\r\n Stop_ID ,stop_name,note\r\n1,"Main ""A"" St\n north",x\r\n\r\n2\r\n"",b"c,\r\n3,"d, ""e""",y,z\r\n')
+        z.writestr("routes.txt", "")
+    with zipfile.ZipFile(path) as packed:
+        batches = list(archives.member_columns(packed, "stops.txt", ["stop_id", "stop_name", "stop_lat"]))
+        assert not list(archives.member_columns(packed, "routes.txt", ["route_id"]))
+    rows = [row for _, fields in batches for row in zip(*[field.to_pylist() for field in fields])]
+    assert rows == [("1", 'Main "A" St\n north', None), (None, 'b"c', None), ("2", None, None), ("3", 'd, "e"', None)]
+    assert sum(count for count, _ in batches) == 4
+
+
 def _square(x0, y0, side, clockwise):
     pts = [(x0, y0), (x0, y0 + side), (x0 + side, y0 + side), (x0 + side, y0), (x0, y0)]
     return pts if clockwise else pts[::-1]
