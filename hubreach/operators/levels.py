@@ -40,15 +40,34 @@ def trip_spans(trips: DataFrame, routes: DataFrame, calls: DataFrame) -> DataFra
     return known.join(spans, "trip_id", "left").groupBy("service_id", "route_type", "begins", "ends").agg(F.count("*").alias("trips"))
 
 
+def weekly_marks(dates: DataFrame) -> DataFrame:
+    """Where each service starts (``step`` 1) and stops (-1) running on a day of the week.
+
+    A service that runs every Monday of half a year has two marks, not 26 dates.
+    """
+    marks = F.array(F.struct(F.col("date"), F.lit(1).alias("step")), F.struct(F.date_add("date", 7).alias("date"), F.lit(-1).alias("step")))
+    return dates.select("service_id", F.inline(marks)).groupBy("service_id", "date").agg(F.sum("step").alias("step")).filter("step != 0")
+
+
+def sums_by_date(marked: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``value``, given as changes from one week to the next, as its sum on every date and ``keys`` where it isn't 0."""
+    changes = marked.groupBy("date", *keys).agg(F.sum(value).alias(value))
+    week = Window.partitionBy(F.weekday("date"), *keys).orderBy("date")
+    sums = changes.select("date", *keys, F.sum(value).over(week).alias(value), F.lead("date").over(week).alias("until"))
+    dates = F.explode(F.sequence("date", F.date_sub("until", 7), F.expr("interval 7 days"))).alias("date")
+    return sums.filter(f"{value} != 0").select(dates, *keys, value)
+
+
 def daily_levels(spans: DataFrame, dates: DataFrame, first: date, last: date) -> DataFrame:
     """Per date and mode: trips that run, the most under way at one moment, and its first second.
 
     A trip under way past midnight counts on the next date too.  Comings and goings are
-    added up by service before they meet its dates, so a date sees at most one row
-    for each service and second, and a running sum at most one for each second.
+    added up by service and meet the few marks where it starts or stops running, not its
+    dates.  Only their sums, at most one for each second of a date, are repeated for dates.
     """
-    running = spans.groupBy("service_id", "route_type").agg(F.sum("trips").alias("trips")).join(dates, "service_id")
-    running = running.groupBy("date", "route_type").agg(F.sum("trips").alias("trips"))
+    marks = weekly_marks(dates)
+    running = spans.groupBy("service_id", "route_type").agg(F.sum("trips").alias("trips")).join(marks, "service_id")
+    running = sums_by_date(running.withColumn("trips", F.col("trips") * F.col("step")), ["route_type"], "trips")
     later = F.explode(F.sequence(F.floor(F.col("begins") / DAY), F.floor((F.col("ends") - 1) / DAY))).alias("later")
     pieces = spans.filter("begins < ends").select("service_id", "route_type", "trips", "begins", "ends", later)
     moves = F.array(
@@ -56,7 +75,10 @@ def daily_levels(spans: DataFrame, dates: DataFrame, first: date, last: date) ->
         F.struct(F.least(F.col("ends") - F.col("later") * DAY, F.lit(DAY)).alias("sec"), (-F.col("trips")).alias("change")),
     )
     moves = pieces.select("service_id", "route_type", "later", F.inline(moves)).groupBy("service_id", "route_type", "later", "sec").agg(F.sum("change").alias("change"))
-    moved = moves.join(dates, "service_id").groupBy(F.date_add("date", F.col("later").cast("int")).alias("date"), "route_type", "sec").agg(F.sum("change").alias("change"))
+    marked = moves.join(marks, "service_id").select(
+        F.date_add("date", F.col("later").cast("int")).alias("date"), "route_type", "sec", (F.col("change") * F.col("step")).alias("change")
+    )
+    moved = sums_by_date(marked, ["route_type", "sec"], "change")
     so_far = F.sum("change").over(Window.partitionBy("date", "route_type").orderBy("sec"))
     busy = moved.withColumn("vehicles", so_far).filter("vehicles > 0").groupBy("date", "route_type").agg(
         F.max(F.struct("vehicles", (-F.col("sec")).alias("sooner"))).alias("peak")

@@ -179,3 +179,14 @@ def test_map_layers(spark, tmp_path):
 def test_reach_out_of_the_hub(spark, tmp_path):
     row = hub.hub_outbound_reach(spark, write_golden_feed(spark, str(tmp_path)), "Hub").first()
     assert tuple(row) == (30, 1, 1, 1.0)
+
+
+def test_a_service_meets_marks_instead_of_dates(spark):
+    mondays = [date(2026, 1, 5) + timedelta(days=7 * week) for week in range(26)]
+    dates = [("whole", day) for day in mondays] + [("gap", day) for day in mondays if day != mondays[9]]
+    marks = levels.weekly_marks(spark.createDataFrame(dates, "service_id string, date date"))
+    end = mondays[-1] + timedelta(days=7)
+    want = {("whole", mondays[0], 1), ("whole", end, -1), ("gap", mondays[0], 1), ("gap", mondays[9], -1), ("gap", mondays[10], 1), ("gap", end, -1)}
+    assert {tuple(mark) for mark in marks.collect()} == want
+    busy = marks.filter("service_id = 'gap'").select("date", (marks.step * 3).alias("trips"))
+    assert sorted(map(tuple, levels.sums_by_date(busy, [], "trips").collect())) == [(day, 3) for day in mondays if day != mondays[9]]
