@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from hubreach.operators import pairs as P
 from hubreach.operators import rollup as R
+from hubreach.operators.spatial import STOP_LOTS, located_calls
 from hubreach.plans import summary
 from hubreach.sources import feed
 from hubreach.sources.summary_files import SUMMARY_SCHEMA
@@ -27,6 +29,28 @@ def test_shuffles_get_more_partitions_with_larger_files(spark, sf001, small_part
     assert arrays.rdd.getNumPartitions() > 4 * session
 
 
+@pytest.fixture()
+def hub_calls(spark, scratch, monkeypatch):
+    """A call at the same stop for each of 2,000 trips, in a file of just enough parts for lots."""
+    columns = ["id as trip_id", "'S' as stop_id", "1 as stop_sequence", "'08:00:00' as arrival_time", "'08:00:00' as departure_time"]
+    spark.range(2000).selectExpr(*columns).coalesce(1).write.parquet(f"{scratch}/calls")
+    calls = spark.read.parquet(f"{scratch}/calls")
+    monkeypatch.setattr(feed, "PART_BYTES", 1)
+    monkeypatch.setattr(feed, "PART_BYTES", feed.file_parts(calls) // STOP_LOTS)
+    return calls
+
+
+def tasks_with_rows(rows):
+    return rows.groupBy(F.spark_partition_id()).count().count()
+
+
+def test_a_hubs_calls_are_placed_by_several_tasks(spark, hub_calls):
+    stops = spark.createDataFrame([("S", "1", "A"), ("S", "2", "B")], "stop_id string, loc_code string, locality string")
+    placed = located_calls(hub_calls, stops, "left")
+    assert placed.count() == 2000 and {len(r.locs) for r in placed.collect()} == {2}
+    assert tasks_with_rows(placed) > 3
+
+
 def test_spreading_changes_no_row_of_the_summary(spark, sf001, monkeypatch):
     def rows():
         return sorted(map(tuple, summary.summary_frame(spark, sf001).collect()))
