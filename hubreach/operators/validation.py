@@ -9,9 +9,8 @@ Each failing row gets the first reason that applies:
   rows, ``k - 1`` are reported).
 
 Null times are valid (untimed intermediate calls).  Repeats are found by
-grouping on every column, which the map-side partial aggregation collapses
-before any shuffle, so a row repeated a million times costs one group.  Its
-copies are re-emitted in chunks of bounded size, never as one giant array.
+grouping on every column, which counts equal rows as they come, so a row
+repeated a million times costs one group.  Its copies are re-emitted in chunks of bounded size, never as one giant array.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubreach.functions.timetext import service_seconds
+from hubreach.operators.spatial import join_stops
+from hubreach.sources.feed import spread
 
 REPEAT_CHUNK = 10_000
 
@@ -31,17 +32,20 @@ def _bad_time(c: str):
 
 
 def classify_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
-    """Calls with a ``reason`` column: the first failing check among the first three, else null."""
-    known_trips = trips.select(F.col("trip_id").alias("_t"), F.lit(True).alias("_trip_ok")).distinct()
-    known_stops = stops.select(F.col("stop_id").alias("_s"), F.lit(True).alias("_stop_ok")).distinct()
-    j = stop_times.join(known_trips, stop_times["trip_id"] == F.col("_t"), "left")
-    j = j.join(known_stops, j["stop_id"] == F.col("_s"), "left")
+    """Calls with a ``reason`` column: the first failing check among the first three, else null.
+
+    Stops are checked first, as trips share out the calls evenly for the groups that follow.
+    """
+    known_trips = trips.select("trip_id", F.lit(True).alias("_trip_ok")).distinct()
+    known_stops = stops.select("stop_id", F.lit(True).alias("_stop_ok")).distinct()
+    checked = join_stops(stop_times, known_stops, "left")
+    j = spread(checked, "trip_id").join(known_trips, "trip_id", "left")
     reason = (
         F.when(F.col("_trip_ok").isNull(), F.lit("unknown_trip"))
         .when(F.col("_stop_ok").isNull(), F.lit("unknown_stop"))
         .when(_bad_time("arrival_time") | _bad_time("departure_time"), F.lit("bad_time"))
     )
-    return j.select(*[stop_times[c] for c in stop_times.columns], reason.alias("reason"))
+    return j.select(*stop_times.columns, reason.alias("reason"))
 
 
 def checked_calls(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:

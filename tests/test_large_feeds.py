@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hubreach.operators import pairs as P
 from hubreach.operators import rollup as R
 from hubreach.operators.spatial import STOP_LOTS, located_calls
+from hubreach.operators.validation import classify_calls
 from hubreach.plans import summary
 from hubreach.sources import feed
 from hubreach.sources.summary_files import SUMMARY_SCHEMA
@@ -51,6 +52,13 @@ def test_a_hubs_calls_are_placed_by_several_tasks(spark, hub_calls):
     assert tasks_with_rows(placed) > 3
 
 
+def test_a_hubs_calls_are_checked_by_several_tasks(spark, hub_calls):
+    trips = spark.range(1000).select(F.col("id").alias("trip_id"))
+    checked = classify_calls(hub_calls, trips, spark.createDataFrame([("S",), ("S",)], "stop_id string"))
+    assert checked.groupBy("reason").count().orderBy("reason").collect() == [(None, 1000), ("unknown_trip", 1000)]
+    assert tasks_with_rows(checked) > 3
+
+
 def test_spreading_changes_no_row_of_the_summary(spark, sf001, monkeypatch):
     def rows():
         return sorted(map(tuple, summary.summary_frame(spark, sf001).collect()))
